@@ -101,9 +101,11 @@ def sequence_changes(
         ).alias("span"),
         F.min(position).cast("double").alias("lo"),
     )
-    lo, width = span.select("lo").scalar(), span.select("span").scalar()
+    # two numbers reach the driver; the rows never do
+    stats = span.first()
+    lo, width = stats["lo"], stats["span"]
     bucket = F.when(F.col("_pos").isNull(), F.lit(-1).cast("long")).otherwise(
-        F.floor((F.col("_pos").cast("double") - F.coalesce(lo, F.lit(0.0))) / width).cast("long")
+        F.floor((F.col("_pos").cast("double") - F.lit(lo or 0.0)) / F.lit(width or 1.0)).cast("long")
     )
     both = both.withColumn("_bucket", bucket)
 
@@ -278,19 +280,37 @@ def late_observations(versions: DataFrame, observations: DataFrame) -> DataFrame
     )
 
 
-def change_intervals(versions: DataFrame) -> DataFrame:
-    """Gaps in seconds between creation times of consecutive stored versions.
+def pair_with_next(rows: DataFrame, key: str, order: str, values: list[str], bucket_width: int = 1 << 16) -> DataFrame:
+    """Each row with the ``values`` of the next row of its ``key`` in ``order`` (``next_`` prefixed).
 
-    The next version is found by a self-join on (data_id, version + 1) rather
-    than a window per dataset, so a dataset with a long history is spread over
-    many tasks by the join's hash of both keys.
+    Skew-safe: rows are cut into buckets of ``bucket_width`` consecutive order
+    values, each bucket is ordered by its own window task, and the last row of
+    a bucket is paired with the first row of the next non-empty bucket through
+    a small per-bucket summary.  No key's rows ever have to sit in one task.
     """
-    v = versions.select("data_id", "version", "seq", "created_at")
-    # one row per (data_id, version): highest seq when numbers repeat
-    v = v.groupBy("data_id", "version").agg(F.max_by("created_at", "seq").alias("created_at"))
-    nxt = v.select("data_id", (F.col("version") - 1).alias("version"), F.col("created_at").alias("next_at"))
-    pairs = v.join(nxt, ["data_id", "version"]).filter(F.col("created_at").isNotNull() & F.col("next_at").isNotNull())
-    gap = (F.unix_micros("next_at") - F.unix_micros("created_at")) / F.lit(1_000_000.0)
+    b = F.floor(F.col(order) / F.lit(bucket_width)).cast("long")
+    df = rows.select(key, order, *values, b.alias("_b"))
+    w = Window.partitionBy(key, "_b").orderBy(order)
+    inner = df.select("*", *[F.lead(v).over(w).alias("next_" + v) for v in values], F.lead(order).over(w).alias("_nxt"))
+    firsts = df.groupBy(key, "_b").agg(F.min_by(F.struct(order, *values), F.col(order)).alias("_first"))
+    wb = Window.partitionBy(key).orderBy("_b")
+    firsts = firsts.select(key, "_b", F.lead("_first").over(wb).alias("_next_first"))
+    tail = inner.filter(F.col("_nxt").isNull()).drop(*["next_" + v for v in values], "_nxt").join(firsts, [key, "_b"])
+    tail = tail.filter(F.col("_next_first").isNotNull()).select(
+        key, order, *values, *[F.col("_next_first." + v).alias("next_" + v) for v in values]
+    )
+    head = inner.filter(F.col("_nxt").isNotNull()).select(key, order, *values, *["next_" + v for v in values])
+    return head.unionByName(tail)
+
+
+def change_intervals(versions: DataFrame) -> DataFrame:
+    """Gaps in seconds between creation times of consecutive stored versions (by version number)."""
+    # one row per (data_id, version): highest seq when a number repeats
+    v = versions.groupBy("data_id", "version").agg(F.max_by("created_at", "seq").alias("created_at"))
+    pairs = pair_with_next(v, "data_id", "version", ["created_at"]).filter(
+        F.col("created_at").isNotNull() & F.col("next_created_at").isNotNull()
+    )
+    gap = (F.unix_micros("next_created_at") - F.unix_micros("created_at")) / F.lit(1_000_000.0)
     return pairs.groupBy("data_id").agg(
         F.count(F.lit(1)).alias("pairs"), F.min(gap).alias("min_gap"), F.max(gap).alias("max_gap"),
         F.avg(gap).alias("mean_gap"),
@@ -322,3 +342,61 @@ def duplicate_content_across_datasets(versions: DataFrame) -> DataFrame:
              F.sum("n").alias("versions"))
         .filter(F.col("datasets") >= 2)
     )
+
+
+# Reference SQL of the change rule, used by the tests as an independent oracle.
+NEW_OBSERVATIONS_SQL = """
+WITH o AS (SELECT DISTINCT ON (data_id, seq) * FROM observations ORDER BY data_id, seq),
+heads AS (SELECT data_id, version AS head_v, checksum AS head_ck FROM (
+  SELECT *, row_number() OVER (PARTITION BY data_id ORDER BY version DESC, seq DESC, version_id DESC) rn FROM versions)
+  WHERE rn = 1),
+stored AS (SELECT data_id, max(seq) AS stored_seq FROM versions GROUP BY data_id),
+n AS (SELECT o.*, h.head_v, h.head_ck FROM o LEFT JOIN heads h USING (data_id) LEFT JOIN stored s USING (data_id)
+      WHERE s.stored_seq IS NULL OR o.seq > s.stored_seq),
+f AS (SELECT *, CASE WHEN row_number() OVER w = 1 THEN head_ck ELSE lag(checksum) OVER w END AS prev_checksum
+      FROM n WINDOW w AS (PARTITION BY data_id ORDER BY seq)),
+c AS (SELECT *, checksum IS DISTINCT FROM prev_checksum AS changed FROM f),
+v AS (SELECT *, coalesce(head_v, 0) + sum(CAST(changed AS INT)) OVER (PARTITION BY data_id ORDER BY seq
+      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS total FROM c)
+SELECT *, CAST(CASE WHEN total > 0 THEN total END AS INT) AS new_version FROM v
+"""
+
+FLAG_CHANGES_SQL = f"SELECT data_id, seq, checksum, prev_checksum, changed FROM ({NEW_OBSERVATIONS_SQL})"
+
+NUMBER_VERSIONS_SQL = f"SELECT data_id, seq, changed, new_version AS version FROM ({NEW_OBSERVATIONS_SQL})"
+
+COMMIT_OBSERVATIONS_SQL = f"""
+SELECT data_id, new_version AS version, seq, checksum, coalesce(created_at, received_at) AS created_at, file_name,
+       file_format AS file_type, size, coalesce(encoding, 'utf-8') AS encoding
+FROM ({NEW_OBSERVATIONS_SQL}) WHERE changed
+"""
+
+UNCHANGED_POLL_RATE_SQL = f"""
+SELECT data_id, count(*) AS polls, count(*) FILTER (WHERE changed) AS changes,
+       CAST(count(*) - count(*) FILTER (WHERE changed) AS DOUBLE) / count(*) AS unchanged_rate
+FROM ({NEW_OBSERVATIONS_SQL}) GROUP BY data_id
+"""
+
+LATE_OBSERVATIONS_SQL = """
+WITH heads AS (SELECT data_id, created_at AS head_created_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY data_id ORDER BY version DESC, seq DESC, version_id DESC) rn FROM versions)
+  WHERE rn = 1),
+o AS (SELECT DISTINCT data_id, seq, created_at FROM observations WHERE created_at IS NOT NULL)
+SELECT o.data_id, o.seq, o.created_at, h.head_created_at,
+       CAST(floor((epoch_us(h.head_created_at) - epoch_us(o.created_at)) / 1000000) AS BIGINT) AS lag_seconds
+FROM o JOIN heads h USING (data_id) WHERE o.created_at < h.head_created_at
+"""
+
+CHANGE_INTERVALS_SQL = """
+WITH v AS (SELECT data_id, version, arg_max(created_at, seq) AS created_at FROM versions GROUP BY data_id, version),
+n AS (SELECT data_id, created_at, lead(created_at) OVER (PARTITION BY data_id ORDER BY version) AS next_at FROM v),
+p AS (SELECT data_id, (epoch_us(next_at) - epoch_us(created_at)) / 1e6 AS gap
+      FROM n WHERE created_at IS NOT NULL AND next_at IS NOT NULL)
+SELECT data_id, count(*) AS pairs, min(gap) AS min_gap, max(gap) AS max_gap, avg(gap) AS mean_gap FROM p GROUP BY data_id
+"""
+
+VERSION_CHURN_DAILY_SQL = """
+SELECT data_id, CAST(created_at AS DATE) AS day, count(*) AS versions, min(version) AS first_version,
+       max(version) AS last_version
+FROM versions WHERE created_at IS NOT NULL GROUP BY data_id, CAST(created_at AS DATE)
+"""
