@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.operators import catalog, flows as flow_ops, lineage, staleness
+from strata.operators import catalog, flows as flow_ops, graph, lineage, staleness
 from strata.operators import versions as V
 from strata.sources.tables import Catalog
 
@@ -253,3 +253,36 @@ def register_flow_requests(spark: SparkSession, root: str) -> DataFrame:
 
 def flow_identity_collisions(spark: SparkSession, root: str) -> DataFrame:
     return flow_ops.flow_identity_collisions(_cat(spark, root).flows)
+
+
+# --- dependency and lineage graphs ------------------------------------------------------------
+
+def dataset_reachability(spark: SparkSession, root: str) -> DataFrame:
+    c = _cat(spark, root)
+    return graph.dataset_reachability(c.flow_inputs, c.flow_outputs)
+
+
+def upstream_sources(spark: SparkSession, root: str) -> DataFrame:
+    c = _cat(spark, root)
+    return graph.upstream_sources(c.flow_inputs, c.flow_outputs, c.datasets)
+
+
+def dependency_cycles(spark: SparkSession, root: str) -> DataFrame:
+    c = _cat(spark, root)
+    return graph.dependency_cycles(c.flow_inputs, c.flow_outputs)
+
+
+def dataset_graph_components(spark: SparkSession, root: str) -> DataFrame:
+    c = _cat(spark, root)
+    return graph.dataset_graph_components(c.flow_inputs, c.flow_outputs)
+
+
+def impact_of_changes(spark: SparkSession, root: str) -> DataFrame:
+    c = _cat(spark, root)
+    changed = staleness.changed_datasets(c.versions, c.observations)
+    return graph.impact_of_changes(c.flow_inputs, c.flow_outputs, changed)
+
+
+def trace_upstream_versions(spark: SparkSession, root: str) -> DataFrame:
+    c = _cat(spark, root)
+    return graph.trace_upstream_versions(lineage.version_lineage(c.task_results, c.versions))
