@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.operators import catalog, flows as flow_ops, graph, lineage, staleness
+from strata.operators import catalog, flows as flow_ops, graph, ingest, lineage, staleness
 from strata.operators import versions as V
 from strata.sources.tables import Catalog
 
@@ -286,3 +286,48 @@ def impact_of_changes(spark: SparkSession, root: str) -> DataFrame:
 def trace_upstream_versions(spark: SparkSession, root: str) -> DataFrame:
     c = _cat(spark, root)
     return graph.trace_upstream_versions(lineage.version_lineage(c.task_results, c.versions))
+
+
+# --- ingestion --------------------------------------------------------------------------------
+
+def fetch_sources(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.fetch_sources(_cat(spark, root).datasets)
+
+
+def describe_payloads(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.describe_payloads(_cat(spark, root).payloads)
+
+
+def decode_payloads(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.decode_payloads(_cat(spark, root).payloads)
+
+
+def write_payloads(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.write_payloads(_cat(spark, root).payloads)
+
+
+def verify_payloads(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.verify_payloads(_cat(spark, root).payloads, ingest.report_check)
+
+
+def modify_payloads(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.modified_descriptions(_cat(spark, root).payloads, ingest.to_utf8)
+
+
+def read_versions(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.read_versions(_cat(spark, root).payloads)
+
+
+def ingest_sources(spark: SparkSession, root: str) -> DataFrame:
+    c = _cat(spark, root)
+    return ingest.ingest_sources(c.payloads, c.versions)
+
+
+def ingest_failure_report(spark: SparkSession, root: str) -> DataFrame:
+    c = _cat(spark, root)
+    return ingest.ingest_failure_report(c.payloads, c.flows, c.flow_outputs)
+
+
+def validate_observations(spark: SparkSession, root: str) -> DataFrame:
+    c = _cat(spark, root)
+    return ingest.validate_observations(c.observations, c.datasets, c.flows)
