@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.operators import catalog, flows as flow_ops, graph, ingest, lineage, staleness
+from strata.operators import catalog, flows as flow_ops, graph, ingest, lineage, search, staleness, stats
 from strata.operators import versions as V
 from strata.sources.tables import Catalog
 
@@ -331,3 +331,36 @@ def ingest_failure_report(spark: SparkSession, root: str) -> DataFrame:
 def validate_observations(spark: SparkSession, root: str) -> DataFrame:
     c = _cat(spark, root)
     return ingest.validate_observations(c.observations, c.datasets, c.flows)
+
+
+# --- search -----------------------------------------------------------------------------------
+
+# The standing search: words, a tag and a creation range (inclusive, as yyyy/MM/dd text).
+SEARCH_WORDS = ["cases", "daily"]
+SEARCH_TAG = "regional"
+SEARCH_FROM, SEARCH_TO = "2024/01/01", "2024/12/31"
+
+
+def publish_search_documents(spark: SparkSession, root: str) -> DataFrame:
+    c = _cat(spark, root)
+    return search.publish_search_documents(c.versions, c.datasets, c.tag_links, c.flow_outputs)
+
+
+def search_versions(spark: SparkSession, root: str) -> DataFrame:
+    docs = publish_search_documents(spark, root)
+    return search.search_versions(docs, search.matches(SEARCH_WORDS, SEARCH_TAG, SEARCH_FROM, SEARCH_TO))
+
+
+# --- approximate profiles ---------------------------------------------------------------------
+
+def approx_distinct_checksums(spark: SparkSession, root: str) -> DataFrame:
+    c = _cat(spark, root)
+    return stats.approx_distinct_checksums(c.observations, c.datasets)
+
+
+def approx_run_latency_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return stats.approx_run_latency_quantiles(_cat(spark, root).task_results)
+
+
+def approx_payload_size_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return stats.approx_payload_size_quantiles(_cat(spark, root).payloads)

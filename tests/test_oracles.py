@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from strata.operators import catalog, lineage, staleness
+from strata.operators import catalog, graph, ingest, lineage, search, staleness
 from strata.operators import flows as flow_ops
 from strata.operators import versions as V
 from strata.plans import jobs
@@ -46,6 +46,11 @@ CASES = {
     "new_functions": (jobs.new_functions, flow_ops.NEW_FUNCTIONS_SQL),
     "flow_identity_collisions": (jobs.flow_identity_collisions, flow_ops.FLOW_IDENTITY_COLLISIONS_SQL),
     "bind_inputs": (jobs.bind_inputs, flow_ops.BIND_INPUTS_SQL),
+    "describe_payloads": (jobs.describe_payloads, ingest.DESCRIBE_PAYLOADS_SQL),
+    "publish_search_documents": (jobs.publish_search_documents, search.PUBLISH_SEARCH_DOCUMENTS_SQL),
+    "search_versions": (jobs.search_versions, search.SEARCH_VERSIONS_SQL),
+    "upstream_sources": (jobs.upstream_sources, graph.UPSTREAM_SOURCES_SQL),
+    "dependency_cycles": (jobs.dependency_cycles, graph.DEPENDENCY_CYCLES_SQL),
 }
 
 
