@@ -11,8 +11,9 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from strata.operators import catalog, flows as flow_ops, graph, ingest, lineage, search, staleness, stats
+from strata.operators import analysis, catalog, flows as flow_ops, graph, ingest, lineage, search, staleness, stats
 from strata.operators import versions as V
 from strata.sources.tables import Catalog
 
@@ -364,3 +365,29 @@ def approx_run_latency_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_payload_size_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return stats.approx_payload_size_quantiles(_cat(spark, root).payloads)
+
+
+# --- analyses ---------------------------------------------------------------------------------
+
+def apply_tasks(spark: SparkSession, root: str) -> DataFrame:
+    c = _cat(spark, root)
+    tasks = flow_ops.expand_tasks(c.flows, c.flow_inputs, c.flow_outputs)
+    rows = analysis.input_rows(c.versions, c.payloads)
+    return analysis.apply_tasks(tasks, rows, c.versions, analysis.area_totals, analysis.AREA_TOTALS)
+
+
+def due_tasks(spark: SparkSession, root: str) -> DataFrame:
+    """Tasks of the analysis flows (TIMER, ANY, ALL) that are due at the schedule time."""
+    c = _cat(spark, root)
+    due = staleness.schedule_due_flows(c.flows, c.flow_inputs, c.versions, SCHEDULE_AS_OF).filter(
+        F.col("policy").isin(1, 2, 3)
+    )
+    tasks = flow_ops.expand_tasks(c.flows, c.flow_inputs, c.flow_outputs)
+    return tasks.join(due.select("flow_id"), "flow_id", "left_semi")
+
+
+def analyse_due_flows(spark: SparkSession, root: str) -> DataFrame:
+    c = _cat(spark, root)
+    return analysis.analyse(
+        due_tasks(spark, root), c.versions, c.payloads, c.flow_outputs, analysis.area_totals, analysis.AREA_TOTALS
+    )
