@@ -100,3 +100,15 @@ WHERE list_contains(toks, 'cases') AND list_contains(toks, 'daily')
   AND len(list_filter(tags, lambda x: lower(regexp_replace(x.name, '^[\\t\\n\\x0B\\f\\r \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]+|[\\t\\n\\x0B\\f\\r \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]+$', '', 'g')) = 'regional')) > 0
   AND created IS NOT NULL AND created BETWEEN '2024/01/01' AND '2024/12/31'
 """
+
+
+def documents_for_new_versions(
+    new_versions: DataFrame, datasets: DataFrame, tag_links: DataFrame, flow_outputs: DataFrame
+) -> DataFrame:
+    """Documents of versions not yet stored (no version_id yet), keyed by (data_id, version)."""
+    docs = dataset_documents(datasets, tag_links, flow_outputs)
+    joined = new_versions.select("data_id", "version", "checksum", "size", "file_name", "created_at").join(docs, "data_id")
+    return joined.select(*document_columns(joined)).drop("visible_to").select(
+        "data_id", "version", "subject", "name", "description", "created_by", "tags", "source", "checksum",
+        "file_size", "created", "url",
+    )

@@ -186,3 +186,32 @@ SELECT f.flow_id, CASE WHEN f.last_executed IS NULL THEN r.latest WHEN r.latest
                        ELSE greatest(f.last_executed, r.latest) END AS last_executed
 FROM flows f LEFT JOIN (SELECT flow_id, max(submitted_at) AS latest FROM task_results GROUP BY flow_id) r USING (flow_id)
 """
+
+
+def fired_by_batch(flows: DataFrame, flow_inputs: DataFrame, versions: DataFrame, new_versions: DataFrame) -> DataFrame:
+    """ANY/ALL flows that a batch of new versions makes due, fired at the newest input head time.
+
+    Heads are taken after the batch; only flows with an input that received a
+    new version are considered.  This is the batch form of the firing stream.
+    """
+    after = versions.select("data_id", "version", "seq", "version_id", "created_at").unionByName(
+        new_versions.select(
+            "data_id", "version", "seq", F.lit(None).cast("string").alias("version_id"), "created_at"
+        )
+    )
+    heads = latest_versions(after).select("data_id", F.col("created_at").alias("head_created_at"))
+    chosen = flows.filter(F.col("policy").isin(POLICY_ANY_INPUT, POLICY_ALL_INPUT)).select(
+        "flow_id", "policy", "last_executed"
+    )
+    touched = flow_inputs.select("flow_id", "data_id").join(new_versions.select("data_id").distinct(), "data_id")
+    touched = touched.select("flow_id").distinct()
+    edges = flow_inputs.select("flow_id", "data_id").join(chosen, "flow_id").join(heads, "data_id", "left")
+    fresh = F.col("head_created_at") > F.col("last_executed")
+    per_flow = edges.groupBy("flow_id", "policy", "last_executed").agg(
+        F.count(F.lit(1)).alias("inputs"), F.count_if(F.coalesce(fresh, F.lit(False))).alias("fresh"),
+        F.max("head_created_at").alias("fired_at"),
+    ).join(touched, "flow_id", "left_semi")
+    due = F.col("last_executed").isNull() | F.when(
+        F.col("policy") == POLICY_ANY_INPUT, F.col("fresh") > 0
+    ).otherwise(F.col("fresh") == F.col("inputs"))
+    return per_flow.filter(due).select("flow_id", "policy", "fired_at")
