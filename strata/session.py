@@ -48,3 +48,43 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder under the shared checkpoint folder for one run of a job."""
     return f"{shared_dir(spark)}/strata/{job}/{uuid.uuid4().hex}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession, fallback_root: str | None = None) -> str:
+    """Use the session's ``spark.checkpoint.dir``; only when it is unset, create one under ``fallback_root``.
+
+    On a cluster the setting names shared storage and is always used as is.
+    The fallback is for single-machine runs (tests, a laptop), where a fresh
+    folder under ``fallback_root`` (default: the system temporary folder) is made.
+    """
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not path:
+        import tempfile
+
+        path = tempfile.mkdtemp(prefix="strata-checkpoints-", dir=fallback_root)
+    spark.sparkContext.setCheckpointDir(path)
+    return path
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make the ``strata`` package importable by Python workers, once per session.
+
+    Installed deployments already have it on every executor; a source checkout
+    is zipped and added with ``addPyFile``.
+    """
+    import os
+    import tempfile
+    import zipfile
+
+    if spark.conf.get("strata.package.shipped", "false") == "true":
+        return
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(tempfile.mkdtemp(prefix="strata-pkg-"), "strata.zip")
+    with zipfile.ZipFile(target, "w") as z:
+        for base, _, files in os.walk(pkg):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(base, f)
+                    z.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+    spark.sparkContext.addPyFile(target)
+    spark.conf.set("strata.package.shipped", "true")
