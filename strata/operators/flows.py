@@ -236,11 +236,13 @@ def register_flow_requests(flow_requests: DataFrame, flows: DataFrame, datasets:
 
 def registered_flow_rows(flow_requests: DataFrame, outcomes: DataFrame, as_of=None) -> DataFrame:
     """New rows of the flows table for registered requests."""
-    reg = outcomes.filter(F.col("outcome") == "registered").select("request_id", "flow_id", "arg_hash", "policy", "timer")
-    r = flow_requests.join(reg, "request_id")
+    reg = outcomes.filter(F.col("outcome") == "registered").select(
+        "request_id", "flow_id", "arg_hash", "policy", F.col("timer").alias("_timer")
+    )
+    r = flow_requests.drop("timer").join(reg, "request_id")
     return r.select(
         "flow_id", function_id_of(F.col("function_uuid")).alias("function_id"),
-        F.col("flow_kwargs").alias("function_args"), "email", "description", "timer", "policy",
+        F.col("flow_kwargs").alias("function_args"), "email", "description", F.col("_timer").alias("timer"), "policy",
         F.lit(None).cast("timestamp").alias("last_executed"), F.col("gc_endpoint").alias("user_endpoint"),
         "arg_hash", F.col("submitted_at").alias("registered_at"),
     )

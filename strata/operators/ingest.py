@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from strata.functions.columns import file_format_of
-from strata.operators.versions import sequence_changes, stored_heads, version_id_for
+from strata.operators.versions import arrival_seq, sequence_changes, stored_heads, version_id_for
 from strata.schemas import POLICY_INGESTION
 
 # Declared charset names (lower-cased) and the decoder used for each; NULL means UTF-8.
@@ -171,12 +171,13 @@ def landing_rows(payloads: DataFrame) -> DataFrame:
 def ingestion_versions(payloads: DataFrame, versions: DataFrame) -> DataFrame:
     """New versions made by accepted replies, in the stored versions layout with landed file names."""
     committed = commit_payloads(accepted_payloads(payloads), versions).filter("changed")
-    return committed.select(
+    rows = committed.select(
         version_id_for("data_id", F.lit("fetch"), "fetch_id").alias("version_id"), "data_id", "version",
         F.col("fetch_id").alias("seq"), "checksum", F.col("fetched_at").alias("created_at"),
         landing_name(F.col("fetch_id"), F.col("checksum"), F.col("file_format")).alias("file_name"),
         F.col("file_format").alias("file_type"), "size", "encoding",
     )
+    return arrival_seq(rows, versions).select(*rows.columns)
 
 
 def ingestion_flows(flows: DataFrame, flow_outputs: DataFrame) -> DataFrame:

@@ -128,16 +128,17 @@ def record_task_results(task_results: DataFrame, versions: DataFrame) -> DataFra
     return in_rows.unionByName(out_rows)
 
 
-def new_run_versions(outs: DataFrame) -> DataFrame:
+def new_run_versions(outs: DataFrame, versions: DataFrame) -> DataFrame:
     """The versions that recorded outputs create, in the stored versions layout (ids repeatable)."""
-    from strata.operators.versions import version_id_for
+    from strata.operators.versions import arrival_seq, version_id_for
 
     made = outs.filter("changed")
-    return made.select(
+    rows = made.select(
         version_id_for("data_id", F.lit("run"), "run_id", "alias").alias("version_id"), "data_id", "version",
         F.col("run_id").alias("seq"), "checksum", "created_at", "file_name", F.col("file_format").alias("file_type"),
         "size", "encoding",
     )
+    return arrival_seq(rows, versions).select(*rows.columns)
 
 
 def version_lineage(task_results: DataFrame, versions: DataFrame) -> DataFrame:

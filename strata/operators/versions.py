@@ -235,6 +235,20 @@ def as_version_rows(new_versions: DataFrame) -> DataFrame:
     )
 
 
+def arrival_seq(new_versions: DataFrame, versions: DataFrame) -> DataFrame:
+    """Replace ``seq`` of new versions by positions after the dataset's stored arrivals.
+
+    Versions made by fetches or runs carry ids from another number space; the
+    stored history needs ``seq`` to grow with the version number, so a new
+    version gets the stored maximum plus its distance from the stored head.
+    """
+    heads = stored_heads(versions).select("data_id", "head_version", "stored_seq")
+    return new_versions.join(heads, "data_id", "left").withColumn(
+        "seq",
+        (F.coalesce("stored_seq", F.lit(0)) + (F.col("version") - F.coalesce("head_version", F.lit(0)))).cast("long"),
+    ).drop("head_version", "stored_seq")
+
+
 def unchanged_observations(versions: DataFrame, observations: DataFrame, **kw) -> DataFrame:
     """New observations that repeat the content before them, with the version they repeat."""
     return observation_changes(versions, observations, **kw).filter(~F.col("changed")).select(

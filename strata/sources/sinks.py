@@ -26,16 +26,3 @@ def append_new(df: DataFrame, path: str, keys: list[str]) -> DataFrame:
     fresh = df if stored is None else df.join(stored.select(*keys), keys, "left_anti")
     fresh.write.mode("append").parquet(path)
     return fresh
-
-
-def replace_by_key(df: DataFrame, path: str, keys: list[str], checkpoint_path: str) -> None:
-    """Upsert: rows of ``df`` replace stored rows with the same ``keys``.
-
-    The merged table is written to ``checkpoint_path`` first and then written
-    over ``path``, so the read of the old table never overlaps its overwrite.
-    """
-    spark = df.sparkSession
-    stored = _existing(spark, path, df.schema)
-    merged = df if stored is None else stored.join(df.select(*keys), keys, "left_anti").unionByName(df)
-    merged.write.mode("overwrite").parquet(checkpoint_path)
-    spark.read.parquet(checkpoint_path).write.mode("overwrite").parquet(path)
