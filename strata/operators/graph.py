@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from strata.session import shared_dir
 
@@ -30,9 +31,16 @@ def dataset_edges(flow_inputs: DataFrame, flow_outputs: DataFrame) -> DataFrame:
 
 
 def _cut(df: DataFrame) -> DataFrame:
-    """Materialise to the shared checkpoint folder and cut the lineage (survives executor loss)."""
+    """Materialise to the shared checkpoint folder and cut the lineage (survives executor loss).
+
+    The rows are persisted first, so writing the reliable checkpoint reads
+    them back instead of computing the round a second time.
+    """
     shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    cut = kept.checkpoint(eager=True)
+    kept.unpersist()
+    return cut
 
 
 def closure(edges: DataFrame, seeds: DataFrame | None = None, max_rounds: int | None = None) -> DataFrame:
@@ -41,24 +49,29 @@ def closure(edges: DataFrame, seeds: DataFrame | None = None, max_rounds: int |
     ``edges`` has columns src, dst (any comparable type, structs included).
     ``seeds`` has one column ``root`` (the roots to walk from); all edge sources
     when omitted.  A root on a cycle reaches itself with the cycle's length.
+
+    Each round's new pairs are checkpointed once; the visited set is the union
+    of those checkpoints, so no round rewrites what earlier rounds found.
     """
-    e = edges.select("src", "dst").distinct()
+    e = _cut(edges.select("src", "dst").distinct())
     roots = e.select(F.col("src").alias("root")).distinct() if seeds is None else seeds.select("root").distinct()
     frontier = roots.join(e, roots["root"] == e["src"]).select("root", F.col("dst").alias("node"))
     frontier = _cut(frontier.distinct().withColumn("depth", F.lit(1)))
-    visited = frontier
+    layers = [frontier]
     depth = 1
     while not frontier.isEmpty():
         if max_rounds is not None and depth >= max_rounds:
             break
         depth += 1
         step = frontier.join(e, frontier["node"] == e["src"]).select("root", F.col("dst").alias("node")).distinct()
-        fresh = step.join(visited.select("root", "node"), ["root", "node"], "left_anti").withColumn(
-            "depth", F.lit(depth)
-        )
-        frontier = _cut(fresh)
-        visited = _cut(visited.unionByName(frontier))
-    return visited
+        for seen in layers:
+            step = step.join(seen.select("root", "node"), ["root", "node"], "left_anti")
+        frontier = _cut(step.withColumn("depth", F.lit(depth)))
+        layers.append(frontier)
+    out = layers[0]
+    for layer in layers[1:]:
+        out = out.unionByName(layer)
+    return out
 
 
 def dataset_reachability(flow_inputs: DataFrame, flow_outputs: DataFrame) -> DataFrame:
@@ -169,6 +182,7 @@ def trace_upstream_versions(lineage: DataFrame) -> DataFrame:
     ``lineage`` is the one-hop edge table (see ``version_lineage``); only
     inputs that resolved to a stored version contribute edges.
     """
+    lineage = _cut(lineage.select("in_found", "in_data_id", "in_version", "out_data_id", "out_version"))
     edges = lineage.filter(F.col("in_found") & F.col("in_data_id").isNotNull() & F.col("in_version").isNotNull())
     rev = edges.select(
         version_node(F.col("out_data_id"), F.col("out_version")).alias("src"),
