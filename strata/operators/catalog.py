@@ -415,3 +415,14 @@ SELECT request_id,
        name, url, collection_uuid, collection_url, description
 FROM dataset_requests
 """
+
+VERSION_RECORDS_SQL = """
+WITH s AS (""" + DATASET_SUMMARY_SQL + """)
+SELECT v.version_id, v.data_id, v.version, v.checksum, v.created_at,
+       CASE WHEN s.data_id IS NOT NULL THEN {'data_id': s.data_id, 'name': s.name, 'url': s.url,
+            'collection_uuid': s.collection_uuid, 'collection_url': s.collection_url, 'description': s.description,
+            'available_versions': s.available_versions} END AS dataset,
+       CASE WHEN v.file_name IS NOT NULL THEN {'file_name': v.file_name, 'collection_url': s.collection_url,
+            'file_type': v.file_type, 'size': v.size, 'encoding': coalesce(v.encoding, 'utf-8')} END AS file
+FROM versions v LEFT JOIN s USING (data_id)
+"""

@@ -280,3 +280,23 @@ b AS (SELECT e.request_id, e.alias, e.ref.id AS data_id, e.ref.version AS pinned
       FROM e LEFT JOIN datasets d ON d.data_id = e.ref.id)
 SELECT *, bool_and(found) OVER (PARTITION BY request_id) AS request_ok FROM b
 """
+
+FLOW_RECORDS_SQL = """
+WITH s AS (SELECT d.data_id, d.name, d.url, d.collection_uuid, d.collection_url, d.description,
+                  CAST(coalesce(v.n, 0) AS BIGINT) AS available_versions
+           FROM datasets d LEFT JOIN (SELECT data_id, count(*) AS n FROM versions GROUP BY data_id) v USING (data_id)),
+i AS (SELECT e.flow_id, list({'data_id': s.data_id, 'name': s.name, 'url': s.url, 'collection_uuid': s.collection_uuid,
+                              'collection_url': s.collection_url, 'description': s.description,
+                              'available_versions': s.available_versions} ORDER BY s.data_id) AS l
+      FROM (SELECT DISTINCT flow_id, data_id FROM flow_inputs) e JOIN s USING (data_id) GROUP BY e.flow_id),
+o AS (SELECT e.flow_id, list({'data_id': s.data_id, 'name': s.name, 'url': s.url, 'collection_uuid': s.collection_uuid,
+                              'collection_url': s.collection_url, 'description': s.description,
+                              'available_versions': s.available_versions} ORDER BY s.data_id) AS l
+      FROM (SELECT DISTINCT flow_id, data_id FROM flow_outputs) e JOIN s USING (data_id) GROUP BY e.flow_id)
+SELECT f.flow_id, coalesce(i.l, []) AS derived_from, coalesce(o.l, []) AS contributed_to, f.description,
+       f.user_endpoint AS endpoint, f.function_id, f.function_args, f.timer, f.policy,
+       CASE WHEN f.last_executed IS NOT NULL THEN
+         strftime(f.last_executed, '%a %b ') || lpad(CAST(day(f.last_executed) AS VARCHAR), 2, ' ')
+         || strftime(f.last_executed, ' %H:%M:%S %Y') END AS last_executed
+FROM flows f LEFT JOIN i USING (flow_id) LEFT JOIN o USING (flow_id)
+"""

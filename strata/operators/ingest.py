@@ -476,3 +476,14 @@ SELECT fetch_id, data_id, md5(body) AS checksum, CAST(octet_length(body) AS BIGI
        coalesce(charset, 'utf-8') AS encoding
 FROM payloads WHERE status BETWEEN 200 AND 299
 """
+
+VALIDATE_OBSERVATIONS_SQL = """
+WITH o AS (SELECT DISTINCT data_id, seq, flow_id, size, created_at, received_at FROM observations),
+c AS (
+  SELECT data_id, seq, 'unknown_dataset' AS reason FROM o WHERE data_id NOT IN (SELECT data_id FROM datasets)
+  UNION ALL SELECT data_id, seq, 'unknown_flow' FROM o
+    WHERE flow_id IS NOT NULL AND flow_id NOT IN (SELECT flow_id FROM flows)
+  UNION ALL SELECT data_id, seq, 'bad_size' FROM o WHERE size IS NULL OR size < 0
+  UNION ALL SELECT data_id, seq, 'future_time' FROM o WHERE created_at > received_at)
+SELECT DISTINCT data_id, seq, reason FROM c
+"""

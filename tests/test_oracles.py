@@ -51,6 +51,9 @@ CASES = {
     "search_versions": (jobs.search_versions, search.SEARCH_VERSIONS_SQL),
     "upstream_sources": (jobs.upstream_sources, graph.UPSTREAM_SOURCES_SQL),
     "dependency_cycles": (jobs.dependency_cycles, graph.DEPENDENCY_CYCLES_SQL),
+    "version_records": (jobs.version_records, catalog.VERSION_RECORDS_SQL),
+    "flow_records": (jobs.flow_records, flow_ops.FLOW_RECORDS_SQL),
+    "validate_observations": (jobs.validate_observations, ingest.VALIDATE_OBSERVATIONS_SQL),
 }
 
 
