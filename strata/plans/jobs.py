@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.operators import analysis, catalog, flows as flow_ops, graph, ingest, lineage, search, staleness, stats
+from strata.operators import analysis, catalog, flows as flow_ops, graph, ingest, lineage, monitoring, search, staleness, stats
 from strata.operators import versions as V
 from strata.sources.tables import Catalog
 
@@ -391,3 +391,15 @@ def analyse_due_flows(spark: SparkSession, root: str) -> DataFrame:
     return analysis.analyse(
         due_tasks(spark, root), c.versions, c.payloads, c.flow_outputs, analysis.area_totals, analysis.AREA_TOTALS
     )
+
+
+# --- operations -------------------------------------------------------------------------------
+
+def source_fetch_health(spark: SparkSession, root: str) -> DataFrame:
+    c = _cat(spark, root)
+    return monitoring.source_fetch_health(c.payloads, c.datasets)
+
+
+def flow_output_lag(spark: SparkSession, root: str) -> DataFrame:
+    c = _cat(spark, root)
+    return monitoring.flow_output_lag(c.flows, c.flow_inputs, c.flow_outputs, c.versions)

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from strata.operators import catalog, graph, ingest, lineage, search, staleness
+from strata.operators import catalog, graph, ingest, lineage, monitoring, search, staleness
 from strata.operators import flows as flow_ops
 from strata.operators import versions as V
 from strata.plans import jobs
@@ -53,6 +53,7 @@ CASES = {
     "dependency_cycles": (jobs.dependency_cycles, graph.DEPENDENCY_CYCLES_SQL),
     "version_records": (jobs.version_records, catalog.VERSION_RECORDS_SQL),
     "flow_records": (jobs.flow_records, flow_ops.FLOW_RECORDS_SQL),
+    "flow_output_lag": (jobs.flow_output_lag, monitoring.FLOW_OUTPUT_LAG_SQL),
     "validate_observations": (jobs.validate_observations, ingest.VALIDATE_OBSERVATIONS_SQL),
 }
 
