@@ -71,10 +71,14 @@ def is_task_time(text: Column) -> Column:
     return parse_task_time(text).isNotNull()
 
 
+def is_integer_text(text: Column) -> Column:
+    """True when the text is base-10 digits after trimming spaces."""
+    return F.trim(text).rlike(r"^[0-9]+$")
+
+
 def integer_text(text: Column) -> Column:
     """Base-10 digits after trimming spaces, as a bigint; NULL when the text is not such a number."""
-    t = F.trim(text)
-    return F.when(t.rlike(r"^[0-9]+$"), t.try_cast("bigint"))
+    return F.when(is_integer_text(text), F.trim(text).try_cast("bigint"))
 
 
 def name_key(text: Column) -> Column:

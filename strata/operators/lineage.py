@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions.columns import integer_text, is_task_time, parse_task_time
+from strata.functions.columns import integer_text, is_integer_text, is_task_time, parse_task_time
 from strata.operators.catalog import resolve
 from strata.operators.versions import sequence_changes, stored_heads
 
@@ -47,7 +47,7 @@ def envelope_violations(task_results: DataFrame) -> DataFrame:
         checks = F.array(
             F.when(o["id"].isNull(), v(at("id"), "missing")),
             F.when(o["file_bn"].isNull(), v(at("file_bn"), "missing")),
-            F.when(o["size"].isNotNull() & integer_text(o["size"]).isNull(), v(at("size"), "not_integer")),
+            F.when(o["size"].isNotNull() & ~is_integer_text(o["size"]), v(at("size"), "not_integer")),
             F.when(o["created_at"].isNotNull() & ~is_task_time(o["created_at"]), v(at("created_at"), "bad_time")),
         )
         return F.filter(checks, lambda c: c.isNotNull())

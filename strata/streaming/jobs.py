@@ -49,15 +49,20 @@ CHANGE_STATE = T.StructType([
 
 def _materialise(df: DataFrame, path: str) -> DataFrame:
     """Write a static side once to shared storage and read it back (the stream joins the copy)."""
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
-def _heads_table(versions: DataFrame, path: str) -> DataFrame:
-    h = stored_heads(versions).select(
-        "data_id", "head_version", "head_checksum", "stored_seq"
-    )
-    return _materialise(h, path)
+def _static(spark: SparkSession, path: str, build) -> DataFrame:
+    """The static side stored at ``path`` by an earlier start, or built and written now (first start)."""
+    try:
+        return spark.read.parquet(path)
+    except Exception:
+        return _materialise(build(), path)
+
+
+def _heads(versions: DataFrame) -> DataFrame:
+    return stored_heads(versions).select("data_id", "head_version", "head_checksum", "stored_seq")
 
 
 class ChangeScan:
@@ -154,11 +159,7 @@ def run_commit_observations(
     The stored heads are materialised once under ``out_dir`` on the first start
     and reused on restarts, so the state and the static side always agree.
     """
-    heads_path = f"{out_dir}/heads"
-    try:
-        heads = spark.read.parquet(heads_path)
-    except Exception:
-        heads = _heads_table(versions, heads_path)
+    heads = _static(spark, f"{out_dir}/heads", lambda: _heads(versions))
     obs = _source(spark, source, OBSERVATIONS, name, max_files)
     q = _start(commit_stream(obs, heads), f"{out_dir}/versions", f"{out_dir}/checkpoints/versions", available_now)
     return q
@@ -169,11 +170,7 @@ def run_search_documents(
     out_dir: str, available_now: bool = True,
 ):
     """Publish a document for every version the versioning stream appends to ``versions_sink``."""
-    docs_path = f"{out_dir}/dataset_docs"
-    try:
-        docs = spark.read.parquet(docs_path)
-    except Exception:
-        docs = _materialise(dataset_documents(datasets, tag_links, flow_outputs), docs_path)
+    docs = _static(spark, f"{out_dir}/dataset_docs", lambda: dataset_documents(datasets, tag_links, flow_outputs))
     new = spark.readStream.schema(VERSION_ROWS).parquet(versions_sink)
     joined = new.join(docs, "data_id")
     cols = [c for c in document_columns(joined)]
@@ -192,7 +189,7 @@ FIRING = T.StructType([
 FLOW_STATE = T.StructType([T.StructField("heads", T.StringType()), T.StructField("evaluations", T.LongType())])
 
 
-def _flow_inputs_table(flows: DataFrame, flow_inputs: DataFrame, versions: DataFrame, path: str) -> DataFrame:
+def _flow_inputs_table(flows: DataFrame, flow_inputs: DataFrame, versions: DataFrame) -> DataFrame:
     chosen = flows.filter(F.col("policy").isin(POLICY_ANY_INPUT, POLICY_ALL_INPUT)).select(
         "flow_id", "policy", "last_executed"
     )
@@ -203,7 +200,7 @@ def _flow_inputs_table(flows: DataFrame, flow_inputs: DataFrame, versions: DataF
         F.to_json(F.collect_list(F.struct("alias", "data_id", "head_version",
                                           F.unix_micros("head_created_at").alias("t")))).alias("inputs")
     )
-    return _materialise(chosen.join(arr, "flow_id", "left"), path)
+    return chosen.join(arr, "flow_id", "left")
 
 
 def fire_stream(new_versions: DataFrame, flow_inputs: DataFrame, flow_table: DataFrame) -> DataFrame:
@@ -254,11 +251,7 @@ def run_due_flows(
     out_dir: str, available_now: bool = True,
 ):
     """Fire ANY/ALL flows as the versioning stream commits new versions of their inputs."""
-    table_path = f"{out_dir}/flow_inputs"
-    try:
-        table = spark.read.parquet(table_path)
-    except Exception:
-        table = _flow_inputs_table(flows, flow_inputs, versions, table_path)
+    table = _static(spark, f"{out_dir}/flow_inputs", lambda: _flow_inputs_table(flows, flow_inputs, versions))
     new = spark.readStream.schema(VERSION_ROWS).parquet(versions_sink)
     return _start(fire_stream(new, flow_inputs, table), f"{out_dir}/firings", f"{out_dir}/checkpoints/firings",
                   available_now)
@@ -317,11 +310,7 @@ def run_ingest_payloads(
     spark: SparkSession, source: str, versions: DataFrame, out_dir: str, name: str | None = None,
     max_files: int | None = None, available_now: bool = True,
 ):
-    heads_path = f"{out_dir}/heads"
-    try:
-        heads = spark.read.parquet(heads_path)
-    except Exception:
-        heads = _heads_table(versions, heads_path)
+    heads = _static(spark, f"{out_dir}/heads", lambda: _heads(versions))
     pays = _source(spark, source, PAYLOADS, name, max_files)
     return _start(ingest_stream(pays, heads), f"{out_dir}/outcomes", f"{out_dir}/checkpoints/outcomes",
                   available_now)
@@ -332,13 +321,10 @@ def run_failure_report(
     max_files: int | None = None, available_now: bool = True,
 ):
     """Emit one failure notice per failed run, however often its envelope is delivered."""
-    owners_path = f"{out_dir}/owners"
-    try:
-        owners = spark.read.parquet(owners_path)
-    except Exception:
-        owners = _materialise(
-            flows.select("flow_id", F.when(F.col("email") != "", F.col("email")).alias("email")), owners_path
-        )
+    owners = _static(
+        spark, f"{out_dir}/owners",
+        lambda: flows.select("flow_id", F.when(F.col("email") != "", F.col("email")).alias("email")),
+    )
     env = _source(spark, source, TASK_RESULTS, name, max_files)
     failed = env.filter(F.col("status") == lineage.FAILED).select(
         "run_id", "flow_id", "endpoint", "function_id", "error", "submitted_at"
@@ -359,7 +345,7 @@ RECORD_ROWS = T.StructType([
 
 def _valid_envelopes(env: DataFrame) -> DataFrame:
     """Succeeded envelopes without violations, checked row by row (no aggregation, stream-safe)."""
-    from strata.functions.columns import integer_text, is_task_time
+    from strata.functions.columns import is_integer_text, is_task_time
 
     bad_in = F.when(F.col("input_data").isNull(), F.lit(True)).otherwise(
         F.exists(F.map_values("input_data"), lambda r: r["id"].isNull())
@@ -367,7 +353,7 @@ def _valid_envelopes(env: DataFrame) -> DataFrame:
     bad_out = F.exists(
         F.coalesce(F.map_values("output_data"), F.array()),
         lambda o: o["id"].isNull() | o["file_bn"].isNull()
-        | (o["size"].isNotNull() & integer_text(o["size"]).isNull())
+        | (o["size"].isNotNull() & ~is_integer_text(o["size"]))
         | (o["created_at"].isNotNull() & ~is_task_time(o["created_at"])),
     )
     return env.filter((F.col("status") == lineage.SUCCEEDED) & ~bad_in & ~F.coalesce(bad_out, F.lit(False)))
@@ -422,15 +408,11 @@ def run_record_task_results(
     spark: SparkSession, source: str, versions: DataFrame, out_dir: str, name: str | None = None,
     max_files: int | None = None, available_now: bool = True,
 ):
-    heads_path, exact_path = f"{out_dir}/heads", f"{out_dir}/exact"
-    try:
-        heads, exact = spark.read.parquet(heads_path), spark.read.parquet(exact_path)
-    except Exception:
-        heads = _heads_table(versions, heads_path)
-        exact = _materialise(
-            versions.select(F.col("data_id").alias("x_data_id"), F.col("version").alias("x_version")).distinct(),
-            exact_path,
-        )
+    heads = _static(spark, f"{out_dir}/heads", lambda: _heads(versions))
+    exact = _static(
+        spark, f"{out_dir}/exact",
+        lambda: versions.select(F.col("data_id").alias("x_data_id"), F.col("version").alias("x_version")).distinct(),
+    )
     env = _source(spark, source, TASK_RESULTS, name, max_files)
     return _start(record_stream(env, heads, exact), f"{out_dir}/records", f"{out_dir}/checkpoints/records",
                   available_now)

@@ -91,3 +91,64 @@ def test_components_match_union_find(spark, folder):
             want[(node, kind)] = (label, len(members))
     got = {(r.node_id, r.kind): (r.component, r.size) for r in jobs.dataset_graph_components(spark, root).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_impact_matches_layered_bfs(spark, folder):
+    from strata.operators import staleness
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    cat = Catalog(spark, root)
+    changed = {r.data_id for r in staleness.changed_datasets(cat.versions, cat.observations).collect()}
+    reads = defaultdict(set)
+    writes = defaultdict(set)
+    for r in cat.flow_inputs.collect():
+        reads[r.data_id].add(r.flow_id)
+    for r in cat.flow_outputs.collect():
+        writes[r.flow_id].add(r.data_id)
+    best = {}
+    for root_ds in changed:
+        seen, q = {}, deque((f, 1) for f in reads[root_ds])
+        while q:
+            f, d = q.popleft()
+            if f in seen:
+                continue
+            seen[f] = d
+            for out in writes[f]:
+                q.extend((g, d + 1) for g in reads[out] if g not in seen)
+        for f, d in seen.items():
+            if f not in best or d < best[f][0]:
+                best[f] = (d, {root_ds})
+            elif d == best[f][0]:
+                best[f][1].add(root_ds)
+    want = {f: (d, sorted(r)) for f, (d, r) in best.items()}
+    got = {r.flow_id: (r.depth, list(r.changed_roots)) for r in jobs.impact_of_changes(spark, root).collect()}
+    assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_version_ancestry_matches_bfs(spark, folder):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    lin = jobs.version_lineage(spark, root).collect()
+    parents = defaultdict(set)
+    targets = set()
+    for r in lin:
+        if r.out_version is None:
+            continue
+        targets.add((r.out_data_id, r.out_version))
+        if r.in_found and r.in_data_id is not None and r.in_version is not None:
+            parents[(r.out_data_id, r.out_version)].add((r.in_data_id, r.in_version))
+    want = {}
+    for t in targets:
+        seen, q = {}, deque((p, 1) for p in parents[t])
+        while q:
+            n, d = q.popleft()
+            if n in seen:
+                continue
+            seen[n] = d
+            q.extend((m, d + 1) for m in parents[n] if m not in seen)
+        for n, d in seen.items():
+            want[(t[0], t[1], n[0], n[1])] = d
+    got = {(r.data_id, r.version, r.anc_data_id, r.anc_version): r.depth
+           for r in jobs.trace_upstream_versions(spark, root).collect()}
+    assert got == want
