@@ -18,9 +18,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.storagelevel import StorageLevel
 
-from strata.session import shared_dir
+from strata.functions.materialize import materialize
 
 
 def dataset_edges(flow_inputs: DataFrame, flow_outputs: DataFrame) -> DataFrame:
@@ -31,16 +30,8 @@ def dataset_edges(flow_inputs: DataFrame, flow_outputs: DataFrame) -> DataFrame:
 
 
 def _cut(df: DataFrame) -> DataFrame:
-    """Materialise to the shared checkpoint folder and cut the lineage (survives executor loss).
-
-    The rows are persisted first, so writing the reliable checkpoint reads
-    them back instead of computing the round a second time.
-    """
-    shared_dir(df.sparkSession)
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    cut = kept.checkpoint(eager=True)
-    kept.unpersist()
-    return cut
+    """Materialise one round in the shared checkpoint folder, ending the plan's lineage there."""
+    return materialize(df)
 
 
 def closure(edges: DataFrame, seeds: DataFrame | None = None, max_rounds: int | None = None) -> DataFrame:

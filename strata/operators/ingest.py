@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from strata.functions.columns import file_format_of
+from strata.functions.materialize import materialize
 from strata.operators.versions import arrival_seq, sequence_changes, stored_heads, version_id_for
 from strata.schemas import POLICY_INGESTION
 
@@ -91,10 +92,10 @@ def is_success(status: Column) -> Column:
     return (status >= 200) & (status <= 299)
 
 
-def describe(payloads: DataFrame) -> DataFrame:
-    """Checksum, byte size, file format and encoding of each reply (no status filter)."""
+def describe(payloads: DataFrame, *keep: str) -> DataFrame:
+    """Checksum, byte size, file format and encoding of each reply (no status filter), plus ``keep`` columns."""
     return payloads.select(
-        "fetch_id", "data_id",
+        "fetch_id", "data_id", *keep,
         F.md5("body").alias("checksum"),
         F.octet_length("body").cast("bigint").alias("size"),
         file_format_of(F.col("content_type")).alias("file_format"),
@@ -122,21 +123,33 @@ def accepted_payloads(payloads: DataFrame) -> DataFrame:
     return screened(payloads).filter(F.col("reason").isNull()).drop("reason")
 
 
+def descriptors(payloads: DataFrame) -> DataFrame:
+    """Every reply reduced to its descriptor: failure reason, checksum, size, format, encoding, fetch time.
+
+    This is the only step that reads reply bodies; the result is narrow.
+    """
+    return describe(screened(payloads), "fetched_at", "status", "reason")
+
+
 def commit_payloads(accepted: DataFrame, versions: DataFrame) -> DataFrame:
-    """Accepted replies described and committed per dataset in fetch_id order against the stored head."""
-    desc = describe(accepted).join(accepted.select("fetch_id", "fetched_at"), "fetch_id")
+    """Accepted reply descriptors committed per dataset in fetch_id order against the stored head."""
+    desc = accepted.select("fetch_id", "data_id", "fetched_at", "checksum", "size", "file_format", "encoding")
     return sequence_changes(desc, stored_heads(versions), "fetch_id", skip_stored=False)
 
 
 def ingest_sources(payloads: DataFrame, versions: DataFrame) -> DataFrame:
-    """One outcome per reply: failed (with reason), new_version or unchanged."""
-    s = screened(payloads)
+    """One outcome per reply: failed (with reason), new_version or unchanged.
+
+    Bodies are read once: the narrow descriptors are materialised in the shared
+    checkpoint folder and both the failure rows and the ordered commit read them.
+    """
+    s = materialize(descriptors(payloads))
     failed = s.filter(F.col("reason").isNotNull()).select(
         "fetch_id", "data_id", F.lit("failed").alias("outcome"), F.lit(None).cast("int").alias("version"),
         F.lit(None).cast("string").alias("checksum"), F.lit(None).cast("bigint").alias("size"),
         F.lit(None).cast("string").alias("file_format"), F.lit(None).cast("string").alias("encoding"), "reason",
     )
-    committed = commit_payloads(s.filter(F.col("reason").isNull()).drop("reason"), versions)
+    committed = commit_payloads(s.filter(F.col("reason").isNull()), versions)
     ok = committed.select(
         "fetch_id", "data_id",
         F.when(F.col("changed"), F.lit("new_version")).otherwise(F.lit("unchanged")).alias("outcome"),
@@ -170,7 +183,8 @@ def landing_rows(payloads: DataFrame) -> DataFrame:
 
 def ingestion_versions(payloads: DataFrame, versions: DataFrame) -> DataFrame:
     """New versions made by accepted replies, in the stored versions layout with landed file names."""
-    committed = commit_payloads(accepted_payloads(payloads), versions).filter("changed")
+    desc = descriptors(payloads)
+    committed = commit_payloads(desc.filter(F.col("reason").isNull()), versions).filter("changed")
     rows = committed.select(
         version_id_for("data_id", F.lit("fetch"), "fetch_id").alias("version_id"), "data_id", "version",
         F.col("fetch_id").alias("seq"), "checksum", F.col("fetched_at").alias("created_at"),

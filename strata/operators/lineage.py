@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.columns import integer_text, is_integer_text, is_task_time, parse_task_time
+from strata.functions.materialize import materialize
 from strata.operators.catalog import resolve
 from strata.operators.versions import sequence_changes, stored_heads
 
@@ -104,8 +105,15 @@ def output_commits(outputs: DataFrame, versions: DataFrame) -> DataFrame:
 
 
 def recorded_runs(task_results: DataFrame, versions: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(inputs, outputs) of the counted runs: resolved input versions and committed outputs."""
-    env = counted_envelopes(task_results)
+    """(inputs, outputs) of the counted runs: resolved input versions and committed outputs.
+
+    The counted envelopes (checked once) are materialised in the shared
+    checkpoint folder, so the inputs and outputs branches do not each re-read
+    and re-check the envelopes.
+    """
+    env = materialize(
+        counted_envelopes(task_results).select("run_id", "flow_id", "completed_at", "input_data", "output_data")
+    )
     raw_in = run_inputs_raw(env)
     ins = resolve(raw_in, versions, "given_version").select(
         "run_id", "flow_id", "alias", "data_id", F.col("version").cast("int").alias("version"), "found"
