@@ -258,18 +258,23 @@ def _iso_date(text: Column) -> Column:
 
 
 def latest_accepted(payloads: DataFrame) -> DataFrame:
-    """Per dataset, the decodable 2xx reply with the greatest (fetched_at, fetch_id), with its text."""
+    """Per dataset, the decodable 2xx reply with the greatest (fetched_at, fetch_id), with its text.
+
+    One pass over the bodies: the newest reply is chosen by a partial
+    aggregate (``max_by``) that carries its text, so a source with many polls
+    leaves one candidate per task before the shuffle and no second scan is needed.
+    """
     ok = payloads.filter(is_success(F.col("status")))
     used = charset_used(F.col("charset"))
     text = decoded_text(F.col("body"), used)
-    cand = ok.select("data_id", "fetch_id", "fetched_at", "content_type", text.alias("text")).filter(
-        F.col("text").isNotNull()
-    )
-    best = cand.groupBy("data_id").agg(F.max(F.struct("fetched_at", "fetch_id")).alias("_b"))
-    chosen = cand.join(
-        best.select("data_id", F.col("_b.fetch_id").alias("fetch_id")), ["data_id", "fetch_id"], "left_semi"
+    cand = ok.select(
+        "data_id", "fetch_id", "fetched_at", file_format_of(F.col("content_type")).alias("file_format"),
+        text.alias("text"),
+    ).filter(F.col("text").isNotNull())
+    best = cand.groupBy("data_id").agg(
+        F.max_by(F.struct("fetch_id", "file_format", "text"), F.struct("fetched_at", "fetch_id")).alias("b")
     )
-    return chosen.select("data_id", "fetch_id", file_format_of(F.col("content_type")).alias("file_format"), "text")
+    return best.select("data_id", "b.fetch_id", "b.file_format", "b.text")
 
 
 def csv_records(texts: DataFrame) -> DataFrame:
