@@ -149,17 +149,21 @@ def impact_of_changes(flow_inputs: DataFrame, flow_outputs: DataFrame, changed:
     )
     e = _cut(flow_edges(flow_inputs, flow_outputs))
     frontier = _cut(first)
-    visited = frontier
+    layers = [frontier]
     depth = 1
     while not frontier.isEmpty():
         depth += 1
         step = frontier.join(e, frontier["flow_id"] == e["src"]).select(F.col("dst").alias("flow_id"), "changed_roots")
-        step = step.join(visited.select("flow_id"), "flow_id", "left_anti")
+        for seen in layers:
+            step = step.join(seen.select("flow_id"), "flow_id", "left_anti")
         merged = step.groupBy("flow_id").agg(
             F.array_sort(F.array_distinct(F.flatten(F.collect_list("changed_roots")))).alias("changed_roots")
         ).withColumn("depth", F.lit(depth))
         frontier = _cut(merged)
-        visited = _cut(visited.unionByName(frontier))
+        layers.append(frontier)
+    visited = layers[0]
+    for layer in layers[1:]:
+        visited = visited.unionByName(layer)
     return visited.select("flow_id", F.col("depth").cast("int"), "changed_roots")
 
 
