@@ -403,3 +403,20 @@ def source_fetch_health(spark: SparkSession, root: str) -> DataFrame:
 def flow_output_lag(spark: SparkSession, root: str) -> DataFrame:
     c = _cat(spark, root)
     return monitoring.flow_output_lag(c.flows, c.flow_inputs, c.flow_outputs, c.versions)
+
+
+def current_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Every catalog dataset with its version count and head after committing the pending poll log.
+
+    The stored history and the versions the poll log adds are combined without
+    writing anything: how many real versions does each dataset have, and which
+    one is current?
+    """
+    c = _cat(spark, root)
+    new = V.as_version_rows(V.commit_observations(c.versions, c.observations))
+    history = c.versions.unionByName(new.select(*c.versions.columns))
+    heads = V.latest_versions(history).select(
+        "data_id", F.col("version").alias("head_version"), F.col("checksum").alias("head_checksum"),
+        F.col("created_at").alias("head_created_at"),
+    )
+    return catalog.dataset_summary(c.datasets, history).join(heads, "data_id", "left")

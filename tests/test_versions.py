@@ -90,3 +90,22 @@ def test_batches_equal_one_commit(spark):
     both = _rows(first.drop("version_id")) + _rows(second)
     norm = lambda rows: sorted((r["data_id"], r["version"], r["seq"], r["checksum"]) for r in rows)
     assert norm(both) == norm(whole)
+
+
+def test_current_catalog_counts_committed_versions(spark):
+    from strata.plans import jobs
+    root = data_root("sf0.01")
+    cat = Catalog(spark, root)
+    new = V.commit_observations(cat.versions, cat.observations)
+    per = {}
+    for r in cat.versions.select("data_id").collect() + new.select("data_id").collect():
+        per[r.data_id] = per.get(r.data_id, 0) + 1
+    heads = {}
+    for r in new.collect():
+        if r.data_id not in heads or r.version > heads[r.data_id]:
+            heads[r.data_id] = r.version
+    got = {r.data_id: (r.available_versions, r.head_version) for r in jobs.current_catalog(spark, root).collect()}
+    for d, (n, h) in got.items():
+        assert n == per.get(d, 0)
+        if d in heads:
+            assert h == heads[d]
