@@ -506,3 +506,36 @@ c AS (
   UNION ALL SELECT data_id, seq, 'future_time' FROM o WHERE created_at > received_at)
 SELECT DISTINCT data_id, seq, reason FROM c
 """
+
+
+def ingest_checked(payloads: DataFrame, versions: DataFrame, check: Check | None = None,
+                   modify: Modifier | None = None) -> DataFrame:
+    """Ingestion with the user steps: verify each reply whole, optionally replace it, then commit.
+
+    A reply the check rejects (it raised) or the modifier fails on becomes a
+    'failed' row with reason 'check' or 'modify' and its error; nothing is
+    committed for it.  The others follow ``ingest_sources``, described from the
+    bytes that would be committed (after modification).
+    """
+    rejected = None
+    if check is not None:
+        verdict = materialize(verify_payloads(payloads, check))
+        rejected = verdict.filter(~F.col("accepted")).select("fetch_id", "data_id", F.lit("check").alias("reason"), "error")
+        payloads = payloads.join(verdict.filter("accepted").select("fetch_id"), "fetch_id", "left_semi")
+    if modify is not None:
+        changed = materialize(modify_payloads(payloads, modify))
+        bad = changed.filter(F.col("error").isNotNull()).select(
+            "fetch_id", "data_id", F.lit("modify").alias("reason"), "error"
+        )
+        rejected = bad if rejected is None else rejected.unionByName(bad)
+        payloads = changed.filter(F.col("error").isNull()).drop("error")
+    out = ingest_sources(payloads, versions).withColumn("error", F.lit(None).cast("string"))
+    if rejected is None:
+        return out
+    failed = rejected.select(
+        "fetch_id", "data_id", F.lit("failed").alias("outcome"), F.lit(None).cast("int").alias("version"),
+        F.lit(None).cast("string").alias("checksum"), F.lit(None).cast("bigint").alias("size"),
+        F.lit(None).cast("string").alias("file_format"), F.lit(None).cast("string").alias("encoding"), "reason",
+        "error",
+    )
+    return out.unionByName(failed)
