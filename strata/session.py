@@ -6,15 +6,23 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings the library expects: UTC times, adaptive execution with skew-join
-# splitting (one national dataset holds a large share of all polls), and Arrow
-# for the few pandas steps.
+# Settings the library expects: UTC times; adaptive execution, which coalesces
+# small shuffle partitions, broadcasts a join side only once its measured size
+# is under the threshold, and splits skewed join partitions (one national
+# dataset holds a large share of all polls); Arrow for the few pandas steps;
+# RocksDB for stream state, which grows with the number of datasets and flows
+# and never expires.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "10000",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 
