@@ -215,3 +215,14 @@ def fired_by_batch(flows: DataFrame, flow_inputs: DataFrame, versions: DataFrame
         F.col("policy") == POLICY_ANY_INPUT, F.col("fresh") > 0
     ).otherwise(F.col("fresh") == F.col("inputs"))
     return per_flow.filter(due).select("flow_id", "policy", "fired_at")
+
+SCHEDULE_DUE_FLOWS_SQL = f"""
+SELECT flow_id, 2 AS policy, CASE WHEN never_run THEN 'never_run' ELSE 'inputs_changed' END AS reason,
+       CAST(NULL AS BIGINT) AS ticks_missed, CAST(NULL AS TIMESTAMP) AS next_tick
+FROM ({DUE_FLOWS_ANY_SQL}) WHERE due
+UNION ALL
+SELECT flow_id, 3, CASE WHEN never_run THEN 'never_run' ELSE 'inputs_changed' END, NULL, NULL
+FROM ({DUE_FLOWS_ALL_SQL}) WHERE due
+UNION ALL
+SELECT flow_id, policy, 'timer', ticks_missed, next_tick FROM ({OVERDUE_FLOWS_SQL})
+"""

@@ -414,3 +414,9 @@ SELECT data_id, CAST(created_at AS DATE) AS day, count(*) AS versions, min(versi
        max(version) AS last_version
 FROM versions WHERE created_at IS NOT NULL GROUP BY data_id, CAST(created_at AS DATE)
 """
+
+DEPENDENT_FLOWS_SQL = f"""
+WITH changed AS (SELECT DISTINCT data_id FROM ({COMMIT_OBSERVATIONS_SQL}))
+SELECT flow_id, list(DISTINCT data_id ORDER BY data_id) AS changed_inputs
+FROM flow_inputs WHERE data_id IN (SELECT data_id FROM changed) GROUP BY flow_id
+"""

@@ -54,6 +54,8 @@ CASES = {
     "version_records": (jobs.version_records, catalog.VERSION_RECORDS_SQL),
     "flow_records": (jobs.flow_records, flow_ops.FLOW_RECORDS_SQL),
     "flow_output_lag": (jobs.flow_output_lag, monitoring.FLOW_OUTPUT_LAG_SQL),
+    "schedule_due_flows": (jobs.schedule_due_flows, staleness.SCHEDULE_DUE_FLOWS_SQL),
+    "dependent_flows": (jobs.dependent_flows, V.DEPENDENT_FLOWS_SQL),
     "validate_observations": (jobs.validate_observations, ingest.VALIDATE_OBSERVATIONS_SQL),
 }
 
