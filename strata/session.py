@@ -42,15 +42,11 @@ def build_session(master: str | None = None, app_name: str = "strata", conf: dic
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    Streaming checkpoints, sinks and lineage cuts live here, never on a
-    machine-local disk.  The setting must be present; callers that run without
-    a cluster (tests, local runs) set it themselves before calling.
+    Streaming checkpoints, sinks and lineage cuts live here.  On a cluster the
+    setting names shared storage and is used as is; only a session without it
+    (a test or a single-machine run) gets a fresh folder of its own.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
-    spark.sparkContext.setCheckpointDir(path)
-    return path.rstrip("/")
+    return ensure_checkpoint_dir(spark).rstrip("/")
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
@@ -87,6 +83,9 @@ def ship_package(spark: SparkSession) -> None:
     if spark.conf.get("strata.package.shipped", "false") == "true":
         return
     pkg = os.path.dirname(os.path.abspath(__file__))
+    if "site-packages" in pkg or "dist-packages" in pkg:
+        spark.conf.set("strata.package.shipped", "true")
+        return
     target = os.path.join(tempfile.mkdtemp(prefix="strata-pkg-"), "strata.zip")
     with zipfile.ZipFile(target, "w") as z:
         for base, _, files in os.walk(pkg):

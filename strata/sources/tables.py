@@ -20,7 +20,12 @@ class Catalog:
     """Lazy access to the tables under one storage root: ``Catalog(spark, root).versions``."""
 
     def __init__(self, spark: SparkSession, root: str):
+        from strata.session import ship_package
+
         self.spark, self.root = spark, root
+        # the catalog's times are UTC; day boundaries and time text follow the session zone
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        ship_package(spark)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in TABLES:
