@@ -31,9 +31,15 @@ def _path(store: str, name: str) -> str:
     return table_path(store, name)
 
 
+# Tables whose files are sorted on write, so readers of one dataset skip row groups by min/max statistics.
+SORT_KEYS = {"versions": ["data_id", "version"], "observations": ["data_id", "seq"], "tag_links": ["data_id"]}
+
+
 def _append(df: DataFrame, store: str, name: str, keys: list[str]) -> None:
     if name in TABLES:
         df = df.select(*[F.col(f.name).cast(f.dataType) for f in TABLES[name].fields])
+    if name in SORT_KEYS:
+        df = df.sortWithinPartitions(*SORT_KEYS[name])
     append_new(df, _path(store, name), keys)
 
 
