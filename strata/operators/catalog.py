@@ -55,9 +55,9 @@ def version_records(versions: DataFrame, datasets: DataFrame) -> DataFrame:
     )
 
 
-def unique_versions(versions: DataFrame) -> DataFrame:
-    """One row per (data_id, version): the one with the highest seq when a number repeats."""
-    best = F.max(F.struct("seq", "version_id", "file_name", "encoding", "created_at", "checksum")).alias("r")
+def unique_versions(versions: DataFrame, cols: tuple[str, ...] = ("version_id", "file_name", "encoding")) -> DataFrame:
+    """One row per (data_id, version) with ``seq`` and ``cols``: the highest seq when a number repeats."""
+    best = F.max(F.struct("seq", *cols)).alias("r")
     return versions.groupBy("data_id", "version").agg(best).select("data_id", "version", "r.*")
 
 
@@ -68,8 +68,10 @@ def resolve(requests: DataFrame, versions: DataFrame, requested: str) -> DataFra
     version's columns prefixed ``v_``.  Heads and the exact-version lookup are
     two joins on small, de-duplicated sides; the request side is never grouped.
     """
-    heads = versions.groupBy("data_id").agg(F.max("version").alias("_head"))
-    exact = unique_versions(versions).select(
+    uniq = unique_versions(versions)
+    # heads come from the per-version rows, so the versions table is aggregated once
+    heads = uniq.groupBy("data_id").agg(F.max("version").alias("_head"))
+    exact = uniq.select(
         "data_id", "version", *[F.col(c).alias("v_" + c) for c in ("seq", "version_id", "file_name", "encoding")],
         F.lit(True).alias("_hit"),
     )
