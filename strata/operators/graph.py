@@ -99,10 +99,13 @@ def dependency_cycles(flow_inputs: DataFrame, flow_outputs: DataFrame) -> DataFr
 def dataset_graph_components(flow_inputs: DataFrame, flow_outputs: DataFrame) -> DataFrame:
     """Connected groups of flows and datasets, ignoring direction; labelled by their smallest data_id.
 
-    Label propagation on the bipartite graph: a flow takes the smallest label
-    of its datasets, a dataset the smallest of its own and its flows'.  Each
-    round is two grouped minimums (partial aggregates) and stops when no label
-    moves; rounds grow with the diameter of the largest group.
+    Label propagation on the bipartite graph with pointer jumping: a flow takes
+    the smallest label of its datasets, a dataset the smallest of its own and
+    its flows', and then the label of its label (every label is a dataset of
+    the same group), which halves long chains each round.  Each round is a few
+    grouped minimums (partial aggregates) and one self-join of the labels; the
+    walk stops when no label moves, after a number of rounds that grows with
+    the logarithm of the largest group's diameter rather than the diameter.
     """
     links = flow_inputs.select("flow_id", "data_id").unionByName(flow_outputs.select("flow_id", "data_id")).distinct()
     links = _cut(links)
@@ -110,11 +113,14 @@ def dataset_graph_components(flow_inputs: DataFrame, flow_outputs: DataFrame) ->
     while True:
         flow_label = links.join(labels, "data_id").groupBy("flow_id").agg(F.min("label").alias("label"))
         pushed = links.join(flow_label, "flow_id").groupBy("data_id").agg(F.min("label").alias("pushed"))
-        moved = labels.join(pushed, "data_id", "left").select(
-            "data_id", F.least("label", F.coalesce("pushed", "label")).alias("label"),
-            (F.coalesce(F.col("pushed"), F.col("label")) < F.col("label")).alias("_moved"),
+        step = labels.join(pushed, "data_id", "left").select(
+            "data_id", "label", F.least("label", F.coalesce("pushed", "label")).alias("new")
         )
-        moved = _cut(moved)
+        hop = step.select(F.col("data_id").alias("_via"), F.col("new").alias("_via_label"))
+        jumped = step.join(hop, step["new"] == hop["_via"], "left").select(
+            "data_id", F.least("new", F.coalesce("_via_label", "new")).alias("new"), "label",
+        )
+        moved = _cut(jumped.select("data_id", F.col("new").alias("label"), (F.col("new") < F.col("label")).alias("_moved")))
         labels = moved.select("data_id", "label")
         if moved.filter("_moved").isEmpty():
             break
