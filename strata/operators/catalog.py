@@ -428,3 +428,14 @@ SELECT v.version_id, v.data_id, v.version, v.checksum, v.created_at,
             'file_type': v.file_type, 'size': v.size, 'encoding': coalesce(v.encoding, 'utf-8')} END AS file
 FROM versions v LEFT JOIN s USING (data_id)
 """
+
+CURRENT_CATALOG_SQL_TEMPLATE = """
+WITH h AS (SELECT data_id, version, seq, checksum, created_at FROM versions
+           UNION ALL SELECT data_id, version, seq, checksum, created_at FROM ({commit})),
+c AS (SELECT data_id, count(*) AS n FROM h GROUP BY data_id),
+top AS (SELECT data_id, version AS head_version, checksum AS head_checksum, created_at AS head_created_at FROM (
+        SELECT *, row_number() OVER (PARTITION BY data_id ORDER BY version DESC, seq DESC) rn FROM h) WHERE rn = 1)
+SELECT d.data_id, d.name, d.url, d.collection_uuid, d.collection_url, d.description,
+       CAST(coalesce(c.n, 0) AS BIGINT) AS available_versions, t.head_version, t.head_checksum, t.head_created_at
+FROM datasets d LEFT JOIN c USING (data_id) LEFT JOIN top t USING (data_id)
+"""

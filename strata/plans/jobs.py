@@ -420,3 +420,6 @@ def current_catalog(spark: SparkSession, root: str) -> DataFrame:
         F.col("created_at").alias("head_created_at"),
     )
     return catalog.dataset_summary(c.datasets, history).join(heads, "data_id", "left")
+
+
+CURRENT_CATALOG_SQL = catalog.CURRENT_CATALOG_SQL_TEMPLATE.format(commit=V.COMMIT_OBSERVATIONS_SQL)

@@ -56,6 +56,7 @@ CASES = {
     "flow_output_lag": (jobs.flow_output_lag, monitoring.FLOW_OUTPUT_LAG_SQL),
     "schedule_due_flows": (jobs.schedule_due_flows, staleness.SCHEDULE_DUE_FLOWS_SQL),
     "dependent_flows": (jobs.dependent_flows, V.DEPENDENT_FLOWS_SQL),
+    "current_catalog": (jobs.current_catalog, jobs.CURRENT_CATALOG_SQL),
     "validate_observations": (jobs.validate_observations, ingest.VALIDATE_OBSERVATIONS_SQL),
 }
 
