@@ -52,14 +52,15 @@ def stream_ingest_payloads(spark: SparkSession, root: str) -> DataFrame:
     cat = Catalog(spark, root)
     out = run_dir(spark, "stream_ingest_payloads")
     _finish(S.run_ingest_payloads(spark, root, cat.versions, out, name="payloads"))
-    return spark.read.schema(S.INGEST_ROWS).parquet(f"{out}/outcomes")
+    return spark.read.parquet(f"{out}/outcomes").select(*S.INGEST_ROWS.fieldNames())
 
 
 def stream_record_task_results(spark: SparkSession, root: str) -> DataFrame:
     cat = Catalog(spark, root)
     out = run_dir(spark, "stream_record_task_results")
+    _finish(S.run_envelope_quarantine(spark, root, out, name="task_results"))
     _finish(S.run_record_task_results(spark, root, cat.versions, out, name="task_results"))
-    return spark.read.schema(S.RECORD_ROWS).parquet(f"{out}/records")
+    return spark.read.parquet(f"{out}/records").select(*S.RECORD_ROWS.fieldNames())
 
 
 def stream_failure_report(spark: SparkSession, root: str) -> DataFrame:

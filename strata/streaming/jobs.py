@@ -141,6 +141,46 @@ def _start(df: DataFrame, sink: str, checkpoint: str, available_now: bool = True
     return w.start(sink)
 
 
+def _written(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.parquet(path)
+        return True
+    except Exception:
+        return False
+
+
+def batch_tables(tables: list[tuple[str, "callable"]]):
+    """A ``foreachBatch`` writer that appends one micro-batch to several tables, in order, once each.
+
+    Every table is partitioned by ``batch_id``; a batch replayed after a failure
+    finds its partition already written and skips it, so each table receives
+    every batch exactly once.  Tables are written in the order given (bodies are
+    landed before the versions that point at them).
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        kept = batch.persist()
+        try:
+            for path, build in tables:
+                if _written(spark, f"{path}/batch_id={batch_id}"):
+                    continue
+                build(kept).withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").partitionBy(
+                    "batch_id"
+                ).parquet(path)
+        finally:
+            kept.unpersist()
+
+    return write
+
+
+def _start_batches(df: DataFrame, tables, checkpoint: str, available_now: bool = True,
+                   processing_time: str | None = None):
+    w = df.writeStream.foreachBatch(batch_tables(tables)).option("checkpointLocation", checkpoint)
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=processing_time or "1 minute")
+    return w.start()
+
+
 def _source(spark: SparkSession, location: str, schema: T.StructType, name: str | None, max_files: int | None):
     reader = spark.readStream.schema(schema)
     if max_files:
@@ -270,21 +310,32 @@ INGEST_ROWS = T.StructType([
     T.StructField("file_format", T.StringType()), T.StructField("encoding", T.StringType()),
     T.StructField("reason", T.StringType()),
 ])
+INGEST_FULL = T.StructType(INGEST_ROWS.fields + [
+    T.StructField("fetched_at", T.TimestampType()), T.StructField("stored_seq", T.LongType()),
+    T.StructField("head_version", T.IntegerType()), T.StructField("body", T.BinaryType()),
+])
 
 
 def ingest_stream(payloads: DataFrame, heads: DataFrame) -> DataFrame:
-    """Outcomes of a stream of replies, committed per dataset in fetch order with per-dataset state."""
+    """Outcomes of a stream of replies, committed per dataset in fetch order with per-dataset state.
+
+    Accepted rows keep their body so the same micro-batch can land it before
+    the version pointing at it is written.
+    """
     s = ingest.screened(payloads)
     d = s.select(
-        "fetch_id", "data_id", "reason", F.md5("body").alias("checksum"),
+        "fetch_id", "data_id", "reason", "fetched_at", F.md5("body").alias("checksum"),
         F.octet_length("body").cast("bigint").alias("size"),
         ingest.file_format_of(F.col("content_type")).alias("file_format"),
-        F.coalesce("charset", F.lit("utf-8")).alias("encoding"),
+        F.coalesce("charset", F.lit("utf-8")).alias("encoding"), "body",
     ).join(heads, "data_id", "left")
 
     def fn(key, chunks, state: GroupState):
         rows = _rows(chunks, "fetch_id")
-        scan = ChangeScan(state, rows.iloc[0], skip_at_or_below_stored=False)
+        first = rows.iloc[0]
+        scan = ChangeScan(state, first, skip_at_or_below_stored=False)
+        stored = _none(first.get("stored_seq"))
+        head = _none(first.get("head_version"))
         out = []
         for r in rows.itertuples(index=False):
             pos = int(r.fetch_id)
@@ -292,17 +343,39 @@ def ingest_stream(payloads: DataFrame, heads: DataFrame) -> DataFrame:
                 continue
             if _none(r.reason) is not None:
                 scan.last_pos = pos
-                out.append((pos, key[0], "failed", None, None, None, None, None, r.reason))
+                out.append((pos, key[0], "failed", None, None, None, None, None, r.reason, r.fetched_at,
+                            stored, head, None))
                 continue
             changed = scan.step(pos, _none(r.checksum))
             version = scan.version if scan.version > 0 else None
             out.append((pos, key[0], "new_version" if changed else "unchanged", version, r.checksum, int(r.size),
-                        _none(r.file_format), _none(r.encoding), None))
+                        _none(r.file_format), _none(r.encoding), None, r.fetched_at, stored, head, bytes(r.body)))
         scan.save(state)
-        yield pd.DataFrame(out, columns=INGEST_ROWS.fieldNames())
+        yield pd.DataFrame(out, columns=INGEST_FULL.fieldNames())
 
     return d.groupBy("data_id").applyInPandasWithState(
-        fn, INGEST_ROWS, CHANGE_STATE, "append", GroupStateTimeout.NoTimeout
+        fn, INGEST_FULL, CHANGE_STATE, "append", GroupStateTimeout.NoTimeout
+    )
+
+
+def _landing(b: DataFrame) -> DataFrame:
+    ok = b.filter(F.col("outcome") != "failed")
+    return ok.select(
+        ingest.landing_name(F.col("fetch_id"), F.col("checksum"), F.col("file_format")).alias("file_name"),
+        "fetch_id", "data_id", "checksum", "size", "body",
+    )
+
+
+def _ingested_versions(b: DataFrame) -> DataFrame:
+    from strata.operators.versions import version_id_for
+
+    made = b.filter(F.col("outcome") == "new_version")
+    seq = F.coalesce("stored_seq", F.lit(0)) + (F.col("version") - F.coalesce("head_version", F.lit(0)))
+    return made.select(
+        version_id_for("data_id", F.lit("fetch"), "fetch_id").alias("version_id"), "data_id", "version",
+        seq.cast("long").alias("seq"), "checksum", F.col("fetched_at").alias("created_at"),
+        ingest.landing_name(F.col("fetch_id"), F.col("checksum"), F.col("file_format")).alias("file_name"),
+        F.col("file_format").alias("file_type"), "size", "encoding",
     )
 
 
@@ -310,10 +383,20 @@ def run_ingest_payloads(
     spark: SparkSession, source: str, versions: DataFrame, out_dir: str, name: str | None = None,
     max_files: int | None = None, available_now: bool = True,
 ):
+    """Ingest landing replies as a stream: land bodies, append versions, quarantine failures, record outcomes.
+
+    Tables under ``out_dir``: ``landing``, ``versions``, ``payload_failures`` and ``outcomes``.
+    """
     heads = _static(spark, f"{out_dir}/heads", lambda: _heads(versions))
     pays = _source(spark, source, PAYLOADS, name, max_files)
-    return _start(ingest_stream(pays, heads), f"{out_dir}/outcomes", f"{out_dir}/checkpoints/outcomes",
-                  available_now)
+    tables = [
+        (f"{out_dir}/landing", _landing),
+        (f"{out_dir}/versions", _ingested_versions),
+        (f"{out_dir}/payload_failures",
+         lambda b: b.filter(F.col("outcome") == "failed").select("fetch_id", "data_id", "reason", "fetched_at")),
+        (f"{out_dir}/outcomes", lambda b: b.select(*INGEST_ROWS.fieldNames())),
+    ]
+    return _start_batches(ingest_stream(pays, heads), tables, f"{out_dir}/checkpoints/outcomes", available_now)
 
 
 def run_failure_report(
@@ -341,6 +424,12 @@ RECORD_ROWS = T.StructType([
     T.StructField("data_id", T.StringType()), T.StructField("version", T.IntegerType()),
     T.StructField("found", T.BooleanType()), T.StructField("created", T.BooleanType()),
 ])
+RECORD_FULL = T.StructType(RECORD_ROWS.fields + [
+    T.StructField("checksum", T.StringType()), T.StructField("file_name", T.StringType()),
+    T.StructField("file_format", T.StringType()), T.StructField("size", T.LongType()),
+    T.StructField("created_at", T.TimestampType()), T.StructField("encoding", T.StringType()),
+    T.StructField("stored_seq", T.LongType()), T.StructField("head_version", T.IntegerType()),
+])
 
 
 def _valid_envelopes(env: DataFrame) -> DataFrame:
@@ -360,15 +449,27 @@ def _valid_envelopes(env: DataFrame) -> DataFrame:
 
 
 def record_stream(envelopes: DataFrame, heads: DataFrame, exact: DataFrame) -> DataFrame:
-    """Recorded run rows from a stream of envelopes: inputs resolved, outputs committed with state."""
+    """Recorded run rows from a stream of envelopes: inputs resolved, outputs committed with state.
+
+    Output rows carry their typed file metadata, so the same micro-batch can
+    append the versions they create.
+    """
+    from strata.functions.columns import integer_text, parse_task_time
+
     env = _valid_envelopes(envelopes).dropDuplicates(["run_id"])
+    none_s, none_l, none_t = F.lit(None).cast("string"), F.lit(None).cast("long"), F.lit(None).cast("timestamp")
     ins = env.select("run_id", "flow_id", F.explode("input_data").alias("alias", "ref")).select(
         "run_id", "flow_id", F.lit("input").alias("role"), "alias", F.col("ref.id").alias("data_id"),
-        F.col("ref.version").alias("given"), F.lit(None).cast("string").alias("checksum"),
+        F.col("ref.version").alias("given"), none_s.alias("checksum"), none_s.alias("file_name"),
+        none_s.alias("file_format"), none_l.alias("size"), none_t.alias("created_at"), none_s.alias("encoding"),
     )
-    outs = env.select("run_id", "flow_id", F.explode("output_data").alias("alias", "o")).select(
+    outs = env.select("run_id", "flow_id", "completed_at", F.explode("output_data").alias("alias", "o")).select(
         "run_id", "flow_id", F.lit("output").alias("role"), "alias", F.col("o.id").alias("data_id"),
         F.lit(None).cast("int").alias("given"), F.col("o.checksum").alias("checksum"),
+        F.col("o.file_bn").alias("file_name"), F.col("o.file_format").alias("file_format"),
+        integer_text(F.col("o.size")).alias("size"),
+        F.coalesce(parse_task_time(F.col("o.created_at")), F.col("completed_at")).alias("created_at"),
+        F.coalesce(F.col("o.encoding"), F.lit("utf-8")).alias("encoding"),
     )
     entries = ins.unionByName(outs).join(heads, "data_id", "left").join(
         exact, (F.col("data_id") == F.col("x_data_id"))
@@ -379,28 +480,44 @@ def record_stream(envelopes: DataFrame, heads: DataFrame, exact: DataFrame) -> D
         pdf = pd.concat(list(chunks), ignore_index=True).drop_duplicates(subset=["run_id", "role", "alias"])
         pdf = pdf.sort_values(["run_id", "alias"], kind="stable")
         out = []
-        inputs = pdf[pdf["role"] == "input"]
-        for r in inputs.itertuples(index=False):
+        meta = (None,) * 6
+        for r in pdf[pdf["role"] == "input"].itertuples(index=False):
             given = _none(r.given)
             head = _none(r.head_version)
             version = int(given) if given is not None else (int(head) if head is not None else None)
             out.append((int(r.run_id), r.flow_id, "input", r.alias, key[0], version, _none(r.x_version) is not None,
-                        None))
+                        None) + meta + (None, None))
         outputs = pdf[pdf["role"] == "output"]
         if len(outputs):
-            scan = ChangeScan(state, outputs.iloc[0], skip_at_or_below_stored=False)
+            first = outputs.iloc[0]
+            scan = ChangeScan(state, first, skip_at_or_below_stored=False)
             last_run = scan.last_pos
             for r in outputs.itertuples(index=False):
                 if last_run is not None and int(r.run_id) <= last_run:
                     continue
                 changed = scan.step(int(r.run_id), _none(r.checksum))
                 out.append((int(r.run_id), r.flow_id, "output", r.alias, key[0],
-                            scan.version if scan.version > 0 else None, True, bool(changed)))
+                            scan.version if scan.version > 0 else None, True, bool(changed),
+                            _none(r.checksum), _none(r.file_name), _none(r.file_format), _none(r.size),
+                            _none(r.created_at), _none(r.encoding), _none(first.get("stored_seq")),
+                            _none(first.get("head_version"))))
             scan.save(state)
-        yield pd.DataFrame(out, columns=RECORD_ROWS.fieldNames())
+        yield pd.DataFrame(out, columns=RECORD_FULL.fieldNames())
 
     return entries.groupBy("data_id").applyInPandasWithState(
-        fn, RECORD_ROWS, CHANGE_STATE, "append", GroupStateTimeout.NoTimeout
+        fn, RECORD_FULL, CHANGE_STATE, "append", GroupStateTimeout.NoTimeout
+    )
+
+
+def _run_versions(b: DataFrame) -> DataFrame:
+    from strata.operators.versions import version_id_for
+
+    made = b.filter((F.col("role") == "output") & F.col("created"))
+    seq = F.coalesce("stored_seq", F.lit(0)) + (F.col("version") - F.coalesce("head_version", F.lit(0)))
+    return made.select(
+        version_id_for("data_id", F.lit("run"), "run_id", "alias").alias("version_id"), "data_id", "version",
+        seq.cast("long").alias("seq"), "checksum", "created_at", "file_name", F.col("file_format").alias("file_type"),
+        "size", "encoding",
     )
 
 
@@ -408,11 +525,31 @@ def run_record_task_results(
     spark: SparkSession, source: str, versions: DataFrame, out_dir: str, name: str | None = None,
     max_files: int | None = None, available_now: bool = True,
 ):
+    """Record returned runs as a stream: append the versions they create, their links and the runs.
+
+    Tables under ``out_dir``: ``versions``, ``records`` (one row per run, role and
+    alias) and ``runs``.  Invalid envelopes go to ``envelope_violations`` through
+    ``run_envelope_quarantine``.
+    """
     heads = _static(spark, f"{out_dir}/heads", lambda: _heads(versions))
     exact = _static(
         spark, f"{out_dir}/exact",
         lambda: versions.select(F.col("data_id").alias("x_data_id"), F.col("version").alias("x_version")).distinct(),
     )
     env = _source(spark, source, TASK_RESULTS, name, max_files)
-    return _start(record_stream(env, heads, exact), f"{out_dir}/records", f"{out_dir}/checkpoints/records",
-                  available_now)
+    tables = [
+        (f"{out_dir}/versions", _run_versions),
+        (f"{out_dir}/records", lambda b: b.select(*RECORD_ROWS.fieldNames())),
+        (f"{out_dir}/runs", lambda b: b.select("run_id", "flow_id").distinct()),
+    ]
+    return _start_batches(record_stream(env, heads, exact), tables, f"{out_dir}/checkpoints/records", available_now)
+
+
+def run_envelope_quarantine(
+    spark: SparkSession, source: str, out_dir: str, name: str | None = None, max_files: int | None = None,
+    available_now: bool = True,
+):
+    """Quarantine every violation of the envelopes as they arrive, each (run, path) once."""
+    env = _source(spark, source, TASK_RESULTS, name, max_files)
+    bad = lineage.envelope_violations(env)
+    return _start(bad, f"{out_dir}/envelope_violations", f"{out_dir}/checkpoints/envelope_violations", available_now)

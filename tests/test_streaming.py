@@ -94,7 +94,16 @@ def test_ingest_and_record_streams_across_restart(spark, folder):
         land(run_parts, rsrc, upto)
         S.run_ingest_payloads(spark, psrc, cat.versions, f"{out}/i", max_files=1).awaitTermination()
         S.run_record_task_results(spark, rsrc, cat.versions, f"{out}/r", max_files=1).awaitTermination()
+        S.run_envelope_quarantine(spark, rsrc, f"{out}/r", max_files=1).awaitTermination()
         S.run_failure_report(spark, rsrc, cat.flows, f"{out}/f", max_files=1).awaitTermination()
-    assert same(spark.read.parquet(f"{out}/i/outcomes"), ingest.ingest_sources(cat.payloads, cat.versions))
-    assert same(spark.read.parquet(f"{out}/r/records"), lineage.record_task_results(cat.task_results, cat.versions))
+    assert same(spark.read.parquet(f"{out}/i/outcomes").drop("batch_id"), ingest.ingest_sources(cat.payloads, cat.versions))
+    assert same(spark.read.parquet(f"{out}/r/records").drop("batch_id"),
+                lineage.record_task_results(cat.task_results, cat.versions))
+    assert same(spark.read.parquet(f"{out}/i/versions").drop("batch_id"),
+                ingest.ingestion_versions(cat.payloads, cat.versions))
+    landed = spark.read.parquet(f"{out}/i/landing").drop("batch_id", "body", "data_id")
+    assert same(landed, ingest.write_payloads(cat.payloads))
+    ins, outs = lineage.recorded_runs(cat.task_results, cat.versions)
+    assert same(spark.read.parquet(f"{out}/r/versions").drop("batch_id"), lineage.new_run_versions(outs, cat.versions))
     assert same(spark.read.parquet(f"{out}/f/failures"), lineage.failure_report(cat.task_results, cat.flows))
+    assert same(spark.read.parquet(f"{out}/r/envelope_violations"), lineage.envelope_violations(cat.task_results))
