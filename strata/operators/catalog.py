@@ -139,6 +139,7 @@ def page_datasets(datasets: DataFrame, versions: DataFrame, page_no: int = 1, pe
 
 
 def page_flows(flows: DataFrame, page_no: int = 1, per_page: int = PER_PAGE) -> DataFrame:
+    """A page of registered flows by flow_id descending."""
     cols = ["flow_id", "function_id", "policy", "timer", "last_executed", "user_endpoint"]
     return page(flows.select(*cols), "flow_id", page_no, per_page)
 

@@ -231,6 +231,7 @@ def registration_outcomes(flow_requests: DataFrame, flows: DataFrame, datasets:
 
 
 def register_flow_requests(flow_requests: DataFrame, flows: DataFrame, datasets: DataFrame) -> DataFrame:
+    """Registration outcome of every flow request (see ``registration_outcomes``)."""
     return registration_outcomes(flow_requests, flows, datasets)
 
 
