@@ -221,6 +221,8 @@ def validate_observations(observations: DataFrame, datasets: DataFrame, flows: D
     known_ds = datasets.select("data_id", F.lit(True).alias("_ds"))
     known_flow = flows.select("flow_id", F.lit(True).alias("_fl"))
     o = observations.select("data_id", "seq", "flow_id", "size", "created_at", "received_at")
+    # copies of a poll are whole-row equal: collapse them map-side before the joins shuffle
+    o = o.dropDuplicates(["data_id", "seq"])
     o = o.join(known_ds, "data_id", "left").join(known_flow, "flow_id", "left")
     checks = F.array(
         F.when(F.col("_ds").isNull(), F.lit("unknown_dataset")),
@@ -228,8 +230,7 @@ def validate_observations(observations: DataFrame, datasets: DataFrame, flows: D
         F.when(F.col("size").isNull() | (F.col("size") < 0), F.lit("bad_size")),
         F.when(F.col("created_at") > F.col("received_at"), F.lit("future_time")),
     )
-    failed = o.select("data_id", "seq", F.explode(F.filter(checks, lambda c: c.isNotNull())).alias("reason"))
-    return failed.dropDuplicates(["data_id", "seq", "reason"])
+    return o.select("data_id", "seq", F.explode(F.filter(checks, lambda c: c.isNotNull())).alias("reason"))
 
 
 # --- reading the records inside payloads -----------------------------------------------------

@@ -112,7 +112,9 @@ def recorded_runs(task_results: DataFrame, versions: DataFrame) -> tuple[DataFra
     and re-check the envelopes.
     """
     env = materialize(
-        counted_envelopes(task_results).select("run_id", "flow_id", "completed_at", "input_data", "output_data")
+        counted_envelopes(task_results)
+        .select("run_id", "flow_id", "completed_at", "input_data", "output_data")
+        .dropDuplicates(["run_id"])
     )
     raw_in = run_inputs_raw(env)
     ins = resolve(raw_in, versions, "given_version").select(

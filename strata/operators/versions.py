@@ -79,6 +79,11 @@ def sequence_changes(
     """
     tb = F.col(tiebreak) if tiebreak else F.lit(None).cast("string")
     payload = [c for c in rows.columns if c not in ("data_id", "checksum", position, tiebreak)]
+    # Replays are whole-row copies.  Collapse them first: the aggregate is
+    # partial, so even a group of copies holding a large share of all rows
+    # leaves one row per task before the shuffle, and no window task ever
+    # receives the copies of one arrival.
+    rows = rows.dropDuplicates(["data_id", position] + ([tiebreak] if tiebreak else []))
     arrivals = rows.select(
         "data_id", "checksum", F.col(position).cast("long").alias("_pos"), tb.cast("string").alias("_tb"),
         F.lit(_ROW).alias("_kind"), F.lit(None).cast("int").alias("_head_version"), *payload,
@@ -285,8 +290,10 @@ def late_observations(versions: DataFrame, observations: DataFrame) -> DataFrame
         F.col("head_created_at").isNotNull()
     )
     obs = observations.filter(F.col("created_at").isNotNull()).select("data_id", "seq", "created_at")
+    # copies collapse map-side before the join's shuffle
+    obs = obs.dropDuplicates(["data_id", "seq"])
     late = obs.join(heads, "data_id").filter(F.col("created_at") < F.col("head_created_at"))
-    return late.dropDuplicates(["data_id", "seq"]).select(
+    return late.select(
         "data_id", "seq", "created_at", "head_created_at",
         F.floor((F.unix_micros("head_created_at") - F.unix_micros("created_at")) / 1_000_000).cast("long").alias(
             "lag_seconds"
