@@ -22,7 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.operators.catalog import resolve
-from strata.operators.ingest import accepted_payloads, charset_used, csv_records, decoded_text, describe, json_records
+from strata.functions.columns import file_format_of
+from strata.functions.materialize import materialize
+from strata.operators.ingest import charset_used, csv_records, decoded_text, json_records
 from strata.operators.versions import sequence_changes, stored_heads
 
 TaskFunction = Callable[[pd.DataFrame, dict], pd.DataFrame]
@@ -40,22 +42,32 @@ def task_inputs(tasks: DataFrame, versions: DataFrame) -> DataFrame:
     return r.select(*TASK_KEY, "alias", "data_id", F.col("version").cast("int").alias("version"), "found")
 
 
+def accepted_texts(payloads: DataFrame) -> DataFrame:
+    """Accepted replies with checksum, format, fetch time and decoded text (the one pass over bodies)."""
+    ok = payloads.filter((F.col("status") >= 200) & (F.col("status") <= 299))
+    text = decoded_text(F.col("body"), charset_used(F.col("charset")))
+    return ok.select(
+        "data_id", "fetch_id", "fetched_at", F.md5("body").alias("checksum"),
+        file_format_of(F.col("content_type")).alias("file_format"), text.alias("text"),
+    ).filter(F.col("text").isNotNull())
+
+
+def _records(texts: DataFrame) -> DataFrame:
+    """Records of CSV and JSON texts keyed by fetch_id."""
+    t = texts.select("fetch_id", "file_format", "text", F.lit(None).cast("string").alias("data_id"))
+    recs = csv_records(t.filter(F.col("file_format") == ".csv"))
+    return recs.unionByName(json_records(t.filter(F.col("file_format") == ".json"))).drop("data_id")
+
+
 def version_rows(versions: DataFrame, payloads: DataFrame) -> DataFrame:
     """Records of stored versions, read from the accepted reply whose body has the version's checksum."""
-    acc = accepted_payloads(payloads)
-    d = describe(acc).select("fetch_id", "data_id", "checksum", "file_format")
-    first = d.groupBy("data_id", "checksum").agg(F.min(F.struct("fetch_id", "file_format")).alias("p")).select(
-        "data_id", "checksum", F.col("p.fetch_id").alias("fetch_id"), F.col("p.file_format").alias("file_format")
-    )
+    texts = materialize(accepted_texts(payloads))
+    first = texts.groupBy("data_id", "checksum").agg(
+        F.min_by(F.struct("fetch_id", "file_format", "text"), F.col("fetch_id")).alias("p")
+    ).select("data_id", "checksum", "p.*")
     v = versions.select("data_id", "version", "checksum").join(first, ["data_id", "checksum"])
-    texts = acc.select(
-        "fetch_id", decoded_text(F.col("body"), charset_used(F.col("charset"))).alias("text")
-    ).join(v.select("fetch_id", "file_format"), "fetch_id")
-    recs = csv_records(texts.filter(F.col("file_format") == ".csv").withColumn("data_id", F.lit(None).cast("string")))
-    recs = recs.unionByName(
-        json_records(texts.filter(F.col("file_format") == ".json").withColumn("data_id", F.lit(None).cast("string")))
-    ).drop("data_id")
-    return v.select("data_id", "version", "fetch_id").join(recs, "fetch_id")
+    return v.select("data_id", "version", "fetch_id").join(_records(first.select("fetch_id", "file_format", "text")),
+                                                           "fetch_id")
 
 
 def input_rows(versions: DataFrame, payloads: DataFrame) -> DataFrame:
@@ -65,14 +77,25 @@ def input_rows(versions: DataFrame, payloads: DataFrame) -> DataFrame:
     checksum equals a landed body) is read from its newest accepted reply,
     labelled with the dataset's head version.
     """
-    from strata.operators.ingest import read_versions
     from strata.operators.versions import latest_versions
 
-    matched = version_rows(versions, payloads)
+    texts = materialize(accepted_texts(payloads))
+    first = texts.groupBy("data_id", "checksum").agg(
+        F.min_by(F.struct("fetch_id", "file_format", "text"), F.col("fetch_id")).alias("p")
+    ).select("data_id", "checksum", "p.*")
+    by_checksum = versions.select("data_id", "version", "checksum").join(first, ["data_id", "checksum"]).select(
+        "data_id", "version", "fetch_id", "file_format", "text"
+    )
     heads = latest_versions(versions).select("data_id", "version")
-    covered = matched.select("data_id", "version").distinct()
-    latest = read_versions(payloads).join(heads, "data_id").join(covered, ["data_id", "version"], "left_anti")
-    return matched.unionByName(latest.select(*matched.columns))
+    newest = texts.groupBy("data_id").agg(
+        F.max_by(F.struct("fetch_id", "file_format", "text"), F.struct("fetched_at", "fetch_id")).alias("p")
+    ).select("data_id", "p.*")
+    stand_in = newest.join(heads, "data_id").join(
+        by_checksum.select("data_id", "version").distinct(), ["data_id", "version"], "left_anti"
+    ).select("data_id", "version", "fetch_id", "file_format", "text")
+    chosen = by_checksum.unionByName(stand_in)
+    recs = _records(chosen.select("fetch_id", "file_format", "text").dropDuplicates(["fetch_id"]))
+    return chosen.select("data_id", "version", "fetch_id").join(recs, "fetch_id")
 
 
 def apply_tasks(tasks: DataFrame, rows: DataFrame, versions: DataFrame, fn: TaskFunction,
