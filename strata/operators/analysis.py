@@ -205,3 +205,33 @@ def analyse(tasks: DataFrame, versions: DataFrame, payloads: DataFrame, flow_out
         "flow_id", "task_no", "data_id", "checksum", "rows", "size", "version",
         F.when(F.col("changed"), F.lit("new_version")).otherwise(F.lit("unchanged")).alias("outcome"),
     )
+
+
+FrameFunction = Callable[[DataFrame], DataFrame]
+
+
+def task_rows(tasks: DataFrame, rows: DataFrame, versions: DataFrame) -> DataFrame:
+    """Every task's input rows tagged with the task key, alias and kwargs (no grouping)."""
+    ins = task_inputs(tasks, versions)
+    return ins.join(rows, ["data_id", "version"]).join(tasks.select(*TASK_KEY, "kwargs"), TASK_KEY)
+
+
+def apply_tasks_frame(tasks: DataFrame, rows: DataFrame, versions: DataFrame, fn: FrameFunction) -> DataFrame:
+    """Run an analysis written as a DataFrame transform over all tasks at once.
+
+    For inputs too large for one pandas frame: ``fn`` receives every task's
+    rows tagged with ``flow_id``, ``task_no``, ``alias`` and ``kwargs`` and must
+    keep the task key in its grouping, so Spark spreads each task over many
+    partitions and aggregates partially before any shuffle.
+    """
+    return fn(task_rows(tasks, rows, versions))
+
+
+def area_totals_frame(rows: DataFrame) -> DataFrame:
+    """``area_totals`` as a DataFrame transform: per task and area, records and sums of the counts."""
+    min_cases = F.get_json_object("kwargs", "$.min_cases").try_cast("double")
+    kept = rows.filter(min_cases.isNull() | (F.coalesce(F.col("cases"), F.lit(0)) >= min_cases))
+    return kept.groupBy(*TASK_KEY, "area_code").agg(
+        F.count(F.lit(1)).alias("records"), F.sum("cases").alias("cases"), F.sum("deaths").alias("deaths"),
+        F.sum("tests").alias("tests"),
+    )

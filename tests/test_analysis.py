@@ -55,3 +55,16 @@ def test_output_fingerprint_ignores_row_order(spark):
     fa = analysis.output_fingerprints(a.repartition(2), ["flow_id", "task_no"]).first()
     fb = analysis.output_fingerprints(b.coalesce(1), ["flow_id", "task_no"]).first()
     assert fa.checksum == fb.checksum and fa.rows == 2
+
+
+def test_frame_form_equals_pandas_form(spark):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    cat = Catalog(spark, root)
+    tasks = flow_ops.expand_tasks(cat.flows, cat.flow_inputs, cat.flow_outputs)
+    rows = analysis.input_rows(cat.versions, cat.payloads)
+    a = analysis.apply_tasks(tasks, rows, cat.versions, analysis.area_totals, analysis.AREA_TOTALS)
+    b = analysis.apply_tasks_frame(tasks, rows, cat.versions, analysis.area_totals_frame)
+    key = lambda r: (r.flow_id, r.task_no, r.area_code)
+    assert {key(r): (r.records, r.cases, r.deaths, r.tests) for r in a.collect()} == {
+        key(r): (r.records, r.cases, r.deaths, r.tests) for r in b.collect()
+    }
