@@ -286,7 +286,7 @@ def requested_tags(registered: DataFrame, tag_links: DataFrame) -> DataFrame:
     wanted = (
         registered.filter("accepted")
         .select("data_id", F.explode_outer("tags").alias("tag"))
-        .filter(F.col("tag").isNotNull())
+        .filter(F.col("tag").isNotNull() & (F.trim(F.col("tag")) != ""))
         .distinct()
     )
     known = tag_links.filter(F.col("tag").isNotNull()).groupBy("tag").agg(F.min("tag_id").alias("_known"))

@@ -83,6 +83,14 @@ def register_flows(spark: SparkSession, root: str, store: str) -> None:
     )
     _append(out.filter(F.col("outcome") == "rejected").select("request_id", "reason"), store,
             "flow_request_rejects", ["request_id"])
+    # tags sent with a flow request label the datasets the new flow writes
+    tagged = outputs.join(
+        flow_ops.registered_flow_rows(c.flow_requests, out).select("flow_id").join(
+            out.select("flow_id", "request_id"), "flow_id"
+        ).join(c.flow_requests.select("request_id", "tags"), "request_id"),
+        "flow_id",
+    ).select("data_id", "tags", F.lit(True).alias("accepted"))
+    _append(catalog.requested_tags(tagged, c.tag_links), store, "tag_links", ["data_id", "tag_id"])
     _append(functions, store, "functions", ["function_id"])
     _append(datasets, store, "datasets", ["data_id"])
     _append(inputs, store, "flow_inputs", ["flow_id", "alias"])
