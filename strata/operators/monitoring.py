@@ -66,3 +66,38 @@ SELECT f.flow_id, f.policy, i.newest_input_at, o.oldest_output_at,
        (epoch_us(i.newest_input_at) - epoch_us(o.oldest_output_at)) / 1e6 AS lag_seconds
 FROM flows f JOIN i USING (flow_id) JOIN o USING (flow_id)
 """
+
+
+def orphan_datasets(datasets: DataFrame, flow_outputs: DataFrame, versions: DataFrame) -> DataFrame:
+    """Catalog datasets with no source URL and no producing flow: nothing can ever give them a new version.
+
+    ``versions`` counts what they hold today, so empty leftovers can be told
+    apart from frozen datasets that still carry history.
+    """
+    produced = flow_outputs.select("data_id").distinct()
+    counts = versions.groupBy("data_id").agg(F.count(F.lit(1)).alias("versions"))
+    return (
+        datasets.filter(F.col("url").isNull())
+        .join(produced, "data_id", "left_anti")
+        .join(counts, "data_id", "left")
+        .select("data_id", "name", "collection_url", F.coalesce("versions", F.lit(0)).cast("bigint").alias("versions"))
+    )
+
+
+def ingestion_runs(outcomes: DataFrame, flows: DataFrame, flow_outputs: DataFrame) -> DataFrame:
+    """One ingestion run per accepted reply, linked to the version it made or repeated and to its flow."""
+    from strata.operators.ingest import ingestion_flows
+
+    accepted = outcomes.filter(F.col("outcome") != "failed")
+    return accepted.join(ingestion_flows(flows, flow_outputs).select("data_id", "flow_id"), "data_id", "left").select(
+        F.col("fetch_id").alias("run_id"), "flow_id", "data_id", "version", (F.col("outcome") == "new_version").alias(
+            "created"
+        ),
+    )
+
+
+ORPHAN_DATASETS_SQL = """
+SELECT d.data_id, d.name, d.collection_url, CAST(coalesce(v.n, 0) AS BIGINT) AS versions
+FROM datasets d LEFT JOIN (SELECT data_id, count(*) AS n FROM versions GROUP BY data_id) v USING (data_id)
+WHERE d.url IS NULL AND d.data_id NOT IN (SELECT data_id FROM flow_outputs)
+"""

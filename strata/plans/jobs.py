@@ -494,3 +494,15 @@ def current_catalog(spark: SparkSession, root: str) -> DataFrame:
 
 
 CURRENT_CATALOG_SQL = catalog.CURRENT_CATALOG_SQL_TEMPLATE.format(commit=V.COMMIT_OBSERVATIONS_SQL)
+
+
+def orphan_datasets(spark: SparkSession, root: str) -> DataFrame:
+    """Catalog datasets with no source URL and no producing flow."""
+    c = _cat(spark, root)
+    return monitoring.orphan_datasets(c.datasets, c.flow_outputs, c.versions)
+
+
+def ingestion_runs(spark: SparkSession, root: str) -> DataFrame:
+    """One ingestion run per accepted reply, linked to its version and its ingestion flow."""
+    c = _cat(spark, root)
+    return monitoring.ingestion_runs(ingest.ingest_sources(c.payloads, c.versions), c.flows, c.flow_outputs)

@@ -57,6 +57,7 @@ CASES = {
     "schedule_due_flows": (jobs.schedule_due_flows, staleness.SCHEDULE_DUE_FLOWS_SQL),
     "dependent_flows": (jobs.dependent_flows, V.DEPENDENT_FLOWS_SQL),
     "current_catalog": (jobs.current_catalog, jobs.CURRENT_CATALOG_SQL),
+    "orphan_datasets": (jobs.orphan_datasets, monitoring.ORPHAN_DATASETS_SQL),
     "validate_observations": (jobs.validate_observations, ingest.VALIDATE_OBSERVATIONS_SQL),
 }
 
