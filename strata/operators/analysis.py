@@ -180,19 +180,30 @@ def output_fingerprints(outputs: DataFrame, key: list[str]) -> DataFrame:
 
 
 def analyse(tasks: DataFrame, versions: DataFrame, payloads: DataFrame, flow_outputs: DataFrame,
-            fn: TaskFunction, schema: T.StructType) -> DataFrame:
+            fn: TaskFunction | None = None, schema: T.StructType | None = None,
+            transform: "FrameFunction | None" = None) -> DataFrame:
     """Run due tasks and commit their outputs: one row per (task, output dataset) with version and outcome.
 
-    Each task's output table is fingerprinted and committed to every output
-    dataset of its flow in (flow_id, task_no) order against the stored head.
+    The analysis is either a per-task pandas function ``fn`` with its output
+    ``schema``, or a DataFrame ``transform`` over all tasks' rows (see
+    ``apply_tasks_frame``).  Each task's output table is fingerprinted and
+    committed to every output dataset of its flow in (flow_id, task_no) order
+    against the stored head.
     """
-    out = apply_tasks(tasks, input_rows(versions, payloads), versions, fn, schema)
+    # The task list and the fingerprints are materialised: the ordered commit reads its
+    # input several times and the user function must run once per task, not once per read.
+    tasks = materialize(tasks)
+    rows = input_rows(versions, payloads)
+    if transform is not None:
+        out = apply_tasks_frame(tasks, rows, versions, transform)
+    else:
+        out = apply_tasks(tasks, rows, versions, fn, schema)
     prints = output_fingerprints(out, TASK_KEY)
     all_tasks = tasks.select(*TASK_KEY)
-    prints = all_tasks.join(prints, TASK_KEY, "left").select(
+    prints = materialize(all_tasks.join(prints, TASK_KEY, "left").select(
         *TASK_KEY, F.coalesce("checksum", F.md5(F.lit("empty"))).alias("checksum"),
         F.coalesce("rows", F.lit(0)).alias("rows"), F.coalesce("size", F.lit(0)).cast("bigint").alias("size"),
-    )
+    ))
     targets = prints.join(flow_outputs.select("flow_id", "data_id").distinct(), "flow_id")
     # Arrival order of task outputs within a dataset: flows in id order, tasks in sweep order.
     arrival = F.concat(F.col("flow_id"), F.lit("#"), F.lpad(F.col("task_no").cast("string"), 10, "0"))

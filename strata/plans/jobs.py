@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.functions.materialize import materialize
 from strata.operators import analysis, catalog, flows as flow_ops, graph, ingest, lineage, monitoring, search, staleness, stats
 from strata.operators import versions as V
 from strata.sources.tables import Catalog
@@ -458,7 +459,7 @@ def analyse_due_flows(spark: SparkSession, root: str) -> DataFrame:
     """Run due tasks and commit their outputs: one row per (task, output dataset) with version and outcome."""
     c = _cat(spark, root)
     return analysis.analyse(
-        due_tasks(spark, root), c.versions, c.payloads, c.flow_outputs, analysis.area_totals, analysis.AREA_TOTALS
+        due_tasks(spark, root), c.versions, c.payloads, c.flow_outputs, transform=analysis.area_totals_frame
     )
 
 
@@ -484,7 +485,8 @@ def current_catalog(spark: SparkSession, root: str) -> DataFrame:
     one is current?
     """
     c = _cat(spark, root)
-    new = V.as_version_rows(V.commit_observations(c.versions, c.observations))
+    # the new versions feed both the counts and the heads: compute them once
+    new = materialize(V.as_version_rows(V.commit_observations(c.versions, c.observations)))
     history = c.versions.unionByName(new.select(*c.versions.columns))
     heads = V.latest_versions(history).select(
         "data_id", F.col("version").alias("head_version"), F.col("checksum").alias("head_checksum"),
