@@ -79,6 +79,18 @@ def sequence_changes(
     """
     tb = F.col(tiebreak) if tiebreak else F.lit(None).cast("string")
     payload = [c for c in rows.columns if c not in ("data_id", "checksum", position, tiebreak)]
+    # Bucket width in position units, from the range and count of the raw
+    # arrivals (a scan of one column; copies barely change it).  Two numbers
+    # reach the driver; the rows never do.
+    stats = rows.agg(
+        F.greatest(
+            F.lit(1.0),
+            (F.max(position).cast("double") - F.min(position).cast("double") + 1.0)
+            * F.lit(float(rows_per_bucket)) / F.count(F.lit(1)),
+        ).alias("span"),
+        F.min(position).cast("double").alias("lo"),
+    ).first()
+    lo, width = stats["lo"], stats["span"]
     # Replays are whole-row copies.  Collapse them first: the aggregate is
     # partial, so even a group of copies holding a large share of all rows
     # leaves one row per task before the shuffle, and no window task ever
@@ -96,19 +108,6 @@ def sequence_changes(
     )
     both = arrivals.unionByName(markers, allowMissingColumns=True)
 
-    # Bucket width in position units, from the range and count of arrivals; a
-    # scalar subquery, so no driver round trip and no join.
-    span = rows.agg(
-        F.greatest(
-            F.lit(1.0),
-            (F.max(position).cast("double") - F.min(position).cast("double") + 1.0)
-            * F.lit(float(rows_per_bucket)) / F.count(F.lit(1)),
-        ).alias("span"),
-        F.min(position).cast("double").alias("lo"),
-    )
-    # two numbers reach the driver; the rows never do
-    stats = span.first()
-    lo, width = stats["lo"], stats["span"]
     bucket = F.when(F.col("_pos").isNull(), F.lit(-1).cast("long")).otherwise(
         F.floor((F.col("_pos").cast("double") - F.lit(lo or 0.0)) / F.lit(width or 1.0)).cast("long")
     )
