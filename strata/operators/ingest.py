@@ -371,27 +371,35 @@ def _charset_of(content_type: str | None) -> str | None:
     return None
 
 
-def fetch_sources(datasets: DataFrame, fetcher: Fetcher = http_fetch, partitions: int | None = None) -> DataFrame:
+def fetch_sources(datasets: DataFrame, fetcher: Fetcher = http_fetch, partitions: int | None = None,
+                  threads: int = 8) -> DataFrame:
     """GET every polled source's URL on the executors; failures come back as rows with ``error``.
 
     Sources are spread over ``partitions`` tasks (default: the session's shuffle
-    partitions) so many fetches run at once; the result should be written out
-    before anything branches on it, because a second fetch may return other bytes.
+    partitions) and each task keeps ``threads`` requests in flight, since
+    fetching waits on the network, not the CPU.  The result should be written
+    out before anything branches on it, because a second fetch may return other
+    bytes.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     sources = datasets.filter(F.col("url").isNotNull()).select("data_id", "url")
     n = partitions or int(datasets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sources = sources.repartition(n, "url")
 
+    def one(pair):
+        data_id, url = pair
+        try:
+            status, ctype, body = fetcher(url)
+            return (data_id, url, int(status), ctype, _charset_of(ctype), bytes(body or b""), None)
+        except Exception as err:
+            return (data_id, url, None, None, None, None, f"{type(err).__name__}: {err}")
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            rows = []
-            for data_id, url in zip(b["data_id"], b["url"]):
-                try:
-                    status, ctype, body = fetcher(url)
-                    rows.append((data_id, url, int(status), ctype, _charset_of(ctype), bytes(body or b""), None))
-                except Exception as err:
-                    rows.append((data_id, url, None, None, None, None, f"{type(err).__name__}: {err}"))
-            yield pd.DataFrame(rows, columns=[f.name for f in FETCH_SCHEMA.fields])
+        with ThreadPoolExecutor(max_workers=threads) as pool:
+            for b in batches:
+                rows = list(pool.map(one, zip(b["data_id"], b["url"])))
+                yield pd.DataFrame(rows, columns=[f.name for f in FETCH_SCHEMA.fields])
 
     return sources.mapInPandas(run, FETCH_SCHEMA)
 
