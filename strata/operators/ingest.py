@@ -404,6 +404,23 @@ def fetch_sources(datasets: DataFrame, fetcher: Fetcher = http_fetch, partitions
     return sources.mapInPandas(run, FETCH_SCHEMA)
 
 
+def as_payloads(fetched: DataFrame, fetched_at) -> DataFrame:
+    """Fetch results as reply rows: a transport failure becomes status 0 with an empty body.
+
+    ``fetch_id`` is derived from the URL and the fetch time, so landing the same
+    fetch twice gives the same id; it grows with ``fetched_at`` across polls only
+    through the caller's choice of time, so callers that need arrival order
+    should pass increasing times per poll.
+    """
+    at = F.lit(fetched_at).cast("timestamp")
+    fid = F.abs(F.xxhash64(F.col("url"), F.col("data_id"), at))
+    return fetched.select(
+        fid.alias("fetch_id"), "data_id", "url", at.alias("fetched_at"),
+        F.coalesce(F.col("status"), F.lit(0)).alias("status"), "content_type", "charset",
+        F.coalesce(F.col("body"), F.lit(b"").cast("binary")).alias("body"),
+    )
+
+
 VERIFY_SCHEMA = T.StructType([
     T.StructField("fetch_id", T.LongType()), T.StructField("data_id", T.StringType()),
     T.StructField("accepted", T.BooleanType()), T.StructField("error", T.StringType()),
@@ -528,16 +545,20 @@ def ingest_checked(payloads: DataFrame, versions: DataFrame, check: Check | None
     """
     rejected = None
     if check is not None:
-        verdict = materialize(verify_payloads(payloads, check))
+        # only replies that arrived (2xx) reach the check; the others fail on their status below
+        verdict = materialize(verify_payloads(payloads.filter(is_success(F.col("status"))), check))
         rejected = verdict.filter(~F.col("accepted")).select("fetch_id", "data_id", F.lit("check").alias("reason"), "error")
-        payloads = payloads.join(verdict.filter("accepted").select("fetch_id"), "fetch_id", "left_semi")
+        payloads = payloads.join(rejected.select("fetch_id"), "fetch_id", "left_anti")
     if modify is not None:
-        changed = materialize(modify_payloads(payloads, modify))
+        arrived = payloads.filter(is_success(F.col("status")))
+        changed = materialize(modify_payloads(arrived, modify))
         bad = changed.filter(F.col("error").isNotNull()).select(
             "fetch_id", "data_id", F.lit("modify").alias("reason"), "error"
         )
         rejected = bad if rejected is None else rejected.unionByName(bad)
-        payloads = changed.filter(F.col("error").isNull()).drop("error")
+        payloads = changed.filter(F.col("error").isNull()).drop("error").unionByName(
+            payloads.filter(~is_success(F.col("status")))
+        )
     out = ingest_sources(payloads, versions).withColumn("error", F.lit(None).cast("string"))
     if rejected is None:
         return out

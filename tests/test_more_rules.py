@@ -209,3 +209,24 @@ def test_registration_outcomes_match_rules(spark, folder):
         fid = "new" if r.outcome == "registered" and r.flow_id else r.flow_id
         got[r.request_id] = (r.outcome, r.reason, fid)
     assert got == want
+
+
+def test_fetch_then_ingest(spark):
+    from strata.schemas import VERSIONS
+
+    cat = Catalog(spark, root("odd"))
+
+    def fetcher(url):
+        # made-up replies for the test: JSON sources time out, the others answer with a fixed report
+        if url.endswith("json"):
+            raise TimeoutError("slow source")
+        return 200, "text/csv; charset=utf-8", b"report_date,area_code,area_name,cases,deaths,tests\n2025-01-01,A1,X,1,0,5\n"
+
+    fetched = ingest.fetch_sources(cat.datasets, fetcher)
+    pays = ingest.as_payloads(fetched, dt.datetime(2025, 6, 1))
+    out = ingest.ingest_checked(pays, spark.createDataFrame([], VERSIONS), ingest.report_check).collect()
+    by = {}
+    for r in out:
+        by.setdefault(r.outcome, []).append(r)
+    assert all(r.reason == "status" for r in by.get("failed", []))
+    assert all(r.version == 1 for r in by.get("new_version", []))
