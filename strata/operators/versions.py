@@ -364,7 +364,7 @@ def duplicate_content_across_datasets(versions: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL of the change rule, used by the tests as an independent oracle.
+# The change rule stated in SQL, run by the tests in DuckDB as an independent check.
 NEW_OBSERVATIONS_SQL = """
 WITH o AS (SELECT DISTINCT ON (data_id, seq) * FROM observations ORDER BY data_id, seq),
 heads AS (SELECT data_id, version AS head_v, checksum AS head_ck FROM (
