@@ -19,7 +19,7 @@ stream starts, and is joined to each micro-batch (stream-static join).
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -149,7 +149,7 @@ def _written(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def batch_tables(tables: list[tuple[str, "callable"]]):
+def batch_tables(tables: list[tuple[str, Callable[[DataFrame], DataFrame]]]) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` writer that appends one micro-batch to several tables, in order, once each.
 
     Every table is partitioned by ``batch_id``; a batch replayed after a failure
