@@ -82,15 +82,17 @@ def sequence_changes(
     # Bucket width in position units, from the range and count of the raw
     # arrivals (a scan of one column; copies barely change it).  Two numbers
     # reach the driver; the rows never do.
+    # The width comes from the 1st-99th percentile range, so a few far-off
+    # positions cannot stretch it and crowd everything else into one bucket.
     stats = rows.agg(
-        F.greatest(
-            F.lit(1.0),
-            (F.max(position).cast("double") - F.min(position).cast("double") + 1.0)
-            * F.lit(float(rows_per_bucket)) / F.count(F.lit(1)),
-        ).alias("span"),
-        F.min(position).cast("double").alias("lo"),
+        F.count(F.lit(1)).alias("n"),
+        F.percentile_approx(F.col(position).cast("double"), [0.01, 0.99], 10_000).alias("q"),
     ).first()
-    lo, width = stats["lo"], stats["span"]
+    if stats["n"] and stats["q"] and stats["q"][0] is not None:
+        lo, hi = float(stats["q"][0]), float(stats["q"][1])
+        width = max(1.0, (hi - lo + 1.0) * rows_per_bucket / max(1.0, 0.98 * stats["n"]))
+    else:
+        lo, width = 0.0, 1.0
     # Replays are whole-row copies.  Collapse them first: the aggregate is
     # partial, so even a group of copies holding a large share of all rows
     # leaves one row per task before the shuffle, and no window task ever
@@ -108,8 +110,10 @@ def sequence_changes(
     )
     both = arrivals.unionByName(markers, allowMissingColumns=True)
 
-    bucket = F.when(F.col("_pos").isNull(), F.lit(-1).cast("long")).otherwise(
-        F.floor((F.col("_pos").cast("double") - F.lit(lo or 0.0)) / F.lit(width or 1.0)).cast("long")
+    # markers without a position sort before every bucket of arrivals
+    before_all = -(1 << 62)
+    bucket = F.when(F.col("_pos").isNull(), F.lit(before_all).cast("long")).otherwise(
+        F.floor((F.col("_pos").cast("double") - F.lit(lo)) / F.lit(width)).cast("long")
     )
     both = both.withColumn("_bucket", bucket)
 
