@@ -288,11 +288,11 @@ def fire_stream(new_versions: DataFrame, flow_inputs: DataFrame, flow_table: Dat
 
 def run_due_flows(
     spark: SparkSession, versions_sink: str, flows: DataFrame, flow_inputs: DataFrame, versions: DataFrame,
-    out_dir: str, available_now: bool = True,
+    out_dir: str, available_now: bool = True, max_files: int | None = None,
 ):
     """Fire ANY/ALL flows as the versioning stream commits new versions of their inputs."""
     table = _static(spark, f"{out_dir}/flow_inputs", lambda: _flow_inputs_table(flows, flow_inputs, versions))
-    new = spark.readStream.schema(VERSION_ROWS).parquet(versions_sink)
+    new = _source(spark, versions_sink, VERSION_ROWS, None, max_files)
     return _start(fire_stream(new, flow_inputs, table), f"{out_dir}/firings", f"{out_dir}/checkpoints/firings",
                   available_now)
 

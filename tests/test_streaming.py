@@ -107,3 +107,43 @@ def test_ingest_and_record_streams_across_restart(spark, folder):
     assert same(spark.read.parquet(f"{out}/r/versions").drop("batch_id"), lineage.new_run_versions(outs, cat.versions))
     assert same(spark.read.parquet(f"{out}/f/failures"), lineage.failure_report(cat.task_results, cat.flows))
     assert same(spark.read.parquet(f"{out}/r/envelope_violations"), lineage.envelope_violations(cat.task_results))
+
+
+def test_late_head_withdraws_an_earlier_firing(spark):
+    import datetime as dt
+
+    from strata.schemas import FLOW_INPUTS, FLOWS, VERSIONS
+
+    t0 = dt.datetime(2025, 1, 1)
+    flows = spark.createDataFrame(
+        [("any", "fn", "{}", None, None, None, 2, t0 + dt.timedelta(hours=10), "ep", "h1", t0),
+         ("all", "fn", "{}", None, None, None, 3, t0 + dt.timedelta(hours=10), "ep", "h2", t0),
+         ("any2", "fn", "{}", None, None, None, 2, t0 + dt.timedelta(hours=10), "ep", "h3", t0)], FLOWS,
+    )
+    ins = spark.createDataFrame(
+        [("any", "a", "x", None), ("all", "a", "x", None), ("any2", "a", "x", None), ("any2", "b", "y", None)],
+        FLOW_INPUTS,
+    )
+    stored = spark.createDataFrame(
+        [("va1", "a", 1, 1, "c1", t0, None, None, None, None),
+         ("vb1", "b", 1, 1, "c1", t0 + dt.timedelta(hours=20), None, None, None, None)], VERSIONS,
+    )
+    work = tempfile.mkdtemp(prefix="strata-fire-")
+    sink = os.path.join(work, "versions")
+    # first batch: a gets a fresh head; second batch: a gets a later number with an earlier time
+    batches = [[("a", 2, 2, "c2", t0 + dt.timedelta(hours=15), None, None, None, None)],
+               [("a", 3, 3, "c3", t0 + dt.timedelta(hours=5), None, None, None, None)]]
+    for i, rows in enumerate(batches):
+        part = os.path.join(work, f"b{i}")
+        spark.createDataFrame(rows, S.VERSION_ROWS).coalesce(1).write.parquet(part)
+        land([part], sink, 1) if i == 0 else land([os.path.join(work, "b0"), part], sink, 2)
+    S.run_due_flows(spark, sink, flows, ins, stored, os.path.join(work, "out"), max_files=1).awaitTermination()
+    firings = spark.read.parquet(os.path.join(work, "out", "firings"))
+    assert firings.count() == 6
+    assert {r.flow_id for r in firings.filter("evaluation = 1 AND due").collect()} == {"any", "all", "any2"}
+    fired = {r.flow_id: (r.policy, r.fired_at) for r in S.current_firings(firings).collect()}
+    new = spark.createDataFrame(batches[0] + batches[1], S.VERSION_ROWS)
+    want = {r.flow_id: (r.policy, r.fired_at) for r in staleness.fired_by_batch(flows, ins, stored, new).collect()}
+    assert fired == want
+    # the late head of a is not fresh, so only the flow with another fresh input stays fired
+    assert fired == {"any2": (2, t0 + dt.timedelta(hours=20))}
