@@ -103,7 +103,10 @@ def apply_tasks(tasks: DataFrame, rows: DataFrame, versions: DataFrame, fn: Task
     """Run ``fn(rows_of_task, kwargs)`` once per task; each output row is tagged with its task.
 
     ``rows`` holds input records keyed by (data_id, version).  A task with no
-    rows still runs once, on an empty frame.
+    rows still runs once, on an empty frame.  Rows are hashed to tasks and
+    sorted by task within each partition; the Python side walks the Arrow
+    batches, carrying a task whose rows continue into the next batch, so each
+    task's frame is built once without a separate Arrow exchange per task.
     """
     ins = task_inputs(tasks, versions)
     joined = ins.join(rows, ["data_id", "version"], "left")
@@ -131,7 +134,25 @@ def apply_tasks(tasks: DataFrame, rows: DataFrame, versions: DataFrame, fn: Task
         *[F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in row_cols],
     )
     grouped = with_kwargs.select(*no_input.columns).unionByName(no_input)
-    return grouped.groupBy(*TASK_KEY).applyInPandas(run, out_schema)
+    names = [f.name for f in out_schema.fields]
+
+    def walk(batches):
+        carry = None
+        for pdf in batches:
+            if carry is not None and len(carry):
+                pdf = pd.concat([carry, pdf], ignore_index=True)
+            if pdf.empty:
+                continue
+            last = (pdf["flow_id"] == pdf["flow_id"].iloc[-1]) & (pdf["task_no"] == pdf["task_no"].iloc[-1])
+            done, carry = pdf[~last], pdf[last]
+            for _, group in done.groupby(TASK_KEY, sort=False):
+                yield run(group)
+        if carry is not None and len(carry):
+            yield run(carry)
+        yield pd.DataFrame({n: pd.Series(dtype=object) for n in names})
+
+    by_task = grouped.repartition(*TASK_KEY).sortWithinPartitions(*TASK_KEY)
+    return by_task.mapInPandas(walk, out_schema)
 
 
 AREA_TOTALS = T.StructType([
