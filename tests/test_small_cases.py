@@ -109,3 +109,31 @@ def test_search_terms_ignore_case_and_padding(spark):
     )
     hits = search.search_versions(docs, search.matches([" Cases", "daily"], "regional ", "2024/01/01", "2024/12/31"))
     assert [r.version_id for r in hits.collect()] == ["v1"]
+
+
+def test_two_runs_with_the_same_output_make_one_version(spark):
+    from strata.operators import lineage
+    from strata.schemas import TASK_RESULTS
+
+    out = {"o": {"id": "d", "file_bn": "f", "file_format": ".csv", "checksum": "same", "size": " 2 ",
+                 "created_at": "Wed Jan  1 15:48:10 2025", "encoding": None}}
+    env = spark.createDataFrame(
+        [(1, "f", 0, "fn", "ep", T0, T0, "SUCCEEDED", None, "{}", {}, out),
+         (2, "f", 0, "fn", "ep", T0, T0, "SUCCEEDED", None, "{}", {}, out),
+         (2, "f", 0, "fn", "ep", T0, T0, "SUCCEEDED", None, "{}", {}, out)],
+        TASK_RESULTS,
+    )
+    v = _versions(spark, [("d", 1, 0)])
+    got = sorted((r.run_id, r.version, r.created) for r in lineage.record_task_results(env, v).collect())
+    assert got == [(1, 2, True), (2, 2, False)]
+    typed = lineage.normalize_task_outputs(env).first()
+    assert typed.size == 2 and typed.created_at == dt.datetime(2025, 1, 1, 15, 48, 10) and typed.encoding == "utf-8"
+
+
+def test_pages(spark):
+    df = spark.createDataFrame([(f"id{i:02d}",) for i in range(20)], "flow_id string")
+    first = [r.flow_id for r in catalog.page(df, "flow_id", 0, 15).collect()]
+    assert first == [r.flow_id for r in catalog.page(df, "flow_id", 1, 15).collect()]
+    assert first[0] == "id19" and len(first) == 15
+    assert [r.flow_id for r in catalog.page(df, "flow_id", 2, 15).collect()] == [f"id{i:02d}" for i in range(4, -1, -1)]
+    assert catalog.page(df, "flow_id", 3, 15).count() == 0
