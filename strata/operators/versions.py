@@ -86,7 +86,7 @@ def sequence_changes(
     # positions cannot stretch it and crowd everything else into one bucket.
     stats = rows.agg(
         F.count(F.lit(1)).alias("n"),
-        F.percentile_approx(F.col(position).cast("double"), [0.01, 0.99], 10_000).alias("q"),
+        F.percentile_approx(F.col(position).cast("double"), [0.01, 0.99], 1_000).alias("q"),
     ).first()
     if stats["n"] and stats["q"] and stats["q"][0] is not None:
         lo, hi = float(stats["q"][0]), float(stats["q"][1])
