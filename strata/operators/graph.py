@@ -221,3 +221,27 @@ JOIN datasets d ON d.data_id = r.source_id WHERE d.url IS NOT NULL AND r.source_
 DEPENDENCY_CYCLES_SQL = f"""
 SELECT source_id AS data_id, depth AS cycle_length FROM ({DATASET_REACHABILITY_SQL}) WHERE source_id = target_id
 """
+
+
+def dataset_blast_radius(flow_inputs: DataFrame, flow_outputs: DataFrame) -> DataFrame:
+    """Per dataset that some flow reads: how many datasets and flows lie downstream, and how deep.
+
+    A change to the dataset re-triggers every flow that reads it or anything
+    downstream of it.  Built on the reachability walk; the counts are partial
+    aggregates per source dataset.
+    """
+    reach = closure(dataset_edges(flow_inputs, flow_outputs))
+    reads = flow_inputs.select("data_id", "flow_id").distinct()
+    per_ds = reach.groupBy(F.col("root").alias("data_id")).agg(
+        F.count(F.lit(1)).alias("downstream_datasets"), F.max("depth").cast("int").alias("max_depth")
+    )
+    # flows reached: readers of the dataset itself or of any dataset downstream of it
+    touched = reach.select(F.col("root").alias("data_id"), F.col("node").alias("via")).unionByName(
+        reads.select("data_id", F.col("data_id").alias("via")).distinct()
+    )
+    flows = touched.join(reads.withColumnRenamed("data_id", "via"), "via").select("data_id", "flow_id").distinct()
+    per_flow = flows.groupBy("data_id").agg(F.count(F.lit(1)).alias("downstream_flows"))
+    return per_flow.join(per_ds, "data_id", "left").select(
+        "data_id", F.coalesce("downstream_datasets", F.lit(0)).cast("bigint").alias("downstream_datasets"),
+        "downstream_flows", F.coalesce("max_depth", F.lit(0)).alias("max_depth"),
+    )

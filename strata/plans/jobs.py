@@ -508,3 +508,9 @@ def ingestion_runs(spark: SparkSession, root: str) -> DataFrame:
     """One ingestion run per accepted reply, linked to its version and its ingestion flow."""
     c = _cat(spark, root)
     return monitoring.ingestion_runs(ingest.ingest_sources(c.payloads, c.versions), c.flows, c.flow_outputs)
+
+
+def dataset_blast_radius(spark: SparkSession, root: str) -> DataFrame:
+    """Per dataset read by a flow: datasets and flows downstream of it, and the deepest hop."""
+    c = _cat(spark, root)
+    return graph.dataset_blast_radius(c.flow_inputs, c.flow_outputs)

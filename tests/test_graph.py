@@ -152,3 +152,23 @@ def test_version_ancestry_matches_bfs(spark, folder):
     got = {(r.data_id, r.version, r.anc_data_id, r.anc_version): r.depth
            for r in jobs.trace_upstream_versions(spark, root).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_blast_radius_matches_bfs(spark, folder):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    cat = Catalog(spark, root)
+    reach = bfs_all(_edges(cat))
+    readers = defaultdict(set)
+    for r in cat.flow_inputs.collect():
+        readers[r.data_id].add(r.flow_id)
+    want = {}
+    for d in readers:
+        down = {n: k for (s, n), k in reach.items() if s == d}
+        flows = set(readers[d])
+        for n in down:
+            flows |= readers.get(n, set())
+        want[d] = (len(down), len(flows), max(down.values()) if down else 0)
+    got = {r.data_id: (r.downstream_datasets, r.downstream_flows, r.max_depth)
+           for r in jobs.dataset_blast_radius(spark, root).collect()}
+    assert got == want
