@@ -7,10 +7,11 @@ before them — the head's for the first one — and only the ones that differ
 become versions, numbered gap-free after the head.
 
 Skew: one dataset may hold a third of all arrivals, so above one bucket of
-arrivals the ordered scan is not done in one window partition per dataset.  Arrivals are cut into buckets of
-consecutive positions (``data_id``, ``bucket``), each bucket is scanned by its
-own window task, and a small second window over per-bucket summaries carries the
-last checksum and the running change count from bucket to bucket.  The stored
+arrivals the ordered scan is not done in one window partition per dataset.
+Arrivals are cut into buckets of consecutive positions (``data_id``,
+``bucket``), each bucket is scanned by its own window task, and a small second
+window over per-bucket summaries carries the last checksum and the running
+change count from bucket to bucket.  The stored
 head enters the same scan as a marker row (a union, not a join).  Copies of
 an arrival are collapsed by a partial aggregate first, and a batch small
 enough for one bucket (incremental polls) is scanned in a single window pass
