@@ -149,9 +149,11 @@ def record_runs(spark: SparkSession, root: str, store: str) -> None:
     _append(lineage.envelope_violations(results), store, "envelope_violations", ["run_id", "path"])
     ins, outs = lineage.recorded_runs(results, c.versions)
     new_versions = lineage.new_run_versions(outs, c.versions)
-    changed = new_versions.select("data_id").distinct()
-    recheck = staleness.dependent_flows(c.flow_inputs, changed)
-    _append(recheck.withColumn("checked_at", F.current_timestamp()), store, "rechecks", ["flow_id", "checked_at"])
+    # flows to re-check: every reader of a dataset that got a new version, keyed by that version
+    recheck = c.flow_inputs.select("flow_id", "data_id").distinct().join(
+        new_versions.select("data_id", "version"), "data_id"
+    )
+    _append(recheck, store, "rechecks", ["flow_id", "data_id", "version"])
     _append(ins.select("run_id", "data_id", "version", "found"), store, "run_inputs", ["run_id", "data_id"])
     _append(outs.select("run_id", "data_id", "version", F.col("changed").alias("created")), store, "run_outputs",
             ["run_id", "data_id"])
