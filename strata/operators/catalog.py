@@ -248,7 +248,7 @@ def first_producers(flow_outputs: DataFrame) -> DataFrame:
 def stale_sources(datasets: DataFrame, versions: DataFrame, as_of, max_age_days: int = 90) -> DataFrame:
     """Polled sources whose head is older than ``max_age_days`` before ``as_of``, or that have no head time."""
     as_of = F.lit(as_of).cast("timestamp")
-    heads = latest_versions(versions).select(
+    heads = latest_versions(versions, ["created_at"]).select(
         "data_id", F.col("version").alias("head_version"), F.col("created_at").alias("head_created_at")
     )
     sources = datasets.filter(F.col("url").isNotNull()).select("data_id", "url")

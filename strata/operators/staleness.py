@@ -23,7 +23,7 @@ from strata.operators.versions import commit_observations, latest_versions
 
 def head_times(versions: DataFrame) -> DataFrame:
     """Per dataset: the head's version and created_at (head = highest version, ties highest seq)."""
-    return latest_versions(versions).select(
+    return latest_versions(versions, ["created_at"]).select(
         "data_id", F.col("version").alias("head_version"), F.col("created_at").alias("head_created_at")
     )
 

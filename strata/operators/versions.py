@@ -31,13 +31,16 @@ ROWS_PER_BUCKET = 1 << 20
 _ROW, _HEAD = 0, 1
 
 
-def latest_versions(versions: DataFrame) -> DataFrame:
+def latest_versions(versions: DataFrame, cols: list[str] | None = None) -> DataFrame:
     """The head of every dataset: highest version, then highest seq, then highest version_id.
 
     A max over a struct is a partial (map-side) aggregate, so a dataset with a
-    long history costs one row per task before the shuffle.
+    long history costs one row per task before the shuffle.  ``cols`` limits
+    the head's other columns to those the caller reads (all by default), so the
+    scan reads only them.
     """
-    cols = [c for c in versions.columns if c not in ("data_id", "version", "seq", "version_id")]
+    if cols is None:
+        cols = [c for c in versions.columns if c not in ("data_id", "version", "seq", "version_id")]
     best = F.max(F.struct("version", "seq", "version_id", *cols)).alias("h")
     return versions.groupBy("data_id").agg(best).select("data_id", "h.*").select(
         "data_id", "version", "version_id", "seq", *cols
