@@ -63,12 +63,12 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def pieces(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
-    """Cut a batch into slices of about ``PIECE_BYTES``, never inside a text; yields (index of the first text, slice)."""
+def pieces(texts: pa.Array, size: int = PIECE_BYTES) -> Iterator[tuple[int, pa.Array]]:
+    """Cut a batch into slices of about ``size`` bytes, never inside a text; yields (index of the first text, slice)."""
     if not len(texts):
         return
     sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
-    part = (np.cumsum(sizes) - sizes) // PIECE_BYTES
+    part = (np.cumsum(sizes) - sizes) // size
     cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]
     for a, b in zip(cuts[:-1], cuts[1:]):
         yield a, texts.slice(a, b - a)
