@@ -53,6 +53,7 @@ class Words(NamedTuple):
     first: np.ndarray
     data: np.ndarray
     offsets: np.ndarray
+    stems: np.ndarray | None = None  # hashes of the words' first bytes
 
 
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -74,17 +75,19 @@ def pieces(texts: pa.Array, size: int = PIECE_BYTES) -> Iterator[tuple[int, pa.A
         yield a, texts.slice(a, b - a)
 
 
-def words_of(texts: pa.Array, separators: np.ndarray = SPACES, lower: bool = False) -> Words:
+def words_of(texts: pa.Array, separators: np.ndarray = SPACES, lower: bool = False, stem: int = 0) -> Words:
     """Find and hash all words of a slice of texts.
 
-    ``separators`` marks the byte values that end a word; ``lower`` hashes A-Z as a-z.  A word's hash is a polynomial
+    ``separators`` marks the byte values that end a word; ``lower`` hashes A-Z as a-z; ``stem`` also hashes the first
+    so many bytes of each word.  A word's hash is a polynomial
     over its bytes modulo 2**64, taken from running sums, so that no word is handled on its own.
     """
     data, offsets = utf8(texts)
     n = len(data)
     if not n:
         none = np.zeros(0, np.int64)
-        return Words(np.zeros(0, np.uint64), none, none, np.zeros(len(offsets), np.int64), data, offsets)
+        return Words(np.zeros(0, np.uint64), none, none, np.zeros(len(offsets), np.int64), data, offsets,
+                     np.zeros(0, np.uint64))
     inside = ~separators[data]
     opens, closes = inside.copy(), inside.copy()
     opens[1:] &= ~inside[:-1]
@@ -97,8 +100,10 @@ def words_of(texts: pa.Array, separators: np.ndarray = SPACES, lower: bool = Fal
     values = _BYTE_VALUES[_LOWER] if lower else _BYTE_VALUES
     sums = np.zeros(n + 1, np.uint64)
     np.cumsum(values[data] * _power("up", _BASE, n), out=sums[1:])
-    hashes = mix((sums[stops] - sums[starts]) * _power("down", _INVERSE, n)[starts])
-    return Words(hashes, starts, stops, np.searchsorted(starts, offsets), data, offsets)
+    back = _power("down", _INVERSE, n)[starts]
+    hashes = mix((sums[stops] - sums[starts]) * back)
+    stems = mix((sums[np.minimum(stops, starts + stem)] - sums[starts]) * back + _BASE) if stem else None
+    return Words(hashes, starts, stops, np.searchsorted(starts, offsets), data, offsets, stems)
 
 
 def window_hashes(words: np.ndarray, width: int) -> np.ndarray:
