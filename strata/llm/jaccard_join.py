@@ -5,7 +5,8 @@ members.  The join finds every such pair's link without forming the pairs of a g
 
 1. Documents with equal sets are one node, so thousands of copies cost one row.
 2. Each node's shingles are put in one global order, rare ones first.  Two linked sets then share a shingle among the
-   first (1 - s) * n + 1 of each; those sharing one meet in a cell, named by the smallest node that has the shingle.
+   first (1 - s) * n + 1 of each, and their sizes lie in the same or the next of some bands.  Nodes that have both in
+   common meet in a cell, named by the smallest of them.
    The order comes from a fixed number of counters over all documents; any order gives the same links, and a good
    one keeps common passages from bringing unlike documents together.
 3. Cells are dealt to buckets, and a bucket builds inverted lists of its sets.  A search counts occurrences over a
@@ -32,7 +33,7 @@ from strata.llm.components import components
 from strata.llm.scratch import written
 from strata.llm.text import mix, shingle_sets
 
-COUNTERS = 1 << 20  # counters behind the order of shingles; 4 MB, whatever the input
+COUNTERS = 1 << 22  # counters behind the order of shingles; 16 MB, whatever the input
 _PARTS = 64
 
 
@@ -43,11 +44,11 @@ def needed_overlap(m, n, percent: int):
 
 def _counts(width: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(COUNTERS, np.int64)
+        total = np.zeros(COUNTERS, np.int32)
         for batch in batches:
             for s in shingle_sets(batch.column(0), width):
                 np.add.at(total, s & np.uint64(COUNTERS - 1), 1)
-        parts = total.reshape(_PARTS, -1).astype("<i8")
+        parts = total.reshape(_PARTS, -1).astype("<i4")
         yield pa.RecordBatch.from_arrays([pa.array(range(_PARTS), pa.int32()), pa.array([p.tobytes() for p in parts])],
                                          names=["part", "counts"])
 
@@ -55,7 +56,8 @@ def _counts(width: int):
 
 
 def _add_counts(part: pa.Table) -> pa.Table:
-    total = sum(np.frombuffer(c.as_py(), "<i8") for c in part["counts"])
+    total = sum(np.frombuffer(c.as_py(), "<i4").astype(np.int64) for c in part["counts"])
+    total = np.minimum(total, 2**31 - 1).astype("<i4")
     return pa.table({"part": part["part"][:1], "counts": pa.array([total.tobytes()])})
 
 
@@ -63,9 +65,8 @@ def shingle_order(docs: DataFrame, text_col: str, width: int) -> np.ndarray:
     """How many documents have a shingle of each of ``COUNTERS`` hash classes, over all documents."""
     schema = "part int, counts binary"
     parts = docs.select(text_col).mapInArrow(_counts(width), schema).groupBy("part").applyInArrow(_add_counts, schema)
-    found = {r.part: np.frombuffer(r.counts, "<i8") for r in parts.collect()}
-    empty = np.zeros(COUNTERS // _PARTS, np.int64)
-    return np.minimum(np.concatenate([found.get(i, empty) for i in range(_PARTS)]), 2**31 - 1).astype(np.int32)
+    found = {r.part: np.frombuffer(r.counts, "<i4") for r in parts.collect()}
+    return np.concatenate([found.get(i, np.zeros(COUNTERS // _PARTS, np.int32)) for i in range(_PARTS)])
 
 
 def _identify(width: int):
@@ -88,10 +89,12 @@ def _node(digest: bytes) -> int:
 
 
 def _prefixes(width: int, percent: int, order):
+    step = math.log(100 / percent) * 1.0001  # linked sizes are at most one band apart
+
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = order.value
         for batch in batches:
-            tokens, nodes = [], []
+            tokens, nodes, bands = [], [], []
             for s in shingle_sets(batch.column(0), width):
                 if not len(s):
                     continue
@@ -100,9 +103,11 @@ def _prefixes(width: int, percent: int, order):
                 first = s[np.argsort(rank, kind="stable")[:length]] if length < len(s) else s
                 tokens.append(first)
                 nodes.append(np.full(len(first), _node(xxhash.xxh3_128_digest(s.tobytes())), np.int64))
+                bands.append(np.full(len(first), int(math.log(len(s)) / step), np.int32))
             if tokens:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(tokens).view(np.int64)),
-                                                  pa.array(np.concatenate(nodes))], names=["token", "node"])
+                                                  pa.array(np.concatenate(nodes)), pa.array(np.concatenate(bands))],
+                                                 names=["token", "node", "band"])
 
     return prefixes
 
@@ -192,9 +197,12 @@ def _search(width: int, percent: int):
 
 def _meetings(tokens: DataFrame, bucket_docs: int) -> DataFrame:
     """(bucket, node): where each node that shares a leading shingle with another one is searched."""
-    shared = tokens.groupBy("token").agg(F.min("node").alias("cell"), F.max("node").alias("last"))
-    shared = shared.where("cell < last").select("token", "cell")
-    members = materialize(tokens.join(shared, "token").select("cell", "node").distinct())
+    shared = tokens.groupBy("token").agg(F.min("node").alias("first"), F.max("node").alias("last"))
+    shared = tokens.join(shared.where("first < last").select("token"), "token")
+    shared = materialize(shared.select("token", "node", F.explode(F.array("band", F.col("band") + 1)).alias("band")))
+    cells = shared.groupBy("token", "band").agg(F.min("node").alias("cell"), F.max("node").alias("last"))
+    members = shared.join(cells.where("cell < last"), ["token", "band"]).select("cell", "node").distinct()
+    members = materialize(members)
     blocks = F.ceil(F.col("count") / bucket_docs).cast("int").alias("blocks")
     members = members.join(members.groupBy("cell").count().select("cell", blocks), "cell")
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
@@ -220,7 +228,7 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     sets = materialize(sets.groupBy("doc_id").agg(F.max(F.struct("n_shingles", "set_key", "node")).alias("s")).select("doc_id", "s.*"))
     nodes = sets.where("set_key IS NOT NULL").groupBy("set_key", "node").agg(F.min("doc_id").alias("first"))
     order = spark.sparkContext.broadcast(shingle_order(docs, "text", width))
-    with written(docs.select("text").mapInArrow(_prefixes(width, percent, order), "token long, node long"),
+    with written(docs.select("text").mapInArrow(_prefixes(width, percent, order), "token long, node long, band int"),
                  "jaccard-prefixes") as tokens:
         meetings = materialize(_meetings(tokens, bucket_docs))
     placed = nodes.join(meetings, "node").select("bucket", F.col("first").alias("doc_id"))
