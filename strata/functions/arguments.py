@@ -19,12 +19,17 @@ from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 
+def _refuse(name: str) -> None:
+    """NaN and the infinities are not JSON, though Python's parser takes them."""
+    raise ValueError(f"{name} is not JSON")
+
+
 def identity_text(kwargs_json: str | None, inputs_json: str | None) -> str | None:
     """The canonical identity text of one flow, or None when the kwargs are not JSON."""
     if kwargs_json is None:
         return None
     try:
-        kwargs = json.loads(kwargs_json)
+        kwargs = json.loads(kwargs_json, parse_constant=_refuse)
     except ValueError:
         return None
     refs = json.loads(inputs_json) if inputs_json else {}

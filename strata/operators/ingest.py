@@ -236,8 +236,8 @@ def validate_observations(observations: DataFrame, datasets: DataFrame, flows: D
 # --- reading the records inside payloads -----------------------------------------------------
 
 REPORT_FIELDS = ["report_date", "area_code", "area_name", "cases", "deaths", "tests"]
-# One CSV field: a double-quoted field ("" is a quote) or an unquoted run without commas.
-CSV_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# One CSV field with the comma before it: a double-quoted field ("" is a quote) or an unquoted run without commas.
+CSV_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
 
 
 def _unquote(f: Column) -> Column:
@@ -247,7 +247,7 @@ def _unquote(f: Column) -> Column:
 
 
 def _csv_fields(line: Column) -> Column:
-    return F.transform(F.regexp_extract_all(line, F.lit(CSV_FIELD), 1), _unquote)
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CSV_FIELD), 1), _unquote)
 
 
 def _digits(text: Column) -> Column:

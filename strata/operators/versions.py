@@ -85,20 +85,6 @@ def sequence_changes(
     """
     tb = F.col(tiebreak) if tiebreak else F.lit(None).cast("string")
     payload = [c for c in rows.columns if c not in ("data_id", "checksum", position, tiebreak)]
-    # Bucket width in position units, from the range and count of the raw
-    # arrivals (a scan of one column; copies barely change it).  Two numbers
-    # reach the driver; the rows never do.
-    # The width comes from the 1st-99th percentile range, so a few far-off
-    # positions cannot stretch it and crowd everything else into one bucket.
-    stats = rows.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx(F.col(position).cast("double"), [0.01, 0.99], 1_000).alias("q"),
-    ).first()
-    if stats["n"] and stats["q"] and stats["q"][0] is not None:
-        lo, hi = float(stats["q"][0]), float(stats["q"][1])
-        width = max(1.0, (hi - lo + 1.0) * rows_per_bucket / max(1.0, 0.98 * stats["n"]))
-    else:
-        lo, width = 0.0, 1.0
     # Replays are whole-row copies.  Collapse them first: the aggregate is
     # partial, so even a group of copies holding a large share of all rows
     # leaves one row per task before the shuffle, and no window task ever
@@ -115,16 +101,10 @@ def sequence_changes(
         F.col("head_version").cast("int").alias("_head_version"),
     )
     both = arrivals.unionByName(markers, allowMissingColumns=True)
-    if (stats["n"] or 0) <= rows_per_bucket:
-        # Every dataset's arrivals fit in one bucket: scan each dataset in one
-        # window pass, with no per-bucket summary to carry between buckets.
-        return _scan_per_dataset(both, position, tiebreak, payload)
-
     # markers without a position sort before every bucket of arrivals
     before_all = -(1 << 62)
-    bucket = F.when(F.col("_pos").isNull(), F.lit(before_all).cast("long")).otherwise(
-        F.floor((F.col("_pos").cast("double") - F.lit(lo)) / F.lit(width)).cast("long")
-    )
+    # positions are whole numbers, each once per dataset and tiebreak, so a bucket's width bounds its rows
+    bucket = F.coalesce(F.floor(F.col("_pos") / F.lit(rows_per_bucket)), F.lit(before_all))
     both = both.withColumn("_bucket", bucket)
 
     order = [F.col("_pos").asc_nulls_first(), F.col("_kind"), F.col("_tb").asc_nulls_first()]
@@ -204,46 +184,6 @@ def sequence_changes(
     )
 
 
-def _scan_per_dataset(both: DataFrame, position: str, tiebreak: str | None, payload: list[str]) -> DataFrame:
-    """The change scan when one window task per dataset is bounded by the batch size."""
-    order = [F.col("_pos").asc_nulls_first(), F.col("_kind"), F.col("_tb").asc_nulls_first()]
-    w = Window.partitionBy("data_id").orderBy(*order)
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    prev_key = F.lag(F.struct("_pos", "_tb", "_kind")).over(w)
-    scanned = both.select(
-        "*",
-        prev_key.isNull().alias("_first"),
-        (
-            (F.col("_kind") == _ROW) & (prev_key["_kind"] == _ROW) & prev_key["_pos"].eqNullSafe(F.col("_pos"))
-            & prev_key["_tb"].eqNullSafe(F.col("_tb"))
-        ).alias("_replay"),
-        F.lag("checksum").over(w).alias("_prev"),
-        F.max("_kind").over(whole).alias("_marker_here"),
-        F.max("_kind").over(upto).alias("_marker_seen"),
-        F.max("_head_version").over(whole).alias("_hv"),
-    )
-    eligible = (F.col("_kind") == _ROW) & ((F.col("_marker_here") == 0) | (F.col("_marker_seen") == 1))
-    differs = F.when(F.col("_first"), F.col("checksum").isNotNull()).otherwise(
-        ~F.col("checksum").eqNullSafe(F.col("_prev"))
-    )
-    changed = eligible & ~F.col("_replay") & differs
-    scanned = scanned.select("*", eligible.alias("_eligible"), changed.alias("_changed"))
-    scanned = scanned.select("*", F.sum(F.col("_changed").cast("int")).over(upto).alias("_run"))
-    total = F.coalesce(F.col("_hv"), F.lit(0)) + F.col("_run")
-    kept = scanned.filter(F.col("_eligible") & ~F.col("_replay"))
-    return kept.select(
-        "data_id",
-        F.col("_pos").alias(position),
-        *([F.col("_tb").alias(tiebreak)] if tiebreak else []),
-        "checksum",
-        F.col("_prev").alias("prev_checksum"),
-        F.col("_changed").alias("changed"),
-        F.when(total > 0, total).cast("int").alias("version"),
-        *payload,
-    )
-
-
 def observation_changes(versions: DataFrame, observations: DataFrame, **kw) -> DataFrame:
     """Distinct new poll observations (above the stored seq) with changed flag and version."""
     return sequence_changes(observations, stored_heads(versions), "seq", **kw)

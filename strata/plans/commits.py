@@ -18,7 +18,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
+from strata.functions.materialize import materialize
 from strata.operators import catalog, ingest, lineage, search, staleness
 from strata.operators import flows as flow_ops
 from strata.operators import versions as V
@@ -113,6 +115,14 @@ def _unprocessed_payloads(spark: SparkSession, payloads: DataFrame, store: str)
     return payloads
 
 
+def _without(versions: DataFrame, own_ids: DataFrame) -> DataFrame:
+    """The history before a batch: without versions that an earlier, stopped run of the same batch has appended.
+
+    Every table of the batch is worked out from it, so a rerun, or a later step of the same run, numbers alike.
+    """
+    return versions.join(own_ids.select("version_id").distinct(), "version_id", "left_anti").select(*versions.columns)
+
+
 def ingest_replies(spark: SparkSession, root: str, store: str) -> None:
     """Land accepted bodies, then append their new versions, the failures, and one ingestion run each.
 
@@ -122,9 +132,11 @@ def ingest_replies(spark: SparkSession, root: str, store: str) -> None:
     """
     c = Catalog(spark, root)
     payloads = _unprocessed_payloads(spark, c.payloads, store)
+    own = payloads.select(V.version_id_for("data_id", F.lit("fetch"), "fetch_id").alias("version_id"))
+    versions = _without(c.versions, own)
+    outcomes = materialize(ingest.ingest_sources(payloads, versions))
     append_new(ingest.landing_rows(payloads), _path(store, "landing"), ["file_name"])
-    _append(ingest.ingestion_versions(payloads, c.versions), store, "versions", ["version_id"])
-    outcomes = ingest.ingest_sources(payloads, c.versions)
+    _append(ingest.ingestion_versions(payloads, versions), store, "versions", ["version_id"])
     accepted = outcomes.filter(F.col("outcome") != "failed")
     _append(accepted.select(F.col("fetch_id").alias("run_id"), "data_id", "version"), store, "run_outputs",
             ["run_id", "data_id"])
@@ -146,9 +158,13 @@ def record_runs(spark: SparkSession, root: str, store: str) -> None:
         results = c.task_results.join(done, "run_id", "left_anti")
     except Exception:
         results = c.task_results
+    outputs = results.select("run_id", F.explode("output_data").alias("alias", "o"))
+    own = outputs.select(V.version_id_for("o.id", F.lit("run"), "run_id", "alias").alias("version_id"))
+    versions = _without(c.versions, own)
     _append(lineage.envelope_violations(results), store, "envelope_violations", ["run_id", "path"])
-    ins, outs = lineage.recorded_runs(results, c.versions)
-    new_versions = lineage.new_run_versions(outs, c.versions)
+    ins, outs = lineage.recorded_runs(results, versions)
+    outs = materialize(outs)
+    new_versions = lineage.new_run_versions(outs, versions)
     # flows to re-check: every reader of a dataset that got a new version, keyed by that version
     recheck = c.flow_inputs.select("flow_id", "data_id").distinct().join(
         new_versions.select("data_id", "version"), "data_id"
@@ -163,9 +179,17 @@ def record_runs(spark: SparkSession, root: str, store: str) -> None:
 
 
 def schedule(spark: SparkSession, root: str, store: str, as_of: dt.datetime) -> None:
-    """Expand the flows due at ``as_of`` into tasks, submit them, and record ``as_of`` as their execution."""
+    """Expand the flows due at ``as_of`` into tasks, submit them, and record ``as_of`` as their execution.
+
+    Executions recorded by earlier calls count, so a flow does not fire again for the same changes.
+    """
     c = Catalog(spark, root)
-    due = staleness.schedule_due_flows(c.flows, c.flow_inputs, c.versions, as_of)
+    flows = c.flows
+    try:
+        flows = current_flows(flows, spark.read.parquet(_path(store, "flow_executions")))
+    except AnalysisException:  # nothing has been scheduled yet
+        pass
+    due = materialize(staleness.schedule_due_flows(flows, c.flow_inputs, c.versions, as_of))
     tasks = flow_ops.expand_tasks(c.flows, c.flow_inputs, c.flow_outputs).join(due.select("flow_id"), "flow_id", "left_semi")
     submitted = tasks.withColumn("submitted_at", F.lit(as_of).cast("timestamp"))
     append_new(submitted, _path(store, "submitted_tasks"), ["flow_id", "task_no", "submitted_at"])
@@ -197,15 +221,24 @@ def publish_documents(spark: SparkSession, root: str, store: str) -> None:
     stamped = docs.withColumn("doc_hash", F.md5(F.to_json(F.struct(*docs.columns)))).withColumn(
         "published_at", F.current_timestamp()
     )
-    append_new(stamped, _path(store, "search_documents"), ["version_id", "doc_hash"])
+    path = _path(store, "search_documents")
+    try:
+        stamped = stamped.join(_latest_documents(spark.read.parquet(path)), ["version_id", "doc_hash"], "left_anti")
+    except AnalysisException:  # nothing has been published yet
+        pass
+    stamped.write.mode("append").parquet(path)
+
+
+def _latest_documents(documents: DataFrame) -> DataFrame:
+    """(version_id, doc_hash) of the document published last for each version."""
+    latest = documents.groupBy("version_id").agg(F.max(F.struct("published_at", "doc_hash")).alias("_l"))
+    return latest.select("version_id", F.col("_l.doc_hash").alias("doc_hash"))
 
 
 def current_documents(documents: DataFrame) -> DataFrame:
     """The latest published document of each version."""
-    latest = documents.groupBy("version_id").agg(F.max(F.struct("published_at", "doc_hash")).alias("_l"))
-    return documents.join(
-        latest.select("version_id", F.col("_l.doc_hash").alias("doc_hash")), ["version_id", "doc_hash"]
-    ).drop("doc_hash", "published_at")
+    current = documents.join(_latest_documents(documents), ["version_id", "doc_hash"])
+    return current.dropDuplicates(["version_id"]).drop("doc_hash", "published_at")
 
 
 def quarantine_observations(spark: SparkSession, root: str, store: str) -> None:

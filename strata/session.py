@@ -23,6 +23,7 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.maxRecordsPerBatch": "10000",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 
@@ -59,10 +60,13 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback_root: str | None = None)
 
     On a cluster the setting names shared storage and is always used as is.
     The fallback is for single-machine runs (tests, a laptop), where a fresh
-    folder under ``fallback_root`` (default: the system temporary folder) is made.
+    folder under ``fallback_root`` (default: the system temporary folder) is made;
+    on a cluster, where executors could not see it, a missing setting is an error.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         import tempfile
 
         path = tempfile.mkdtemp(prefix="strata-checkpoints-", dir=fallback_root)

@@ -12,8 +12,7 @@ from strata.plans import commits
 from strata.sources.tables import Catalog
 
 
-@pytest.fixture()
-def store():
+def copied_tables():
     src = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     work = tempfile.mkdtemp(prefix="strata-store-")
     for f in os.listdir(src):
@@ -23,6 +22,11 @@ def store():
     return work
 
 
+@pytest.fixture()
+def store():
+    return copied_tables()
+
+
 def counts(spark, store):
     out = {}
     for name in sorted(os.listdir(store)):
