@@ -31,22 +31,3 @@ class Catalog:
         if name in TABLES:
             return read_table(self.spark, self.root, name)
         raise AttributeError(name)
-
-
-def stream_table(spark: SparkSession, location: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
-    """Read a table as a stream of new files.
-
-    ``location`` is either a folder that receives new parquet files of the table,
-    or a storage root holding ``<name>.parquet`` (then only that file is read).
-    """
-    reader = spark.readStream.schema(TABLES[name])
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    if location.rstrip("/").endswith(".parquet"):
-        return reader.parquet(location)
-    import os
-
-    single = table_path(location, name)
-    if os.path.isfile(single):
-        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(location)
-    return reader.parquet(location)
