@@ -163,6 +163,14 @@ def flow_records(
     )
 
 
+def lookup_flows(ids: DataFrame, records: DataFrame) -> DataFrame:
+    """The full record (``flow_records``) behind each distinct ``flow_id`` of ``ids``, or ``found`` false without one."""
+    wanted = ids.select("flow_id").filter(F.col("flow_id").isNotNull()).distinct()
+    known = records.withColumn("_hit", F.lit(True))
+    others = [c for c in records.columns if c != "flow_id"]
+    return wanted.join(known, "flow_id", "left").select("flow_id", F.col("_hit").isNotNull().alias("found"), *others)
+
+
 def flow_identity_collisions(flows: DataFrame) -> DataFrame:
     """(function_id, arg_hash) pairs held by two or more registered flows."""
     return (

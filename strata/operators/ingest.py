@@ -278,18 +278,18 @@ def latest_accepted(payloads: DataFrame) -> DataFrame:
     return best.select("data_id", "b.fetch_id", "b.file_format", "b.text")
 
 
-def csv_records(texts: DataFrame) -> DataFrame:
-    """Records of CSV bodies: header-mapped fields; blank or ragged lines dropped but counted."""
+def csv_records(texts: DataFrame, keys: tuple[str, ...] = ("data_id", "fetch_id")) -> DataFrame:
+    """Records of CSV bodies by ``keys``: header-mapped fields; blank or ragged lines dropped but counted."""
     lines = F.split(F.col("text"), r"\r?\n")
     # a final line break does not start another line
     lines = F.when(F.col("text").rlike(r"\n$"), F.slice(lines, 1, F.size(lines) - 1)).otherwise(lines)
-    t = texts.select("data_id", "fetch_id", lines.alias("lines")).filter(F.size("lines") >= 1)
+    t = texts.select(*keys, lines.alias("lines")).filter(F.size("lines") >= 1)
     t = t.select(
-        "data_id", "fetch_id", _csv_fields(F.element_at("lines", 1)).alias("header"),
+        *keys, _csv_fields(F.element_at("lines", 1)).alias("header"),
         F.posexplode(F.slice("lines", 2, F.greatest(F.size("lines") - 1, F.lit(0)))).alias("pos", "line"),
     )
     t = t.filter(F.col("line") != "").select(
-        "data_id", "fetch_id", (F.col("pos") + 1).cast("int").alias("record_no"), "header",
+        *keys, (F.col("pos") + 1).cast("int").alias("record_no"), "header",
         _csv_fields(F.col("line")).alias("fields"),
     ).filter(F.size("fields") == F.size("header"))
 
@@ -298,7 +298,7 @@ def csv_records(texts: DataFrame) -> DataFrame:
         return F.when(idx > 0, F.try_element_at(F.col("fields"), idx.cast("int")))
 
     return t.select(
-        "data_id", "fetch_id", "record_no",
+        *keys, "record_no",
         _iso_date(field("report_date")).alias("report_date"),
         field("area_code").alias("area_code"), field("area_name").alias("area_name"),
         _digits(field("cases")).alias("cases"), _digits(field("deaths")).alias("deaths"),
@@ -306,11 +306,11 @@ def csv_records(texts: DataFrame) -> DataFrame:
     )
 
 
-def json_records(texts: DataFrame) -> DataFrame:
-    """Records of JSON bodies: an array of objects; integral numbers only for counts."""
+def json_records(texts: DataFrame, keys: tuple[str, ...] = ("data_id", "fetch_id")) -> DataFrame:
+    """Records of JSON bodies by ``keys``: an array of objects; integral numbers only for counts."""
     v = F.try_parse_json(F.col("text"))
     items = F.when(F.schema_of_variant(v).startswith("ARRAY"), F.try_variant_get(v, "$", "array<variant>"))
-    t = texts.select("data_id", "fetch_id", F.posexplode(items).alias("pos", "e")).filter(
+    t = texts.select(*keys, F.posexplode(items).alias("pos", "e")).filter(
         F.schema_of_variant(F.col("e")).startswith("OBJECT")
     )
 
@@ -324,7 +324,7 @@ def json_records(texts: DataFrame) -> DataFrame:
         return F.try_variant_get(F.col("e"), f"$.{name}", "string")
 
     return t.select(
-        "data_id", "fetch_id", (F.col("pos") + 1).cast("int").alias("record_no"),
+        *keys, (F.col("pos") + 1).cast("int").alias("record_no"),
         _iso_date(text("report_date")).alias("report_date"), text("area_code").alias("area_code"),
         text("area_name").alias("area_name"), integral("cases").alias("cases"), integral("deaths").alias("deaths"),
         integral("tests").alias("tests"),

@@ -13,10 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.functions.arguments import argument_hash
 from strata.functions.columns import integer_text, is_integer_text, is_task_time, parse_task_time
 from strata.functions.materialize import materialize
 from strata.operators.catalog import resolve
 from strata.operators.versions import sequence_changes, stored_heads
+from strata.schemas import NO_FUNCTION
 
 SUCCEEDED, FAILED, ACTIVE = "SUCCEEDED", "FAILED", "ACTIVE"
 
@@ -164,6 +166,35 @@ def version_lineage(task_results: DataFrame, versions: DataFrame) -> DataFrame:
     )
 
 
+def irreproducible_runs(task_results: DataFrame) -> DataFrame:
+    """Outputs that came back different for the same function, arguments and exact input versions.
+
+    Runs without a function, with an unnamed or unversioned input, or with keyword arguments that are not JSON are left
+    out, since nothing says that they should agree.  Runs are reduced to one row per content before contents are
+    compared, so an analysis that ran very often costs one row per task.
+    """
+    key = ["function_id", "arg_hash", "alias"]
+    loose = F.exists(F.map_values("input_data"), lambda r: r.isNull() | r["id"].isNull() | r["version"].isNull())
+    runs = task_results.filter(
+        (F.col("status") == SUCCEEDED) & (F.col("function_id") != NO_FUNCTION) & F.col("input_data").isNotNull() & ~loose
+    ).dropDuplicates(["run_id"])
+    outputs = runs.select(
+        "run_id", "function_id", argument_hash(F.col("kwargs"), F.col("input_data")).alias("arg_hash"), "output_data"
+    ).filter(F.col("arg_hash").isNotNull()).select(
+        "run_id", "function_id", "arg_hash", F.explode("output_data").alias("alias", "o")
+    )
+    contents = materialize(outputs.filter(F.col("o.checksum").isNotNull()).groupBy(
+        *key, F.col("o.checksum").alias("checksum")
+    ).agg(F.count(F.lit(1)).alias("runs"), F.min("run_id").alias("run_id")))
+    differing = contents.groupBy(*key).agg(
+        F.count(F.lit(1)).alias("contents"), F.sum("runs").alias("runs"), F.min("run_id").alias("first_run")
+    ).filter(F.col("contents") >= 2)
+    later = contents.select(*key, "run_id").join(differing, key).filter(F.col("run_id") > F.col("first_run"))
+    return later.groupBy(*key, "contents", "runs", "first_run").agg(F.min("run_id").alias("differing_run")).select(
+        *key, "contents", "runs", "first_run", "differing_run"
+    )
+
+
 def run_records(task_results: DataFrame, versions: DataFrame) -> DataFrame:
     """Each recorded run with sorted arrays of its input and output versions."""
     ins, outs = recorded_runs(task_results, versions)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.materialize import materialize
-from strata.operators import analysis, catalog, flows as flow_ops, graph, ingest, lineage, monitoring, search, staleness, stats
+from strata.operators import analysis, catalog, flows as flow_ops, graph, ingest, landed, lineage, monitoring, search, staleness, stats
 from strata.operators import versions as V
 from strata.sources.tables import Catalog
 
@@ -232,6 +232,11 @@ def version_lineage(spark: SparkSession, root: str) -> DataFrame:
     return lineage.version_lineage(c.task_results, c.versions)
 
 
+def irreproducible_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Analyses that returned different contents for the same function, arguments and input versions."""
+    return lineage.irreproducible_runs(_cat(spark, root).task_results)
+
+
 def run_records(spark: SparkSession, root: str) -> DataFrame:
     """Each recorded run with sorted arrays of its input and output versions."""
     c = _cat(spark, root)
@@ -298,6 +303,13 @@ def register_flow_requests(spark: SparkSession, root: str) -> DataFrame:
     return flow_ops.register_flow_requests(c.flow_requests, c.flows, c.datasets)
 
 
+def lookup_flows(spark: SparkSession, root: str) -> DataFrame:
+    """The full record of every flow that a returned run or a poll names, or that it is not registered."""
+    c = _cat(spark, root)
+    ids = c.task_results.select("flow_id").unionByName(c.observations.select("flow_id"))
+    return flow_ops.lookup_flows(ids, flow_records(spark, root))
+
+
 def flow_identity_collisions(spark: SparkSession, root: str) -> DataFrame:
     """(function_id, arg_hash) pairs held by two or more registered flows."""
     return flow_ops.flow_identity_collisions(_cat(spark, root).flows)
@@ -435,6 +447,32 @@ def approx_payload_size_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return stats.approx_payload_size_quantiles(_cat(spark, root).payloads)
 
 
+# --- landed files -----------------------------------------------------------------------------
+
+def read_stored_versions(spark: SparkSession, root: str) -> DataFrame:
+    """The exact records of every stored version, each from its own unaltered file."""
+    c = _cat(spark, root)
+    return landed.read_stored_versions(c.landed_versions, c.landed_files)
+
+
+def unreadable_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Each stored version that cannot be read back, with the reason."""
+    c = _cat(spark, root)
+    return landed.unreadable_versions(c.landed_versions, c.landed_files)
+
+
+def record_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """Records added, removed or revised from each version of a dataset to its next one."""
+    c = _cat(spark, root)
+    return landed.record_revisions(c.landed_versions, c.landed_files)
+
+
+def audit_landing_store(spark: SparkSession, root: str) -> DataFrame:
+    """Landed files that are missing, altered, or named by no version."""
+    c = _cat(spark, root)
+    return landed.audit_landing_store(c.landed_versions, c.landed_files)
+
+
 # --- analyses ---------------------------------------------------------------------------------
 
 def apply_tasks(spark: SparkSession, root: str) -> DataFrame:

@@ -58,6 +58,8 @@ TASK_RESULTS = _struct(
     ("input_data", T.MapType(S, INPUT_REF)), ("output_data", T.MapType(S, OUTPUT_FILE)),
 )
 
+LANDED_FILES = _struct(("file_name", S), ("body", B))
+
 TABLES = {
     "datasets": DATASETS,
     "dataset_requests": DATASET_REQUESTS,
@@ -70,6 +72,8 @@ TABLES = {
     "flow_outputs": FLOW_OUTPUTS,
     "flow_requests": FLOW_REQUESTS,
     "task_results": TASK_RESULTS,
+    "landed_versions": VERSIONS,
+    "landed_files": LANDED_FILES,
 }
 
 # Policy codes of a flow.
