@@ -143,13 +143,17 @@ def ingest_sources(payloads: DataFrame, versions: DataFrame) -> DataFrame:
     Bodies are read once: the narrow descriptors are materialised in the shared
     checkpoint folder and both the failure rows and the ordered commit read them.
     """
-    s = materialize(descriptors(payloads))
-    failed = s.filter(F.col("reason").isNotNull()).select(
+    return payload_outcomes(materialize(descriptors(payloads)), versions)
+
+
+def payload_outcomes(described: DataFrame, versions: DataFrame) -> DataFrame:
+    """The outcome of each reply given by its descriptor (``descriptors``)."""
+    failed = described.filter(F.col("reason").isNotNull()).select(
         "fetch_id", "data_id", F.lit("failed").alias("outcome"), F.lit(None).cast("int").alias("version"),
         F.lit(None).cast("string").alias("checksum"), F.lit(None).cast("bigint").alias("size"),
         F.lit(None).cast("string").alias("file_format"), F.lit(None).cast("string").alias("encoding"), "reason",
     )
-    committed = commit_payloads(s.filter(F.col("reason").isNull()), versions)
+    committed = commit_payloads(described.filter(F.col("reason").isNull()), versions)
     ok = committed.select(
         "fetch_id", "data_id",
         F.when(F.col("changed"), F.lit("new_version")).otherwise(F.lit("unchanged")).alias("outcome"),
@@ -177,14 +181,19 @@ def write_payloads(payloads: DataFrame) -> DataFrame:
 
 def landing_rows(payloads: DataFrame) -> DataFrame:
     """Rows for the landing store: the manifest plus the bytes themselves."""
-    m = write_payloads(payloads)
-    return m.join(payloads.select("fetch_id", "data_id", "body"), "fetch_id")
+    d = describe(accepted_payloads(payloads), "body")
+    name = landing_name(F.col("fetch_id"), F.col("checksum"), F.col("file_format"))
+    return d.select("fetch_id", name.alias("file_name"), "checksum", "size", "data_id", "body")
 
 
 def ingestion_versions(payloads: DataFrame, versions: DataFrame) -> DataFrame:
     """New versions made by accepted replies, in the stored versions layout with landed file names."""
-    desc = descriptors(payloads)
-    committed = commit_payloads(desc.filter(F.col("reason").isNull()), versions).filter("changed")
+    return payload_versions(descriptors(payloads), versions)
+
+
+def payload_versions(described: DataFrame, versions: DataFrame) -> DataFrame:
+    """The new versions made by replies given by their descriptors."""
+    committed = commit_payloads(described.filter(F.col("reason").isNull()), versions).filter("changed")
     rows = committed.select(
         version_id_for("data_id", F.lit("fetch"), "fetch_id").alias("version_id"), "data_id", "version",
         F.col("fetch_id").alias("seq"), "checksum", F.col("fetched_at").alias("created_at"),

@@ -106,9 +106,13 @@ def output_commits(outputs: DataFrame, versions: DataFrame) -> DataFrame:
     return committed.withColumnRenamed("_run", "run_id")
 
 
-def recorded_runs(task_results: DataFrame, versions: DataFrame) -> tuple[DataFrame, DataFrame]:
+def recorded_runs(task_results: DataFrame, versions: DataFrame,
+                  heads: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """(inputs, outputs) of the counted runs: resolved input versions and committed outputs.
 
+    Inputs resolve against ``versions``; outputs are committed after them too, or after ``heads`` when the history has
+    moved on since (a stream's later batches).
+
     The counted envelopes (checked once) are materialised in the shared
     checkpoint folder, so the inputs and outputs branches do not each re-read
     and re-check the envelopes.
@@ -122,13 +126,17 @@ def recorded_runs(task_results: DataFrame, versions: DataFrame) -> tuple[DataFra
     ins = resolve(raw_in, versions, "given_version").select(
         "run_id", "flow_id", "alias", "data_id", F.col("version").cast("int").alias("version"), "found"
     )
-    outs = output_commits(normalized_outputs(env), versions)
+    outs = output_commits(normalized_outputs(env), versions if heads is None else heads)
     return ins, outs
 
 
 def record_task_results(task_results: DataFrame, versions: DataFrame) -> DataFrame:
     """One row per (run, role, alias): inputs resolved to versions, outputs committed or repeated."""
-    ins, outs = recorded_runs(task_results, versions)
+    return run_rows(*recorded_runs(task_results, versions))
+
+
+def run_rows(ins: DataFrame, outs: DataFrame) -> DataFrame:
+    """Inputs and outputs of recorded runs (``recorded_runs``) as one table of links."""
     in_rows = ins.select(
         "run_id", "flow_id", F.lit("input").alias("role"), "alias", "data_id", "version", "found",
         F.lit(None).cast("boolean").alias("created"),

@@ -29,7 +29,7 @@ def _versions_stream(spark: SparkSession, root: str, out: str) -> str:
 
 def stream_commit_observations(spark: SparkSession, root: str) -> DataFrame:
     out = run_dir(spark, "stream_commit_observations")
-    return spark.read.schema(S.VERSION_ROWS).parquet(_versions_stream(spark, root, out))
+    return spark.read.parquet(_versions_stream(spark, root, out)).drop("batch_id")
 
 
 def stream_search_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -52,7 +52,7 @@ def stream_ingest_payloads(spark: SparkSession, root: str) -> DataFrame:
     cat = Catalog(spark, root)
     out = run_dir(spark, "stream_ingest_payloads")
     _finish(S.run_ingest_payloads(spark, root, cat.versions, out, name="payloads"))
-    return spark.read.parquet(f"{out}/outcomes").select(*S.INGEST_ROWS.fieldNames())
+    return spark.read.parquet(f"{out}/outcomes").drop("batch_id")
 
 
 def stream_record_task_results(spark: SparkSession, root: str) -> DataFrame:
@@ -60,7 +60,7 @@ def stream_record_task_results(spark: SparkSession, root: str) -> DataFrame:
     out = run_dir(spark, "stream_record_task_results")
     _finish(S.run_envelope_quarantine(spark, root, out, name="task_results"))
     _finish(S.run_record_task_results(spark, root, cat.versions, out, name="task_results"))
-    return spark.read.parquet(f"{out}/records").select(*S.RECORD_ROWS.fieldNames())
+    return spark.read.parquet(f"{out}/records").drop("batch_id")
 
 
 def stream_failure_report(spark: SparkSession, root: str) -> DataFrame:

@@ -26,3 +26,9 @@ def append_new(df: DataFrame, path: str, keys: list[str]) -> DataFrame:
     fresh = df if stored is None else df.join(stored.select(*keys), keys, "left_anti")
     fresh.write.mode("append").parquet(path)
     return fresh
+
+
+def finished(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` has run to its end (Spark marks it so)."""
+    mark = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    return mark.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(mark)

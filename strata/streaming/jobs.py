@@ -1,37 +1,34 @@
 """Streaming forms of versioning, ingestion, run recording, firing and publishing.
 
-Each job reads a table as a stream of new Parquet files, keeps the state it
-needs per key in Spark's state store (checkpointed under the run's folder in
-the shared checkpoint location), and appends its rows to a Parquet sink.  The
-file sink's commit log makes every micro-batch land exactly once, so a job that
-is stopped and restarted neither repeats nor loses rows.
-
-Per-dataset state (last checksum, version, last position) has no timeout: a
-source may stay unchanged for months and must still be compared correctly.
-Inside a micro-batch a key's rows arrive as several pandas chunks in no
-particular order; they are joined and sorted by position before use.  The size
-of one key's rows in one batch is bounded by the trigger's file limit.
-
-Stored history enters as a static table of heads, written once before the
-stream starts, and is joined to each micro-batch (stream-static join).
+Jobs that compare a row with what came before it hand each micro-batch to the
+batch operator of the same name (``foreachBatch``), so a dataset that holds
+most of a batch is spread over tasks there as in the batch job.  The history a
+batch follows is the catalog's, kept as one row per dataset when the stream
+first starts, and the versions that the stream's earlier batches appended.
+
+Each batch appends to its own folder of every table.  Its rows have repeatable
+keys and are worked out from earlier batches only, so a batch replayed after a
+crash adds just the rows still missing: nothing is lost or repeated, and a
+second stream may follow the ``versions`` table.
+
+Jobs that look at rows one by one append through Spark's file sink.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.utils import AnalysisException
 
-from strata.operators import ingest, lineage
+from strata.functions.materialize import materialize
+from strata.operators import ingest, lineage, staleness
+from strata.operators import versions as V
 from strata.operators.search import dataset_documents, document_columns
-from strata.operators.staleness import head_times
-from strata.operators.versions import stored_heads
-from strata.schemas import OBSERVATIONS, PAYLOADS, POLICY_ALL_INPUT, POLICY_ANY_INPUT, TASK_RESULTS
+from strata.schemas import OBSERVATIONS, PAYLOADS, TASK_RESULTS
+from strata.sources.sinks import append_new, finished
 
 VERSION_ROWS = T.StructType([
     T.StructField("data_id", T.StringType()), T.StructField("version", T.IntegerType()),
@@ -41,144 +38,60 @@ VERSION_ROWS = T.StructType([
     T.StructField("encoding", T.StringType()),
 ])
 
-CHANGE_STATE = T.StructType([
-    T.StructField("has_prev", T.BooleanType()), T.StructField("last_checksum", T.StringType()),
-    T.StructField("version", T.LongType()), T.StructField("last_pos", T.LongType()),
-])
-
+# What a later batch needs to know of a dataset's history.
+HEAD_COLUMNS = ["data_id", "version", "seq", "version_id", "checksum", "created_at"]
 
-def _materialise(df: DataFrame, path: str) -> DataFrame:
-    """Write a static side once to shared storage and read it back (the stream joins the copy)."""
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+# (table, its rows of this batch, key columns)
+BatchTable = tuple[str, DataFrame, list[str]]
 
 
-def _static(spark: SparkSession, path: str, build) -> DataFrame:
-    """The static side stored at ``path`` by an earlier start, or built and written now (first start)."""
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return _materialise(build(), path)
+def _static(spark: SparkSession, path: str, build: Callable[[], DataFrame], keys: list[str]) -> DataFrame:
+    """The side of a stream that stays as it was at the first start: written then, completed if that was cut short."""
+    if not finished(spark, path):
+        append_new(build(), path, keys)
+    return spark.read.parquet(path)
 
 
 def _heads(versions: DataFrame) -> DataFrame:
-    return stored_heads(versions).select("data_id", "head_version", "head_checksum", "stored_seq")
-
-
-class ChangeScan:
-    """Null-safe change detection over one key's rows in position order, resumable from state."""
-
-    def __init__(self, state: GroupState, first: pd.Series, skip_at_or_below_stored: bool):
-        if state.exists:
-            has_prev, last, version, last_pos = state.get
-        else:
-            head_version = first.get("head_version")
-            has_prev = head_version is not None and not pd.isna(head_version)
-            last = first.get("head_checksum") if has_prev else None
-            version = int(head_version) if has_prev else 0
-            stored = first.get("stored_seq")
-            last_pos = int(stored) if skip_at_or_below_stored and stored is not None and not pd.isna(stored) else None
-        self.has_prev, self.last, self.version, self.last_pos = bool(has_prev), last, int(version), last_pos
-
-    def seen(self, pos: int) -> bool:
-        return self.last_pos is not None and pos <= self.last_pos
-
-    def step(self, pos: int, checksum) -> bool:
-        checksum = None if checksum is None or (isinstance(checksum, float) and pd.isna(checksum)) else checksum
-        if self.has_prev:
-            changed = checksum != self.last
-        else:
-            changed = checksum is not None
-        if changed:
-            self.version += 1
-            self.last, self.has_prev = checksum, True
-        self.last_pos = pos
-        return changed
-
-    def save(self, state: GroupState) -> None:
-        state.update((self.has_prev, self.last, self.version, self.last_pos))
-
-
-def _rows(chunks: Iterator[pd.DataFrame], pos: str) -> pd.DataFrame:
-    pdf = pd.concat(list(chunks), ignore_index=True)
-    return pdf.drop_duplicates(subset=[pos]).sort_values(pos, kind="stable").reset_index(drop=True)
-
-
-def _none(v):
-    return None if v is None or (isinstance(v, float) and pd.isna(v)) or v is pd.NaT else v
-
-
-def commit_stream(observations: DataFrame, heads: DataFrame) -> DataFrame:
-    """New versions from a stream of poll observations, with per-dataset state."""
-    joined = observations.join(heads, "data_id", "left")
-
-    def fn(key, chunks, state: GroupState):
-        rows = _rows(chunks, "seq")
-        scan = ChangeScan(state, rows.iloc[0], skip_at_or_below_stored=True)
-        out = []
-        for r in rows.itertuples(index=False):
-            if scan.seen(int(r.seq)):
-                continue
-            if scan.step(int(r.seq), _none(r.checksum)):
-                created = _none(r.created_at)
-                out.append((
-                    key[0], scan.version, int(r.seq), _none(r.checksum),
-                    created if created is not None else r.received_at, _none(r.file_name), _none(r.file_format),
-                    _none(r.size), _none(r.encoding) or "utf-8",
-                ))
-        scan.save(state)
-        yield pd.DataFrame(out, columns=VERSION_ROWS.fieldNames())
-
-    return joined.groupBy("data_id").applyInPandasWithState(
-        fn, VERSION_ROWS, CHANGE_STATE, "append", GroupStateTimeout.NoTimeout
+    """One row per dataset in the versions layout: its head, with the highest stored position."""
+    return V.stored_heads(versions).select(
+        "data_id", F.col("head_version").alias("version"), F.col("stored_seq").alias("seq"),
+        F.col("head_version_id").alias("version_id"), F.col("head_checksum").alias("checksum"),
+        F.col("head_created_at").alias("created_at"),
     )
 
 
-def _start(df: DataFrame, sink: str, checkpoint: str, available_now: bool = True,
-           processing_time: str | None = None):
-    w = df.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=processing_time or "1 minute")
-    return w.start(sink)
-
-
-def _written(spark: SparkSession, path: str) -> bool:
+def _earlier(spark: SparkSession, table: str, batch_id: int, schema: T.StructType) -> DataFrame:
+    """What the batches before ``batch_id`` appended to a table."""
+    with_batch = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
     try:
-        spark.read.parquet(path)
-        return True
-    except Exception:
-        return False
-
-
-def batch_tables(tables: list[tuple[str, Callable[[DataFrame], DataFrame]]]) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` writer that appends one micro-batch to several tables, in order, once each.
+        rows = spark.read.schema(with_batch).parquet(table)
+    except AnalysisException:  # the first batch
+        return spark.createDataFrame([], schema)
+    return rows.filter(F.col("batch_id") < batch_id).drop("batch_id")
 
-    Every table is partitioned by ``batch_id``; a batch replayed after a failure
-    finds its partition already written and skips it, so each table receives
-    every batch exactly once.  Tables are written in the order given (bodies are
-    landed before the versions that point at them).
-    """
 
+def _start_batches(stream: DataFrame, out_dir: str, name: str, step: Callable[[DataFrame, int], list[BatchTable]],
+                   available_now: bool, processing_time: str | None = None):
+    """Start ``stream``; ``step(batch, batch_id)`` gives the tables of a batch, appended in its order."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         kept = batch.persist()
         try:
-            for path, build in tables:
-                if _written(spark, f"{path}/batch_id={batch_id}"):
-                    continue
-                build(kept).withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").partitionBy(
-                    "batch_id"
-                ).parquet(path)
+            for table, rows, keys in step(kept, batch_id):
+                append_new(rows, f"{out_dir}/{table}/batch_id={batch_id}", keys)
         finally:
             kept.unpersist()
 
-    return write
+    w = stream.writeStream.foreachBatch(write).option("checkpointLocation", f"{out_dir}/checkpoints/{name}")
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=processing_time or "1 minute")
+    return w.start()
 
 
-def _start_batches(df: DataFrame, tables, checkpoint: str, available_now: bool = True,
-                   processing_time: str | None = None):
-    w = df.writeStream.foreachBatch(batch_tables(tables)).option("checkpointLocation", checkpoint)
+def _start(df: DataFrame, sink: str, checkpoint: str, available_now: bool = True,
+           processing_time: str | None = None):
+    w = df.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=processing_time or "1 minute")
-    return w.start()
+    return w.start(sink)
 
 
 def _source(spark: SparkSession, location: str, schema: T.StructType, name: str | None, max_files: int | None):
@@ -194,15 +107,21 @@ def run_commit_observations(
     spark: SparkSession, source: str, versions: DataFrame, out_dir: str, name: str | None = None,
     max_files: int | None = None, available_now: bool = True,
 ):
-    """Start the versioning stream: ``source`` folder of observation files → ``out_dir/versions``.
+    """Start the versioning stream: ``source`` folder of observation files → ``out_dir/versions``."""
+    stored = _static(spark, f"{out_dir}/heads", lambda: _heads(versions), ["data_id"])
 
-    The stored heads are materialised once under ``out_dir`` on the first start
-    and reused on restarts, so the state and the static side always agree.
-    """
-    heads = _static(spark, f"{out_dir}/heads", lambda: _heads(versions))
-    obs = _source(spark, source, OBSERVATIONS, name, max_files)
-    q = _start(commit_stream(obs, heads), f"{out_dir}/versions", f"{out_dir}/checkpoints/versions", available_now)
-    return q
+    def step(batch: DataFrame, batch_id: int) -> list[BatchTable]:
+        made = _earlier(spark, f"{out_dir}/versions", batch_id, VERSION_ROWS)
+        history = stored.unionByName(made.withColumn("version_id", F.lit(None).cast("string")).select(*HEAD_COLUMNS))
+        return [("versions", V.commit_observations(history, batch), ["data_id", "version"])]
+
+    return _start_batches(_source(spark, source, OBSERVATIONS, name, max_files), out_dir, "versions", step, available_now)
+
+
+def _new_versions(spark: SparkSession, sink: str, max_files: int | None = None) -> DataFrame:
+    """The versions that another stream appends to ``sink``, batch folder by batch folder."""
+    schema = T.StructType(VERSION_ROWS.fields + [T.StructField("batch_id", T.LongType())])
+    return _source(spark, sink, schema, None, max_files).drop("batch_id")
 
 
 def run_search_documents(
@@ -210,9 +129,9 @@ def run_search_documents(
     out_dir: str, available_now: bool = True,
 ):
     """Publish a document for every version the versioning stream appends to ``versions_sink``."""
-    docs = _static(spark, f"{out_dir}/dataset_docs", lambda: dataset_documents(datasets, tag_links, flow_outputs))
-    new = spark.readStream.schema(VERSION_ROWS).parquet(versions_sink)
-    joined = new.join(docs, "data_id")
+    docs = _static(spark, f"{out_dir}/dataset_docs", lambda: dataset_documents(datasets, tag_links, flow_outputs),
+                   ["data_id"])
+    joined = _new_versions(spark, versions_sink).join(docs, "data_id")
     cols = [c for c in document_columns(joined)]
     out = joined.select(*cols).drop("visible_to").select(
         "data_id", "version", "subject", "name", "description", "created_by", "tags", "source", "checksum",
@@ -221,68 +140,19 @@ def run_search_documents(
     return _start(out, f"{out_dir}/documents", f"{out_dir}/checkpoints/documents", available_now)
 
 
-FIRING = T.StructType([
+FIRINGS = T.StructType([
     T.StructField("flow_id", T.StringType()), T.StructField("policy", T.IntegerType()),
-    T.StructField("fired_at", T.TimestampType()), T.StructField("due", T.BooleanType()),
-    T.StructField("evaluation", T.LongType()),
+    T.StructField("fired_at", T.TimestampType()),
 ])
-FLOW_STATE = T.StructType([T.StructField("heads", T.StringType()), T.StructField("evaluations", T.LongType())])
 
 
-def _flow_inputs_table(flows: DataFrame, flow_inputs: DataFrame, versions: DataFrame) -> DataFrame:
-    chosen = flows.filter(F.col("policy").isin(POLICY_ANY_INPUT, POLICY_ALL_INPUT)).select(
-        "flow_id", "policy", "last_executed"
-    )
-    per_input = flow_inputs.select("flow_id", "alias", "data_id").join(chosen.select("flow_id"), "flow_id").join(
-        head_times(versions), "data_id", "left"
-    )
-    arr = per_input.groupBy("flow_id").agg(
-        F.to_json(F.collect_list(F.struct("alias", "data_id", "head_version",
-                                          F.unix_micros("head_created_at").alias("t")))).alias("inputs")
-    )
-    return chosen.join(arr, "flow_id", "left")
-
-
-def fire_stream(new_versions: DataFrame, flow_inputs: DataFrame, flow_table: DataFrame) -> DataFrame:
-    """Evaluations of ANY/ALL flows whose inputs receive new versions; the last one per flow is current."""
-    edges = flow_inputs.select("flow_id", "data_id").distinct()
-    hits = new_versions.select("data_id", "version", F.unix_micros("created_at").alias("t")).join(edges, "data_id")
-    rows = hits.join(flow_table, "flow_id")
-
-    def fn(key, chunks, state: GroupState):
-        pdf = pd.concat(list(chunks), ignore_index=True)
-        first = pdf.iloc[0]
-        if state.exists:
-            heads_json, evaluations = state.get
-            heads = json.loads(heads_json)
-        else:
-            heads, evaluations = {}, 0
-            for i in json.loads(first["inputs"]) if _none(first["inputs"]) else []:
-                heads[i["data_id"]] = [i.get("head_version"), i.get("t")]
-        for r in pdf.itertuples(index=False):
-            cur = heads.get(r.data_id)
-            if cur is None or cur[0] is None or int(r.version) > int(cur[0]):
-                heads[r.data_id] = [int(r.version), None if pd.isna(r.t) else int(r.t)]
-        aliases = json.loads(first["inputs"]) if _none(first["inputs"]) else []
-        le = _none(first["last_executed"])
-        le_us = None if le is None else int(pd.Timestamp(le).value // 1000)
-        fresh = [heads.get(i["data_id"], [None, None])[1] for i in aliases]
-        n_fresh = sum(1 for t in fresh if t is not None and le_us is not None and t > le_us)
-        policy = int(first["policy"])
-        if le_us is None:
-            due = True
-        elif policy == POLICY_ANY_INPUT:
-            due = n_fresh > 0
-        else:
-            due = n_fresh == len(aliases)
-        times = [t for t in fresh if t is not None]
-        fired = pd.Timestamp(max(times), unit="us") if times else None
-        evaluations += 1
-        state.update((json.dumps(heads), evaluations))
-        yield pd.DataFrame([(key[0], policy, fired, due, evaluations)], columns=FIRING.fieldNames())
-
-    return rows.groupBy("flow_id").applyInPandasWithState(
-        fn, FIRING, FLOW_STATE, "append", GroupStateTimeout.NoTimeout
+def fired_flows(flows: DataFrame, firings: DataFrame) -> DataFrame:
+    """Flows with each earlier firing counted as an execution, so that only later changes make them due again."""
+    last = firings.groupBy("flow_id").agg(F.max("fired_at").alias("_at"), F.lit(True).alias("_fired"))
+    # a flow fired on inputs without any time has run all the same: every time is later than that
+    at = F.when(F.col("_fired"), F.coalesce(F.greatest("last_executed", "_at"), F.timestamp_seconds(F.lit(0))))
+    return flows.join(last, "flow_id", "left").withColumn("last_executed", F.coalesce(at, "last_executed")).select(
+        *flows.columns
     )
 
 
@@ -290,93 +160,27 @@ def run_due_flows(
     spark: SparkSession, versions_sink: str, flows: DataFrame, flow_inputs: DataFrame, versions: DataFrame,
     out_dir: str, available_now: bool = True, max_files: int | None = None,
 ):
-    """Fire ANY/ALL flows as the versioning stream commits new versions of their inputs."""
-    table = _static(spark, f"{out_dir}/flow_inputs", lambda: _flow_inputs_table(flows, flow_inputs, versions))
-    new = _source(spark, versions_sink, VERSION_ROWS, None, max_files)
-    return _start(fire_stream(new, flow_inputs, table), f"{out_dir}/firings", f"{out_dir}/checkpoints/firings",
-                  available_now)
-
+    """Fire ANY/ALL flows as the versioning stream commits new versions of their inputs → ``out_dir/firings``.
 
-def current_firings(firings: DataFrame) -> DataFrame:
-    """The latest evaluation of each flow, kept when it is due: the flows fired for the whole stream."""
-    last = firings.groupBy("flow_id").agg(F.max(F.struct("evaluation", "policy", "fired_at", "due")).alias("e"))
-    return last.filter("e.due").select("flow_id", F.col("e.policy").alias("policy"), F.col("e.fired_at").alias("fired_at"))
-
-
-INGEST_ROWS = T.StructType([
-    T.StructField("fetch_id", T.LongType()), T.StructField("data_id", T.StringType()),
-    T.StructField("outcome", T.StringType()), T.StructField("version", T.IntegerType()),
-    T.StructField("checksum", T.StringType()), T.StructField("size", T.LongType()),
-    T.StructField("file_format", T.StringType()), T.StructField("encoding", T.StringType()),
-    T.StructField("reason", T.StringType()),
-])
-INGEST_FULL = T.StructType(INGEST_ROWS.fields + [
-    T.StructField("fetched_at", T.TimestampType()), T.StructField("stored_seq", T.LongType()),
-    T.StructField("head_version", T.IntegerType()), T.StructField("body", T.BinaryType()),
-])
-
-
-def ingest_stream(payloads: DataFrame, heads: DataFrame) -> DataFrame:
-    """Outcomes of a stream of replies, committed per dataset in fetch order with per-dataset state.
-
-    Accepted rows keep their body so the same micro-batch can land it before
-    the version pointing at it is written.
+    A firing moves the flow's last execution to its newest input, so an ALL flow waits until every input has changed
+    again.
     """
-    s = ingest.screened(payloads)
-    d = s.select(
-        "fetch_id", "data_id", "reason", "fetched_at", F.md5("body").alias("checksum"),
-        F.octet_length("body").cast("bigint").alias("size"),
-        ingest.file_format_of(F.col("content_type")).alias("file_format"),
-        F.coalesce("charset", F.lit("utf-8")).alias("encoding"), "body",
-    ).join(heads, "data_id", "left")
-
-    def fn(key, chunks, state: GroupState):
-        rows = _rows(chunks, "fetch_id")
-        first = rows.iloc[0]
-        scan = ChangeScan(state, first, skip_at_or_below_stored=False)
-        stored = _none(first.get("stored_seq"))
-        head = _none(first.get("head_version"))
-        out = []
-        for r in rows.itertuples(index=False):
-            pos = int(r.fetch_id)
-            if scan.seen(pos):
-                continue
-            if _none(r.reason) is not None:
-                scan.last_pos = pos
-                out.append((pos, key[0], "failed", None, None, None, None, None, r.reason, r.fetched_at,
-                            stored, head, None))
-                continue
-            changed = scan.step(pos, _none(r.checksum))
-            version = scan.version if scan.version > 0 else None
-            out.append((pos, key[0], "new_version" if changed else "unchanged", version, r.checksum, int(r.size),
-                        _none(r.file_format), _none(r.encoding), None, r.fetched_at, stored, head, bytes(r.body)))
-        scan.save(state)
-        yield pd.DataFrame(out, columns=INGEST_FULL.fieldNames())
-
-    return d.groupBy("data_id").applyInPandasWithState(
-        fn, INGEST_FULL, CHANGE_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-
+    stored = _static(spark, f"{out_dir}/firing_heads", lambda: _heads(versions), ["data_id"])
 
-def _landing(b: DataFrame) -> DataFrame:
-    ok = b.filter(F.col("outcome") != "failed")
-    return ok.select(
-        ingest.landing_name(F.col("fetch_id"), F.col("checksum"), F.col("file_format")).alias("file_name"),
-        "fetch_id", "data_id", "checksum", "size", "body",
-    )
+    def step(batch: DataFrame, batch_id: int) -> list[BatchTable]:
+        arrived = batch.withColumn("version_id", F.lit(None).cast("string")).select(*HEAD_COLUMNS)
+        seen = _earlier(spark, f"{out_dir}/input_versions", batch_id, stored.schema)
+        fired = _earlier(spark, f"{out_dir}/firings", batch_id, FIRINGS)
+        due = staleness.fired_by_batch(fired_flows(flows, fired), flow_inputs, stored.unionByName(seen), arrived)
+        return [("input_versions", _heads(arrived), ["data_id"]), ("firings", due, ["flow_id"])]
 
+    return _start_batches(_new_versions(spark, versions_sink, max_files), out_dir, "firings", step, available_now)
 
-def _ingested_versions(b: DataFrame) -> DataFrame:
-    from strata.operators.versions import version_id_for
 
-    made = b.filter(F.col("outcome") == "new_version")
-    seq = F.coalesce("stored_seq", F.lit(0)) + (F.col("version") - F.coalesce("head_version", F.lit(0)))
-    return made.select(
-        version_id_for("data_id", F.lit("fetch"), "fetch_id").alias("version_id"), "data_id", "version",
-        seq.cast("long").alias("seq"), "checksum", F.col("fetched_at").alias("created_at"),
-        ingest.landing_name(F.col("fetch_id"), F.col("checksum"), F.col("file_format")).alias("file_name"),
-        F.col("file_format").alias("file_type"), "size", "encoding",
-    )
+def current_firings(firings: DataFrame) -> DataFrame:
+    """The latest firing of each flow."""
+    last = firings.groupBy("flow_id").agg(F.max(F.struct("fired_at", "policy")).alias("f"))
+    return last.select("flow_id", "f.policy", "f.fired_at")
 
 
 def run_ingest_payloads(
@@ -385,18 +189,26 @@ def run_ingest_payloads(
 ):
     """Ingest landing replies as a stream: land bodies, append versions, quarantine failures, record outcomes.
 
-    Tables under ``out_dir``: ``landing``, ``versions``, ``payload_failures`` and ``outcomes``.
+    Tables under ``out_dir``: ``landing``, ``versions``, ``payload_failures`` and ``outcomes``.  Replies of a dataset
+    follow each other batch by batch, and by ``fetch_id`` within one; a reply sent again is skipped.
     """
-    heads = _static(spark, f"{out_dir}/heads", lambda: _heads(versions))
-    pays = _source(spark, source, PAYLOADS, name, max_files)
-    tables = [
-        (f"{out_dir}/landing", _landing),
-        (f"{out_dir}/versions", _ingested_versions),
-        (f"{out_dir}/payload_failures",
-         lambda b: b.filter(F.col("outcome") == "failed").select("fetch_id", "data_id", "reason", "fetched_at")),
-        (f"{out_dir}/outcomes", lambda b: b.select(*INGEST_ROWS.fieldNames())),
-    ]
-    return _start_batches(ingest_stream(pays, heads), tables, f"{out_dir}/checkpoints/outcomes", available_now)
+    stored = _static(spark, f"{out_dir}/heads", lambda: _heads(versions), ["data_id"])
+
+    def step(batch: DataFrame, batch_id: int) -> list[BatchTable]:
+        history = stored.unionByName(
+            _earlier(spark, f"{out_dir}/versions", batch_id, versions.schema).select(*HEAD_COLUMNS)
+        )
+        described = materialize(ingest.descriptors(batch))
+        failed = described.filter(F.col("reason").isNotNull()).select("fetch_id", "data_id", "reason", "fetched_at")
+        return [
+            ("landing", ingest.landing_rows(batch), ["file_name"]),
+            ("versions", ingest.payload_versions(described, history), ["version_id"]),
+            ("payload_failures", failed, ["fetch_id"]),
+            ("outcomes", ingest.payload_outcomes(described, history), ["fetch_id"]),
+        ]
+
+    replies = _source(spark, source, PAYLOADS, name, max_files).dropDuplicates(["fetch_id"])
+    return _start_batches(replies, out_dir, "outcomes", step, available_now)
 
 
 def run_failure_report(
@@ -407,6 +219,7 @@ def run_failure_report(
     owners = _static(
         spark, f"{out_dir}/owners",
         lambda: flows.select("flow_id", F.when(F.col("email") != "", F.col("email")).alias("email")),
+        ["flow_id"],
     )
     env = _source(spark, source, TASK_RESULTS, name, max_files)
     failed = env.filter(F.col("status") == lineage.FAILED).select(
@@ -418,20 +231,6 @@ def run_failure_report(
     return _start(out, f"{out_dir}/failures", f"{out_dir}/checkpoints/failures", available_now)
 
 
-RECORD_ROWS = T.StructType([
-    T.StructField("run_id", T.LongType()), T.StructField("flow_id", T.StringType()),
-    T.StructField("role", T.StringType()), T.StructField("alias", T.StringType()),
-    T.StructField("data_id", T.StringType()), T.StructField("version", T.IntegerType()),
-    T.StructField("found", T.BooleanType()), T.StructField("created", T.BooleanType()),
-])
-RECORD_FULL = T.StructType(RECORD_ROWS.fields + [
-    T.StructField("checksum", T.StringType()), T.StructField("file_name", T.StringType()),
-    T.StructField("file_format", T.StringType()), T.StructField("size", T.LongType()),
-    T.StructField("created_at", T.TimestampType()), T.StructField("encoding", T.StringType()),
-    T.StructField("stored_seq", T.LongType()), T.StructField("head_version", T.IntegerType()),
-])
-
-
 def _valid_envelopes(env: DataFrame) -> DataFrame:
     """Succeeded envelopes without violations, checked row by row (no aggregation, stream-safe)."""
     from strata.functions.columns import is_integer_text, is_task_time
@@ -448,79 +247,6 @@ def _valid_envelopes(env: DataFrame) -> DataFrame:
     return env.filter((F.col("status") == lineage.SUCCEEDED) & ~bad_in & ~F.coalesce(bad_out, F.lit(False)))
 
 
-def record_stream(envelopes: DataFrame, heads: DataFrame, exact: DataFrame) -> DataFrame:
-    """Recorded run rows from a stream of envelopes: inputs resolved, outputs committed with state.
-
-    Output rows carry their typed file metadata, so the same micro-batch can
-    append the versions they create.
-    """
-    from strata.functions.columns import integer_text, parse_task_time
-
-    env = _valid_envelopes(envelopes).dropDuplicates(["run_id"])
-    none_s, none_l, none_t = F.lit(None).cast("string"), F.lit(None).cast("long"), F.lit(None).cast("timestamp")
-    ins = env.select("run_id", "flow_id", F.explode("input_data").alias("alias", "ref")).select(
-        "run_id", "flow_id", F.lit("input").alias("role"), "alias", F.col("ref.id").alias("data_id"),
-        F.col("ref.version").alias("given"), none_s.alias("checksum"), none_s.alias("file_name"),
-        none_s.alias("file_format"), none_l.alias("size"), none_t.alias("created_at"), none_s.alias("encoding"),
-    )
-    outs = env.select("run_id", "flow_id", "completed_at", F.explode("output_data").alias("alias", "o")).select(
-        "run_id", "flow_id", F.lit("output").alias("role"), "alias", F.col("o.id").alias("data_id"),
-        F.lit(None).cast("int").alias("given"), F.col("o.checksum").alias("checksum"),
-        F.col("o.file_bn").alias("file_name"), F.col("o.file_format").alias("file_format"),
-        integer_text(F.col("o.size")).alias("size"),
-        F.coalesce(parse_task_time(F.col("o.created_at")), F.col("completed_at")).alias("created_at"),
-        F.coalesce(F.col("o.encoding"), F.lit("utf-8")).alias("encoding"),
-    )
-    entries = ins.unionByName(outs).join(heads, "data_id", "left").join(
-        exact, (F.col("data_id") == F.col("x_data_id"))
-        & (F.coalesce(F.col("given"), F.col("head_version")) == F.col("x_version")), "left"
-    )
-
-    def fn(key, chunks, state: GroupState):
-        pdf = pd.concat(list(chunks), ignore_index=True).drop_duplicates(subset=["run_id", "role", "alias"])
-        pdf = pdf.sort_values(["run_id", "alias"], kind="stable")
-        out = []
-        meta = (None,) * 6
-        for r in pdf[pdf["role"] == "input"].itertuples(index=False):
-            given = _none(r.given)
-            head = _none(r.head_version)
-            version = int(given) if given is not None else (int(head) if head is not None else None)
-            out.append((int(r.run_id), r.flow_id, "input", r.alias, key[0], version, _none(r.x_version) is not None,
-                        None) + meta + (None, None))
-        outputs = pdf[pdf["role"] == "output"]
-        if len(outputs):
-            first = outputs.iloc[0]
-            scan = ChangeScan(state, first, skip_at_or_below_stored=False)
-            last_run = scan.last_pos
-            for r in outputs.itertuples(index=False):
-                if last_run is not None and int(r.run_id) <= last_run:
-                    continue
-                changed = scan.step(int(r.run_id), _none(r.checksum))
-                out.append((int(r.run_id), r.flow_id, "output", r.alias, key[0],
-                            scan.version if scan.version > 0 else None, True, bool(changed),
-                            _none(r.checksum), _none(r.file_name), _none(r.file_format), _none(r.size),
-                            _none(r.created_at), _none(r.encoding), _none(first.get("stored_seq")),
-                            _none(first.get("head_version"))))
-            scan.save(state)
-        yield pd.DataFrame(out, columns=RECORD_FULL.fieldNames())
-
-    return entries.groupBy("data_id").applyInPandasWithState(
-        fn, RECORD_FULL, CHANGE_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-
-
-def _run_versions(b: DataFrame) -> DataFrame:
-    from strata.operators.versions import version_id_for
-
-    made = b.filter((F.col("role") == "output") & F.col("created"))
-    seq = F.coalesce("stored_seq", F.lit(0)) + (F.col("version") - F.coalesce("head_version", F.lit(0)))
-    return made.select(
-        version_id_for("data_id", F.lit("run"), "run_id", "alias").alias("version_id"), "data_id", "version",
-        seq.cast("long").alias("seq"), "checksum", "created_at", "file_name", F.col("file_format").alias("file_type"),
-        "size", "encoding",
-    )
-
-
 def run_record_task_results(
     spark: SparkSession, source: str, versions: DataFrame, out_dir: str, name: str | None = None,
     max_files: int | None = None, available_now: bool = True,
@@ -529,20 +255,25 @@ def run_record_task_results(
 
     Tables under ``out_dir``: ``versions``, ``records`` (one row per run, role and
     alias) and ``runs``.  Invalid envelopes go to ``envelope_violations`` through
-    ``run_envelope_quarantine``.
+    ``run_envelope_quarantine``.  Runs may finish in any order; each is recorded once.
     """
-    heads = _static(spark, f"{out_dir}/heads", lambda: _heads(versions))
-    exact = _static(
-        spark, f"{out_dir}/exact",
-        lambda: versions.select(F.col("data_id").alias("x_data_id"), F.col("version").alias("x_version")).distinct(),
+    stored = _static(
+        spark, f"{out_dir}/history", lambda: versions.select(*HEAD_COLUMNS, "file_name", "encoding"), ["version_id"]
     )
-    env = _source(spark, source, TASK_RESULTS, name, max_files)
-    tables = [
-        (f"{out_dir}/versions", _run_versions),
-        (f"{out_dir}/records", lambda b: b.select(*RECORD_ROWS.fieldNames())),
-        (f"{out_dir}/runs", lambda b: b.select("run_id", "flow_id").distinct()),
-    ]
-    return _start_batches(record_stream(env, heads, exact), tables, f"{out_dir}/checkpoints/records", available_now)
+
+    def step(batch: DataFrame, batch_id: int) -> list[BatchTable]:
+        made = _earlier(spark, f"{out_dir}/versions", batch_id, versions.schema)
+        history = stored.select(*HEAD_COLUMNS).unionByName(made.select(*HEAD_COLUMNS))
+        ins, outs = lineage.recorded_runs(batch, stored, history)
+        outs = materialize(outs)
+        return [
+            ("versions", lineage.new_run_versions(outs, history), ["version_id"]),
+            ("records", lineage.run_rows(ins, outs), ["run_id", "role", "alias"]),
+            ("runs", batch.select("run_id", "flow_id"), ["run_id"]),
+        ]
+
+    returned = _valid_envelopes(_source(spark, source, TASK_RESULTS, name, max_files)).dropDuplicates(["run_id"])
+    return _start_batches(returned, out_dir, "records", step, available_now)
 
 
 def run_envelope_quarantine(

@@ -1,5 +1,6 @@
 """Streams equal their batch forms over several micro-batches and across a restart."""
 
+import datetime as dt
 import os
 import shutil
 import tempfile
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from strata.operators import ingest, lineage, search, staleness
 from strata.operators import versions as V
+from strata.schemas import FLOW_INPUTS, FLOWS, PAYLOADS, TASK_RESULTS, VERSIONS
 from strata.sources.tables import Catalog
 from strata.streaming import jobs as S
 
@@ -64,7 +66,7 @@ def test_versioning_stream_across_restart(spark, folder):
     S.run_commit_observations(spark, src, cat.versions, out, max_files=1).awaitTermination()
     land(paths, src, 4)
     S.run_commit_observations(spark, src, cat.versions, out, max_files=1).awaitTermination()
-    got = spark.read.parquet(f"{out}/versions")
+    got = spark.read.parquet(f"{out}/versions").drop("batch_id")
     assert same(got, V.commit_observations(cat.versions, cat.observations))
 
     S.run_search_documents(spark, f"{out}/versions", cat.datasets, cat.tag_links, cat.flow_outputs, out).awaitTermination()
@@ -109,41 +111,80 @@ def test_ingest_and_record_streams_across_restart(spark, folder):
     assert same(spark.read.parquet(f"{out}/r/envelope_violations"), lineage.envelope_violations(cat.task_results))
 
 
-def test_late_head_withdraws_an_earlier_firing(spark):
-    import datetime as dt
+def test_lower_ids_in_later_batches_are_kept(spark):
+    """Replies and runs arrive out of order, and some arrive again: each gets exactly one outcome."""
+    t0 = dt.datetime(2025, 1, 1)
+    work = tempfile.mkdtemp(prefix="strata-order-")
+    no_versions = spark.createDataFrame([], VERSIONS)
+
+    def reply(fetch_id, body):
+        return (fetch_id, "d", "u", t0, 200, "text/csv", None, bytearray(body))
+
+    def run(run_id, checksum):
+        return {"run_id": run_id, "flow_id": "f", "status": "SUCCEEDED", "submitted_at": t0, "input_data": {},
+                "output_data": {"o": {"id": "e", "file_bn": f"n{run_id}", "checksum": checksum}}}
+
+    replies = [[reply(7, b"x")], [reply(5, b"y"), reply(7, b"x")], [reply(6, b"y")]]
+    runs = [[run(7, "x")], [run(5, "y"), run(7, "x")], [run(6, "y")]]
+    for kind, batches, schema in (("p", replies, PAYLOADS), ("r", runs, TASK_RESULTS)):
+        parts = [os.path.join(work, f"{kind}{i}") for i in range(3)]
+        for path, rows in zip(parts, batches):
+            spark.createDataFrame(rows, schema).coalesce(1).write.parquet(path)
+        land(parts, os.path.join(work, kind), 3)
+    out = os.path.join(work, "out")
+    S.run_ingest_payloads(spark, os.path.join(work, "p"), no_versions, f"{out}/i", max_files=1).awaitTermination()
+    S.run_record_task_results(spark, os.path.join(work, "r"), no_versions, f"{out}/r", max_files=1).awaitTermination()
+    got = spark.read.parquet(f"{out}/i/outcomes").select("fetch_id", "outcome", "version").collect()
+    assert sorted(map(tuple, got)) == [(5, "new_version", 2), (6, "unchanged", 2), (7, "new_version", 1)]
+    got = spark.read.parquet(f"{out}/r/records").select("run_id", "created", "version").collect()
+    assert sorted(map(tuple, got)) == [(5, True, 2), (6, False, 2), (7, True, 1)]
+    assert sorted(r.run_id for r in spark.read.parquet(f"{out}/r/runs").collect()) == [5, 6, 7]
+
+
+def test_batch_cut_short_is_completed(spark):
+    """A crash may leave some files of a batch; its replay adds only the missing rows."""
+    cat = Catalog(spark, root("sf0.001"))
+    want = V.commit_observations(cat.versions, cat.observations)
+    work = tempfile.mkdtemp(prefix="strata-crash-")
+    src, out = os.path.join(work, "landing"), os.path.join(work, "out")
+    cat.observations.coalesce(1).write.parquet(os.path.join(work, "part"))
+    land([os.path.join(work, "part")], src, 1)
+    want.filter("version % 2 = 0").write.parquet(f"{out}/versions/batch_id=0")
+    S.run_commit_observations(spark, src, cat.versions, out).awaitTermination()
+    assert same(spark.read.parquet(f"{out}/versions").drop("batch_id"), want)
 
-    from strata.schemas import FLOW_INPUTS, FLOWS, VERSIONS
 
+def test_flow_waits_for_changes_after_its_last_firing(spark):
     t0 = dt.datetime(2025, 1, 1)
+
+    def at(hours):
+        return t0 + dt.timedelta(hours=hours)
+
     flows = spark.createDataFrame(
-        [("any", "fn", "{}", None, None, None, 2, t0 + dt.timedelta(hours=10), "ep", "h1", t0),
-         ("all", "fn", "{}", None, None, None, 3, t0 + dt.timedelta(hours=10), "ep", "h2", t0),
-         ("any2", "fn", "{}", None, None, None, 2, t0 + dt.timedelta(hours=10), "ep", "h3", t0)], FLOWS,
-    )
-    ins = spark.createDataFrame(
-        [("any", "a", "x", None), ("all", "a", "x", None), ("any2", "a", "x", None), ("any2", "b", "y", None)],
-        FLOW_INPUTS,
+        [("any", "fn", "{}", None, None, None, 2, at(10), "ep", "h1", t0),
+         ("all", "fn", "{}", None, None, None, 3, at(10), "ep", "h2", t0),
+         ("new", "fn", "{}", None, None, None, 3, None, "ep", "h3", t0)], FLOWS,
     )
+    ins = spark.createDataFrame([(f, d, d, None) for f in ("any", "all", "new") for d in ("a", "b")], FLOW_INPUTS)
     stored = spark.createDataFrame(
-        [("va1", "a", 1, 1, "c1", t0, None, None, None, None),
-         ("vb1", "b", 1, 1, "c1", t0 + dt.timedelta(hours=20), None, None, None, None)], VERSIONS,
+        [("va1", "a", 1, 1, "c1", t0, None, None, None, None), ("vb1", "b", 1, 1, "c1", at(12), None, None, None, None)],
+        VERSIONS,
     )
     work = tempfile.mkdtemp(prefix="strata-fire-")
     sink = os.path.join(work, "versions")
-    # first batch: a gets a fresh head; second batch: a gets a later number with an earlier time
-    batches = [[("a", 2, 2, "c2", t0 + dt.timedelta(hours=15), None, None, None, None)],
-               [("a", 3, 3, "c3", t0 + dt.timedelta(hours=5), None, None, None, None)]]
-    for i, rows in enumerate(batches):
-        part = os.path.join(work, f"b{i}")
-        spark.createDataFrame(rows, S.VERSION_ROWS).coalesce(1).write.parquet(part)
-        land([part], sink, 1) if i == 0 else land([os.path.join(work, "b0"), part], sink, 2)
-    S.run_due_flows(spark, sink, flows, ins, stored, os.path.join(work, "out"), max_files=1).awaitTermination()
-    firings = spark.read.parquet(os.path.join(work, "out", "firings"))
-    assert firings.count() == 6
-    assert {r.flow_id for r in firings.filter("evaluation = 1 AND due").collect()} == {"any", "all", "any2"}
-    fired = {r.flow_id: (r.policy, r.fired_at) for r in S.current_firings(firings).collect()}
-    new = spark.createDataFrame(batches[0] + batches[1], S.VERSION_ROWS)
-    want = {r.flow_id: (r.policy, r.fired_at) for r in staleness.fired_by_batch(flows, ins, stored, new).collect()}
-    assert fired == want
-    # the late head of a is not fresh, so only the flow with another fresh input stays fired
-    assert fired == {"any2": (2, t0 + dt.timedelta(hours=20))}
+    # a changes, a changes again, a version of a comes with an old time, then b changes too
+    arrivals = [("a", 2, 15), ("a", 3, 20), ("a", 4, 5), ("b", 2, 25), ("a", 5, 30)]
+    parts = [os.path.join(work, f"b{i}") for i in range(len(arrivals))]
+    for part, (data_id, version, hours) in zip(parts, arrivals):
+        row = (data_id, version, version, f"c{version}", at(hours), None, None, None, None)
+        spark.createDataFrame([row], S.VERSION_ROWS).coalesce(1).write.parquet(part)
+    out = os.path.join(work, "out")
+    for upto in (2, 5):  # stopped and started again in between
+        land(parts, sink, upto)
+        S.run_due_flows(spark, sink, flows, ins, stored, out, max_files=1).awaitTermination()
+    fired = spark.read.parquet(f"{out}/firings")
+    assert sorted((r.batch_id, r.flow_id, r.fired_at) for r in fired.collect()) == [
+        (0, "all", at(15)), (0, "any", at(15)), (0, "new", at(15)), (1, "any", at(20)), (3, "any", at(25)),
+        (4, "all", at(30)), (4, "any", at(30)), (4, "new", at(30)),
+    ]
+    assert {r.fired_at for r in S.current_firings(fired).collect()} == {at(30)}
