@@ -1,8 +1,8 @@
 """Analyses: run a user function once per task on the rows of its resolved input versions.
 
 A task is one element of a flow's parameter sweep.  Its inputs resolve to
-exact versions (pinned, or the head); a version's rows are the records of the
-landed reply whose body has the version's checksum.  Rows are brought to their
+exact versions (pinned, or the head); a version's rows are the records of its
+own landed file, which must still have the version's checksum.  Rows are brought to their
 tasks by a join on (data_id, version) and each task's rows are handed to the
 user function as one pandas frame by ``groupBy(task).applyInPandas`` — the
 group is bounded by the size of the task's input versions, never by a table.
@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.operators.catalog import resolve
-from strata.functions.columns import file_format_of
 from strata.functions.materialize import materialize
-from strata.operators.ingest import charset_used, csv_records, decoded_text, json_records
+from strata.operators.ingest import ingestion_versions, landing_rows
+from strata.operators.landed import read_stored_versions, standing_versions
 from strata.operators.versions import sequence_changes, stored_heads
 
 TaskFunction = Callable[[pd.DataFrame, dict], pd.DataFrame]
@@ -42,60 +42,24 @@ def task_inputs(tasks: DataFrame, versions: DataFrame) -> DataFrame:
     return r.select(*TASK_KEY, "alias", "data_id", F.col("version").cast("int").alias("version"), "found")
 
 
-def accepted_texts(payloads: DataFrame) -> DataFrame:
-    """Accepted replies with checksum, format, fetch time and decoded text (the one pass over bodies)."""
-    ok = payloads.filter((F.col("status") >= 200) & (F.col("status") <= 299))
-    text = decoded_text(F.col("body"), charset_used(F.col("charset")))
-    return ok.select(
-        "data_id", "fetch_id", "fetched_at", F.md5("body").alias("checksum"),
-        file_format_of(F.col("content_type")).alias("file_format"), text.alias("text"),
-    ).filter(F.col("text").isNotNull())
+def input_rows(tasks: DataFrame, versions: DataFrame, files: DataFrame) -> DataFrame:
+    """Records of the versions that ``tasks`` read, each from its own landed file, keyed by (data_id, version).
 
-
-def _records(texts: DataFrame) -> DataFrame:
-    """Records of CSV and JSON texts keyed by fetch_id."""
-    t = texts.select("fetch_id", "file_format", "text", F.lit(None).cast("string").alias("data_id"))
-    recs = csv_records(t.filter(F.col("file_format") == ".csv"))
-    return recs.unionByName(json_records(t.filter(F.col("file_format") == ".json"))).drop("data_id")
-
-
-def version_rows(versions: DataFrame, payloads: DataFrame) -> DataFrame:
-    """Records of stored versions, read from the accepted reply whose body has the version's checksum."""
-    texts = materialize(accepted_texts(payloads))
-    first = texts.groupBy("data_id", "checksum").agg(
-        F.min_by(F.struct("fetch_id", "file_format", "text"), F.col("fetch_id")).alias("p")
-    ).select("data_id", "checksum", "p.*")
-    v = versions.select("data_id", "version", "checksum").join(first, ["data_id", "checksum"])
-    return v.select("data_id", "version", "fetch_id").join(_records(first.select("fetch_id", "file_format", "text")),
-                                                           "fetch_id")
+    Only the files of those versions are decoded.  A version without a readable file gives no rows
+    (``landed.unreadable_versions`` names the reason).
+    """
+    read = task_inputs(tasks, versions).select("data_id", "version").distinct()
+    wanted = standing_versions(versions).join(read, ["data_id", "version"], "left_semi")
+    return read_stored_versions(wanted, files).drop("version_id")
 
 
-def input_rows(versions: DataFrame, payloads: DataFrame) -> DataFrame:
-    """Rows of stored versions: by checksum match, else the latest accepted reply stands for the head.
+def with_replies(versions: DataFrame, payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The history once the accepted replies are committed, and the files that they land.
 
-    A source whose replies were committed outside this catalog (so no stored
-    checksum equals a landed body) is read from its newest accepted reply,
-    labelled with the dataset's head version.
+    The new versions are kept in the shared checkpoint folder, since heads, inputs and files are all looked up in them.
     """
-    from strata.operators.versions import latest_versions
-
-    texts = materialize(accepted_texts(payloads))
-    first = texts.groupBy("data_id", "checksum").agg(
-        F.min_by(F.struct("fetch_id", "file_format", "text"), F.col("fetch_id")).alias("p")
-    ).select("data_id", "checksum", "p.*")
-    by_checksum = versions.select("data_id", "version", "checksum").join(first, ["data_id", "checksum"]).select(
-        "data_id", "version", "fetch_id", "file_format", "text"
-    )
-    heads = latest_versions(versions).select("data_id", "version")
-    newest = texts.groupBy("data_id").agg(
-        F.max_by(F.struct("fetch_id", "file_format", "text"), F.struct("fetched_at", "fetch_id")).alias("p")
-    ).select("data_id", "p.*")
-    stand_in = newest.join(heads, "data_id").join(
-        by_checksum.select("data_id", "version").distinct(), ["data_id", "version"], "left_anti"
-    ).select("data_id", "version", "fetch_id", "file_format", "text")
-    chosen = by_checksum.unionByName(stand_in)
-    recs = _records(chosen.select("fetch_id", "file_format", "text").dropDuplicates(["fetch_id"]))
-    return chosen.select("data_id", "version", "fetch_id").join(recs, "fetch_id")
+    new = materialize(ingestion_versions(payloads, versions))
+    return versions.unionByName(new), landing_rows(payloads).select("file_name", "body")
 
 
 def apply_tasks(tasks: DataFrame, rows: DataFrame, versions: DataFrame, fn: TaskFunction,
@@ -200,7 +164,7 @@ def output_fingerprints(outputs: DataFrame, key: list[str]) -> DataFrame:
     )
 
 
-def analyse(tasks: DataFrame, versions: DataFrame, payloads: DataFrame, flow_outputs: DataFrame,
+def analyse(tasks: DataFrame, versions: DataFrame, files: DataFrame, flow_outputs: DataFrame,
             fn: TaskFunction | None = None, schema: T.StructType | None = None,
             transform: "FrameFunction | None" = None) -> DataFrame:
     """Run due tasks and commit their outputs: one row per (task, output dataset) with version and outcome.
@@ -208,13 +172,13 @@ def analyse(tasks: DataFrame, versions: DataFrame, payloads: DataFrame, flow_out
     The analysis is either a per-task pandas function ``fn`` with its output
     ``schema``, or a DataFrame ``transform`` over all tasks' rows (see
     ``apply_tasks_frame``).  Each task's output table is fingerprinted and
-    committed to every output dataset of its flow in (flow_id, task_no) order
-    against the stored head.
+    committed to every output dataset of its flow after its stored
+    head, in an order that depends on the flow and task alone.
     """
     # The task list and the fingerprints are materialised: the ordered commit reads its
     # input several times and the user function must run once per task, not once per read.
     tasks = materialize(tasks)
-    rows = input_rows(versions, payloads)
+    rows = input_rows(tasks, versions, files)
     if transform is not None:
         out = apply_tasks_frame(tasks, rows, versions, transform)
     else:
@@ -226,11 +190,13 @@ def analyse(tasks: DataFrame, versions: DataFrame, payloads: DataFrame, flow_out
         F.coalesce("rows", F.lit(0)).alias("rows"), F.coalesce("size", F.lit(0)).cast("bigint").alias("size"),
     ))
     targets = prints.join(flow_outputs.select("flow_id", "data_id").distinct(), "flow_id")
-    # Arrival order of task outputs within a dataset: flows in id order, tasks in sweep order.
+    # Task outputs arrive together, so any repeatable order will do.  A 40-bit hash of the flow spreads the outputs of a
+    # dataset with very many producers over the scan's buckets; a flow's tasks stay in sweep order.
+    place = F.pmod(F.xxhash64("flow_id"), F.lit(1 << 40))
     arrival = F.concat(F.col("flow_id"), F.lit("#"), F.lpad(F.col("task_no").cast("string"), 10, "0"))
     committed = sequence_changes(
-        targets.select("data_id", "checksum", F.lit(0).cast("long").alias("_pos"), arrival.alias("_arrival"),
-                       "flow_id", "task_no", "rows", "size"),
+        targets.select("data_id", "checksum", place.alias("_pos"), arrival.alias("_arrival"), "flow_id", "task_no", "rows",
+                       "size"),
         stored_heads(versions), "_pos", tiebreak="_arrival", skip_stored=False,
     )
     return committed.select(

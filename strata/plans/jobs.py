@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from strata.functions.materialize import materialize
 from strata.operators import analysis, catalog, flows as flow_ops, graph, ingest, landed, lineage, monitoring, search, staleness, stats
 from strata.operators import versions as V
+from strata.schemas import POLICY_ALL_INPUT, POLICY_ANY_INPUT, POLICY_TIMER
 from strata.sources.tables import Catalog
 
 # The moment at which schedules are evaluated.
@@ -479,26 +480,25 @@ def apply_tasks(spark: SparkSession, root: str) -> DataFrame:
     """Run ``fn(rows_of_task, kwargs)`` once per task; each output row is tagged with its task."""
     c = _cat(spark, root)
     tasks = flow_ops.expand_tasks(c.flows, c.flow_inputs, c.flow_outputs)
-    rows = analysis.input_rows(c.versions, c.payloads)
-    return analysis.apply_tasks(tasks, rows, c.versions, analysis.area_totals, analysis.AREA_TOTALS)
-
-
-def due_tasks(spark: SparkSession, root: str) -> DataFrame:
-    """Tasks of the analysis flows (TIMER, ANY, ALL) that are due at the schedule time."""
-    c = _cat(spark, root)
-    due = staleness.schedule_due_flows(c.flows, c.flow_inputs, c.versions, SCHEDULE_AS_OF).filter(
-        F.col("policy").isin(1, 2, 3)
-    )
-    tasks = flow_ops.expand_tasks(c.flows, c.flow_inputs, c.flow_outputs)
-    return tasks.join(due.select("flow_id"), "flow_id", "left_semi")
+    versions, files = analysis.with_replies(c.versions, c.payloads)
+    rows = analysis.input_rows(tasks, versions, files)
+    return analysis.apply_tasks(tasks, rows, versions, analysis.area_totals, analysis.AREA_TOTALS)
 
 
 def analyse_due_flows(spark: SparkSession, root: str) -> DataFrame:
-    """Run due tasks and commit their outputs: one row per (task, output dataset) with version and outcome."""
+    """Commit the fetched replies, run the tasks that are due then, and commit what they return.
+
+    One row per task and output dataset, with the version it made or repeats.
+    """
     c = _cat(spark, root)
-    return analysis.analyse(
-        due_tasks(spark, root), c.versions, c.payloads, c.flow_outputs, transform=analysis.area_totals_frame
+    versions, files = analysis.with_replies(c.versions, c.payloads)
+    due = staleness.schedule_due_flows(c.flows, c.flow_inputs, versions, SCHEDULE_AS_OF).filter(
+        F.col("policy").isin(POLICY_TIMER, POLICY_ANY_INPUT, POLICY_ALL_INPUT)
+    )
+    tasks = flow_ops.expand_tasks(c.flows, c.flow_inputs, c.flow_outputs).join(
+        due.select("flow_id"), "flow_id", "left_semi"
     )
+    return analysis.analyse(tasks, versions, files, c.flow_outputs, transform=analysis.area_totals_frame)
 
 
 # --- operations -------------------------------------------------------------------------------
