@@ -24,8 +24,8 @@ from pyspark.sql import types as T
 from strata.operators.catalog import resolve
 from strata.functions.materialize import materialize
 from strata.operators.ingest import ingestion_versions, landing_rows
-from strata.operators.landed import read_stored_versions, standing_versions
-from strata.operators.versions import sequence_changes, stored_heads
+from strata.operators.landed import MISSING, read_stored_versions, standing_versions, stored_texts
+from strata.operators.versions import latest_versions, sequence_changes, stored_heads
 
 TaskFunction = Callable[[pd.DataFrame, dict], pd.DataFrame]
 
@@ -233,3 +233,31 @@ def area_totals_frame(rows: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("records"), F.sum("cases").alias("cases"), F.sum("deaths").alias("deaths"),
         F.sum("tests").alias("tests"),
     )
+
+
+def apply_tasks_landed(tasks: DataFrame, heads: DataFrame, landed: DataFrame, files: DataFrame,
+                       fn: FrameFunction) -> DataFrame:
+    """Run an analysis on the landed files of each task's inputs: one row per task and input with what ``fn`` returns.
+
+    ``heads`` holds at least the newest version of each dataset, ``landed`` the versions whose files were kept.  ``fn``
+    gets the records tagged as in ``apply_tasks_frame`` and returns rows keyed by task and alias.  ``reason`` tells why
+    an input could not be read; its results are NULL.
+    """
+    newest = latest_versions(heads, []).select("data_id", F.col("version").alias("_head"))
+    ins = tasks.select(*TASK_KEY, "kwargs", F.explode("inputs").alias("i")).select(
+        *TASK_KEY, "kwargs", "i.alias", "i.data_id", F.col("i.version").alias("_pinned")
+    ).join(newest, "data_id", "left")
+    ins = materialize(ins.select(*TASK_KEY, "alias", "kwargs", "data_id", F.coalesce("_pinned", "_head").alias("version")))
+    key = ["data_id", "version"]
+    wanted = standing_versions(landed).join(ins.select(*key).distinct(), key, "left_semi")
+    state = stored_texts(wanted, files).select(*key, F.coalesce("reason", F.lit("")).alias("_state"))
+    results = fn(ins.join(read_stored_versions(wanted, files).drop("version_id"), key))
+    reason = F.coalesce("_state", F.lit(MISSING))
+    return ins.join(state, key, "left").withColumn("reason", F.when(reason != "", reason)).drop("_state").join(
+        results, [*TASK_KEY, "alias"], "left"
+    )
+
+
+def input_totals(rows: DataFrame) -> DataFrame:
+    """An analysis: per task and input, the number of records and the sum of their cases."""
+    return rows.groupBy(*TASK_KEY, "alias").agg(F.count(F.lit(1)).alias("records"), F.sum("cases").alias("cases"))

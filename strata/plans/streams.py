@@ -9,7 +9,9 @@ it processes every file present and stops.  The same functions in
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from strata.operators.analysis import input_totals
 from strata.session import run_dir
 from strata.sources.tables import Catalog
 from strata.streaming import jobs as S
@@ -48,6 +50,20 @@ def stream_due_flows(spark: SparkSession, root: str) -> DataFrame:
     return S.current_firings(spark.read.parquet(f"{out}/firings"))
 
 
+def stream_apply_tasks(spark: SparkSession, root: str) -> DataFrame:
+    """Records and cases of each input of the tasks that landed versions make due."""
+    cat = Catalog(spark, root)
+    out = run_dir(spark, "stream_apply_tasks")
+    _finish(S.run_apply_tasks(
+        spark, root, lambda: cat.landed_files, cat.flows, cat.flow_inputs, cat.versions, input_totals, out,
+        name="landed_versions",
+    ))
+    return spark.read.parquet(f"{out}/task_outputs").select(
+        "flow_id", "task_no", "alias", "kwargs", "data_id", "version", F.col("reason").isNull().alias("readable"),
+        F.coalesce("records", F.lit(0)).cast("long").alias("records"), "cases",
+    )
+
+
 def stream_ingest_payloads(spark: SparkSession, root: str) -> DataFrame:
     cat = Catalog(spark, root)
     out = run_dir(spark, "stream_ingest_payloads")

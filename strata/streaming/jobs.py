@@ -24,10 +24,11 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from strata.functions.materialize import materialize
-from strata.operators import ingest, lineage, staleness
+from strata.operators import analysis, ingest, lineage, staleness
 from strata.operators import versions as V
+from strata.operators.flows import flow_input_arrays, flow_tasks
 from strata.operators.search import dataset_documents, document_columns
-from strata.schemas import OBSERVATIONS, PAYLOADS, TASK_RESULTS
+from strata.schemas import OBSERVATIONS, PAYLOADS, TASK_RESULTS, VERSIONS
 from strata.sources.sinks import append_new, finished
 
 VERSION_ROWS = T.StructType([
@@ -177,6 +178,36 @@ def run_due_flows(
     return _start_batches(_new_versions(spark, versions_sink, max_files), out_dir, "firings", step, available_now)
 
 
+def run_apply_tasks(
+    spark: SparkSession, source: str, read_files: Callable[[], DataFrame], flows: DataFrame, flow_inputs: DataFrame,
+    versions: DataFrame, fn: analysis.FrameFunction, out_dir: str, name: str | None = None,
+    max_files: int | None = None, available_now: bool = True,
+):
+    """Run the tasks of the flows that newly landed versions make due, on the exact records of their inputs.
+
+    Tables under ``out_dir``: ``task_outputs`` (one row per task and input, with the reason if it could not be read) and
+    ``firings``.  ``read_files`` opens the landing store anew for each batch, since files land while the stream runs.
+    ``fn`` is described at ``analysis.apply_tasks_landed``.
+    """
+    stored = _static(spark, f"{out_dir}/heads", lambda: _heads(versions), ["data_id"])
+    sweeps = flow_tasks(flows).join(flow_input_arrays(flow_inputs), "flow_id")
+
+    def step(batch: DataFrame, batch_id: int) -> list[BatchTable]:
+        landed = _earlier(spark, f"{out_dir}/landed", batch_id, VERSIONS)
+        fired = _earlier(spark, f"{out_dir}/firings", batch_id, FIRINGS)
+        before = stored.unionByName(landed.select(*HEAD_COLUMNS))
+        due = materialize(staleness.fired_by_batch(fired_flows(flows, fired), flow_inputs, before, batch))
+        outputs = analysis.apply_tasks_landed(
+            sweeps.join(due, "flow_id", "left_semi"), before.unionByName(batch.select(*HEAD_COLUMNS)),
+            landed.unionByName(batch), read_files(), fn,
+        )
+        return [("landed", batch, ["version_id"]), ("task_outputs", outputs, ["flow_id", "task_no", "alias"]),
+                ("firings", due, ["flow_id"])]
+
+    arrived = _source(spark, source, VERSIONS, name, max_files).dropDuplicates(["version_id"])
+    return _start_batches(arrived, out_dir, "task_outputs", step, available_now)
+
+
 def current_firings(firings: DataFrame) -> DataFrame:
     """The latest firing of each flow."""
     last = firings.groupBy("flow_id").agg(F.max(F.struct("fired_at", "policy")).alias("f"))
