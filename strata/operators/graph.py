@@ -42,27 +42,24 @@ def closure(edges: DataFrame, seeds: DataFrame | None = None, max_rounds: int |
     when omitted.  A root on a cycle reaches itself with the cycle's length.
 
     Each round's new pairs are checkpointed once; the visited set is the union
-    of those checkpoints, so no round rewrites what earlier rounds found.
+    of those checkpoints, so no round rewrites what earlier rounds found, and
+    one anti-join against it drops the pairs already reached.
     """
     e = _cut(edges.select("src", "dst").distinct())
     roots = e.select(F.col("src").alias("root")).distinct() if seeds is None else seeds.select("root").distinct()
     frontier = roots.join(e, roots["root"] == e["src"]).select("root", F.col("dst").alias("node"))
     frontier = _cut(frontier.distinct().withColumn("depth", F.lit(1)))
-    layers = [frontier]
+    reached = frontier
     depth = 1
     while not frontier.isEmpty():
         if max_rounds is not None and depth >= max_rounds:
             break
         depth += 1
         step = frontier.join(e, frontier["node"] == e["src"]).select("root", F.col("dst").alias("node")).distinct()
-        for seen in layers:
-            step = step.join(seen.select("root", "node"), ["root", "node"], "left_anti")
-        frontier = _cut(step.withColumn("depth", F.lit(depth)))
-        layers.append(frontier)
-    out = layers[0]
-    for layer in layers[1:]:
-        out = out.unionByName(layer)
-    return out
+        fresh = step.join(reached.select("root", "node"), ["root", "node"], "left_anti")
+        frontier = _cut(fresh.withColumn("depth", F.lit(depth)))
+        reached = reached.unionByName(frontier)
+    return reached
 
 
 def dataset_reachability(flow_inputs: DataFrame, flow_outputs: DataFrame) -> DataFrame:
@@ -80,17 +77,24 @@ def upstream_sources(flow_inputs: DataFrame, flow_outputs: DataFrame, datasets:
     )
 
 
-def dependency_cycles(flow_inputs: DataFrame, flow_outputs: DataFrame) -> DataFrame:
-    """Datasets that can reach themselves, with the least cycle length.
+def _cycle_core(edges: DataFrame) -> DataFrame:
+    """The edges left when nodes without a way in or without a way out are removed over and over.
 
-    Only nodes with both an incoming and an outgoing edge can lie on a cycle,
-    and the walk is seeded from those alone.
+    Every cycle survives; chains that lead into or out of one nearly all go, which spares the walk their pairs.
     """
-    e = dataset_edges(flow_inputs, flow_outputs)
-    both = e.select(F.col("src").alias("root")).distinct().join(
-        e.select(F.col("dst").alias("root")).distinct(), "root"
-    )
-    reach = closure(e, seeds=both)
+    core = _cut(edges)
+    left, before = core.count(), None
+    while left != before:
+        entered = core.select(F.col("dst").alias("src")).distinct()
+        leaving = core.select(F.col("src").alias("dst")).distinct()
+        core = _cut(core.join(entered, "src", "left_semi").join(leaving, "dst", "left_semi").select("src", "dst"))
+        left, before = core.count(), left
+    return core
+
+
+def dependency_cycles(flow_inputs: DataFrame, flow_outputs: DataFrame) -> DataFrame:
+    """Datasets that can reach themselves, with the least cycle length."""
+    reach = closure(_cycle_core(dataset_edges(flow_inputs, flow_outputs)))
     return reach.filter(F.col("root") == F.col("node")).select(
         F.col("root").alias("data_id"), F.col("depth").cast("int").alias("cycle_length")
     )
@@ -132,45 +136,31 @@ def dataset_graph_components(flow_inputs: DataFrame, flow_outputs: DataFrame) ->
     return nodes.join(sizes, "label").select("node_id", "kind", F.col("label").alias("component"), "size")
 
 
-def flow_edges(flow_inputs: DataFrame, flow_outputs: DataFrame) -> DataFrame:
-    """(src, dst) flow edges: an output of flow src is an input of flow dst."""
-    outs = flow_outputs.select(F.col("flow_id").alias("src"), "data_id").distinct()
-    ins = flow_inputs.select(F.col("flow_id").alias("dst"), "data_id").distinct()
-    return outs.join(ins, "data_id").select("src", "dst").distinct()
-
-
 def impact_of_changes(flow_inputs: DataFrame, flow_outputs: DataFrame, changed: DataFrame) -> DataFrame:
     """Flows that must eventually rerun because ``changed`` datasets changed, with least depth and roots.
 
     Layered walk over flows: layer 1 reads a changed dataset; layer k+1 reads an
     output of a layer-k flow and was not reached before.  A flow's roots are the
     changed datasets of its layer-(k-1) predecessors (or its own changed inputs
-    at layer 1): exactly those reaching it at its least depth.
+    at layer 1): exactly those reaching it at its least depth.  The walk goes
+    through the datasets in between, each once per root, so the producers of a
+    widely used dataset never meet all of its readers.
     """
-    ch = changed.select("data_id").distinct()
-    first = (
-        flow_inputs.select("flow_id", "data_id").distinct().join(ch, "data_id")
-        .groupBy("flow_id").agg(F.array_sort(F.collect_set("data_id")).alias("changed_roots"))
-        .withColumn("depth", F.lit(1))
-    )
-    e = _cut(flow_edges(flow_inputs, flow_outputs))
-    frontier = _cut(first)
-    layers = [frontier]
-    depth = 1
-    while not frontier.isEmpty():
+    reads = _cut(flow_inputs.select("flow_id", "data_id").distinct())
+    writes = _cut(flow_outputs.select("flow_id", "data_id").distinct())
+    touched = changed.select("data_id").distinct().withColumn("root", F.col("data_id"))
+    depth, reached, frontier = 0, None, None
+    while frontier is None or not frontier.isEmpty():
         depth += 1
-        step = frontier.join(e, frontier["flow_id"] == e["src"]).select(F.col("dst").alias("flow_id"), "changed_roots")
-        for seen in layers:
-            step = step.join(seen.select("flow_id"), "flow_id", "left_anti")
-        merged = step.groupBy("flow_id").agg(
-            F.array_sort(F.array_distinct(F.flatten(F.collect_list("changed_roots")))).alias("changed_roots")
-        ).withColumn("depth", F.lit(depth))
-        frontier = _cut(merged)
-        layers.append(frontier)
-    visited = layers[0]
-    for layer in layers[1:]:
-        visited = visited.unionByName(layer)
-    return visited.select("flow_id", F.col("depth").cast("int"), "changed_roots")
+        step = touched.join(reads, "data_id").select("flow_id", "root").distinct()
+        if reached is not None:
+            step = step.join(reached.select("flow_id").distinct(), "flow_id", "left_anti")
+        frontier = _cut(step.withColumn("depth", F.lit(depth)))
+        reached = frontier if reached is None else reached.unionByName(frontier)
+        touched = frontier.join(writes, "flow_id").select("data_id", "root").distinct()
+    return reached.groupBy("flow_id", "depth").agg(F.array_sort(F.collect_list("root")).alias("changed_roots")).select(
+        "flow_id", "depth", "changed_roots"
+    )
 
 
 def version_node(data_id: Column, version: Column) -> Column:

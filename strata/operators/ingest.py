@@ -270,21 +270,15 @@ def _iso_date(text: Column) -> Column:
 def latest_accepted(payloads: DataFrame) -> DataFrame:
     """Per dataset, the decodable 2xx reply with the greatest (fetched_at, fetch_id), with its text.
 
-    One pass over the bodies: the newest reply is chosen by a partial
-    aggregate (``max_by``) that carries its text, so a source with many polls
-    leaves one candidate per task before the shuffle and no second scan is needed.
+    The newest reply is chosen on narrow columns; only the chosen bodies are then decoded for reading, and the hash
+    join that picks them spares a sort of the bodies.
     """
-    ok = payloads.filter(is_success(F.col("status")))
-    used = charset_used(F.col("charset"))
-    text = decoded_text(F.col("body"), used)
-    cand = ok.select(
-        "data_id", "fetch_id", "fetched_at", file_format_of(F.col("content_type")).alias("file_format"),
-        text.alias("text"),
-    ).filter(F.col("text").isNotNull())
-    best = cand.groupBy("data_id").agg(
-        F.max_by(F.struct("fetch_id", "file_format", "text"), F.struct("fetched_at", "fetch_id")).alias("b")
+    newest = accepted_payloads(payloads).groupBy("data_id").agg(F.max(F.struct("fetched_at", "fetch_id")).alias("_n"))
+    chosen = payloads.join(newest.select(F.col("_n.fetch_id").alias("fetch_id")).hint("shuffle_hash"), "fetch_id")
+    return chosen.select(
+        "data_id", "fetch_id", file_format_of(F.col("content_type")).alias("file_format"),
+        decoded_text(F.col("body"), charset_used(F.col("charset"))).alias("text"),
     )
-    return best.select("data_id", "b.fetch_id", "b.file_format", "b.text")
 
 
 def csv_records(texts: DataFrame, keys: tuple[str, ...] = ("data_id", "fetch_id")) -> DataFrame:
@@ -490,11 +484,10 @@ def modify_payloads(payloads: DataFrame, fn: Modifier) -> DataFrame:
 
 def modified_descriptions(payloads: DataFrame, fn: Modifier) -> DataFrame:
     """Replies after the user step, described from the bytes that would be committed."""
-    m = modify_payloads(payloads, fn)
-    ok = m.filter(F.col("error").isNull())
-    return describe(ok).join(ok.select("fetch_id", "status"), "fetch_id").join(
-        payloads.select("fetch_id", F.md5("body").alias("original_checksum")), "fetch_id"
-    )
+    m = modify_payloads(payloads.withColumn("original_checksum", F.md5("body")), fn)
+    described = describe(m.filter(F.col("error").isNull()), "status", "original_checksum")
+    return described.select(*[c for c in described.columns if c not in ("status", "original_checksum")],
+                            "status", "original_checksum")
 
 
 def report_check(body: bytes, fields: dict) -> None:
