@@ -8,6 +8,7 @@ give every partition its place in the stream, and the second pass cuts each docu
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -19,12 +20,14 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from strata.llm.text import SPACES, pieces, utf8
 from strata.session import run_dir
 
 
 ENCODED_BYTES = 1 << 23  # texts in which equal words are encoded once
+LONG_SPACE = 100_000  # characters of white space in a row; the fast encoder fails somewhere above 400,000
 
 # How byte-level BPE of the GPT-2 family splits a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -38,10 +41,11 @@ def _byte_letters() -> dict[str, int]:
 
 
 class Encoder(NamedTuple):
-    """A byte-level BPE, and how many bytes each id stands for."""
+    """A byte-level BPE, how many bytes each id stands for, and the file it was read from."""
 
     bpe: tiktoken.Encoding
     sizes: np.ndarray
+    path: str
 
 
 @lru_cache(maxsize=2)
@@ -55,7 +59,17 @@ def load_encoder(path: str) -> Encoder:
     ranks = {bytes(letters[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
     sizes = np.zeros(max(ranks.values()) + 1, np.int64)
     sizes[list(ranks.values())] = [len(token) for token in ranks]
-    return Encoder(tiktoken.Encoding("documents", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}), sizes)
+    return Encoder(tiktoken.Encoding("documents", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}), sizes, path)
+
+
+@lru_cache(maxsize=2)
+def load_tokenizer(path: str) -> Tokenizer:
+    """The tokenizer itself, for the few chunks that the fast encoder cannot encode."""
+    return Tokenizer.from_file(path)
+
+
+def _has_long_space(chunk: str) -> bool:
+    return any(m.end() - m.start() > LONG_SPACE for m in re.finditer(r"\s+", chunk))
 
 
 def chunk_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -80,13 +94,18 @@ def _solid_ends(data: np.ndarray) -> np.ndarray:
 def encode_chunks(chunks: pa.Array, encoder: Encoder) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The ids of different chunks in one array, and where each chunk's ids start and how many they are.
 
-    Chunks that can follow each other in a text are encoded as one, and parted by the bytes of each id.
+    Chunks that can follow each other in a text are encoded as one, and parted by the bytes of each id.  Those that
+    the fast encoder cannot encode go to the tokenizer itself.
     """
     data, offsets = utf8(chunks)
-    joins = (data[offsets[:-1]] == 0x20) & _solid_ends(data)[offsets[1:] - 1]
+    slow = np.zeros(len(chunks), bool)
+    for i in np.flatnonzero(np.diff(offsets) > LONG_SPACE).tolist():
+        slow[i] = _has_long_space(chunks[i].as_py())
+    joins = (data[offsets[:-1]] == 0x20) & _solid_ends(data)[offsets[1:] - 1] & ~slow
     joined, ends = utf8(chunks.filter(pa.array(joins)))
     together = np.array(encoder.bpe.encode_ordinary(joined.tobytes().decode()), np.uint32)
-    apart = [encoder.bpe.encode_ordinary(c) for c in chunks.filter(pa.array(~joins)).to_pylist()]
+    apart = [load_tokenizer(encoder.path).encode(c, add_special_tokens=False).ids if s else encoder.bpe.encode_ordinary(c)
+             for c, s in zip(chunks.filter(pa.array(~joins)).to_pylist(), slow[~joins].tolist())]
     edges = np.searchsorted(np.cumsum(encoder.sizes[together]), ends, "right")
     sizes = np.empty(len(chunks), np.int64)
     sizes[joins], sizes[~joins] = np.diff(edges), [len(ids) for ids in apart]

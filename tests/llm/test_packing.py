@@ -20,12 +20,21 @@ def texts():
     return ["".join(rng.choices(PARTS, k=rng.randrange(60))) for _ in range(600)] + ["", None, " word" * 3000]
 
 
-def test_ids_are_those_of_whole_texts():
-    ids, starts = encode(pa.array(texts(), pa.string()), load_encoder(FILE))
-    want = Tokenizer.from_file(FILE).encode_batch([t or "" for t in texts()], add_special_tokens=False)
+def check_ids(some):
+    ids, starts = encode(pa.array(some, pa.string()), load_encoder(FILE))
+    want = Tokenizer.from_file(FILE).encode_batch([t or "" for t in some], add_special_tokens=False)
     assert [ids[a:b].tolist() for a, b in zip(starts[:-1], starts[1:])] == [e.ids for e in want]
 
 
+def test_ids_are_those_of_whole_texts():
+    check_ids(texts())
+
+
+def test_very_long_white_space():
+    run = 1_000_000
+    check_ids(["before it", "a" + " " * run + "b c", " a" + "\n" * run + "b c", "\u3000" * run, "after it"])
+
+
 def test_pieces_restore_all_documents_and_fill_all_sequences(spark):
     rows = list(enumerate(texts())) + [(0, "repeated id"), (None, "no id")]
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
