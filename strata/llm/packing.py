@@ -16,6 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
@@ -41,25 +42,33 @@ def _byte_letters() -> dict[str, int]:
 
 
 class Encoder(NamedTuple):
-    """A byte-level BPE, how many bytes each id stands for, and the file it was read from."""
+    """A byte-level BPE, how many bytes each id stands for, the file it was read from, and a pattern of its added tokens."""
 
     bpe: tiktoken.Encoding
     sizes: np.ndarray
     path: str
+    added: str
 
 
 @lru_cache(maxsize=2)
 def load_encoder(path: str) -> Encoder:
-    """The byte-level BPE of a ``tokenizers`` file, for an encoder that is several times as fast."""
+    """The byte-level BPE of a ``tokenizers`` file, for an encoder that is several times as fast.
+
+    Added tokens that depend on the text around them, or hold white space, could reach across the places where texts
+    are cut, so files with such tokens are refused.
+    """
     with open(path, encoding="utf-8") as f:
         spec = json.load(f)
     if spec["pre_tokenizer"]["type"] != "ByteLevel" or spec["pre_tokenizer"].get("add_prefix_space") or spec["normalizer"]:
         raise ValueError(f"{path} is not a byte-level BPE without normalisation")
+    if any(t["single_word"] or t["lstrip"] or t["rstrip"] or re.search(r"\s", t["content"]) for t in spec["added_tokens"]):
+        raise ValueError(f"{path} has added tokens that can reach across words")
     letters, special = _byte_letters(), {t["content"] for t in spec["added_tokens"]}
     ranks = {bytes(letters[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
     sizes = np.zeros(max(ranks.values()) + 1, np.int64)
     sizes[list(ranks.values())] = [len(token) for token in ranks]
-    return Encoder(tiktoken.Encoding("documents", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}), sizes, path)
+    return Encoder(tiktoken.Encoding("documents", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}), sizes, path,
+                   "|".join(map(re.escape, sorted(special))))
 
 
 @lru_cache(maxsize=2)
@@ -95,12 +104,14 @@ def encode_chunks(chunks: pa.Array, encoder: Encoder) -> tuple[np.ndarray, np.nd
     """The ids of different chunks in one array, and where each chunk's ids start and how many they are.
 
     Chunks that can follow each other in a text are encoded as one, and parted by the bytes of each id.  Those that
-    the fast encoder cannot encode go to the tokenizer itself.
+    the fast encoder cannot encode, and those with added tokens such as <|endoftext|>, go to the tokenizer itself.
     """
     data, offsets = utf8(chunks)
     slow = np.zeros(len(chunks), bool)
+    if encoder.added:
+        slow |= pc.match_substring_regex(chunks, encoder.added).to_numpy(zero_copy_only=False)
     for i in np.flatnonzero(np.diff(offsets) > LONG_SPACE).tolist():
-        slow[i] = _has_long_space(chunks[i].as_py())
+        slow[i] |= _has_long_space(chunks[i].as_py())
     joins = (data[offsets[:-1]] == 0x20) & _solid_ends(data)[offsets[1:] - 1] & ~slow
     joined, ends = utf8(chunks.filter(pa.array(joins)))
     together = np.array(encoder.bpe.encode_ordinary(joined.tobytes().decode()), np.uint32)

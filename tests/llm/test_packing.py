@@ -35,6 +35,11 @@ def test_very_long_white_space():
     check_ids(["before it", "a" + " " * run + "b c", " a" + "\n" * run + "b c", "\u3000" * run, "after it"])
 
 
+def test_added_tokens_in_texts():
+    end = "<|endoftext|>"  # as in made-up pages about language models
+    check_ids([end, f"a {end} b", f"a  {end}  b{end}\n\n{end}c", f"the mark {end}, and <|endoftext| > or <|endof text|>", "a b"])
+
+
 def test_pieces_restore_all_documents_and_fill_all_sequences(spark):
     rows = list(enumerate(texts())) + [(0, "repeated id"), (None, "no id")]
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
