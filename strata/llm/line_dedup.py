@@ -1,7 +1,8 @@
 """Remove boilerplate: lines that many different sites carry.
 
-How far a line has spread is the number of distinct sites among the documents that hold it.  Each line hash gets a
-HyperLogLog sketch of its sites, and sketches merge by aggregation, so a line found in a third of all documents costs
+How far a line has spread is the number of distinct sites among the documents that hold it, or of distinct texts if
+these are fewer: the lines of one article that many sites copy are no boilerplate.  Each line hash gets HyperLogLog
+sketches of its sites and texts, and sketches merge by aggregation, so a line found in a third of all documents costs
 one small row per task.  Only lines whose estimate lies near the threshold are counted exactly.
 """
 
@@ -32,23 +33,29 @@ def _lines(docs: DataFrame, *columns: Column) -> DataFrame:
 
 
 def spread_lines(docs: DataFrame, min_sites: int) -> DataFrame:
-    """Keys (h1, h2) of the lines held by documents of at least ``min_sites`` distinct sites (columns text, site)."""
-    lines = _lines(docs.where("site IS NOT NULL"), F.col("site"))
-    sketches = lines.groupBy("h1", "h2").agg(F.hll_sketch_agg("site", F.lit(SKETCH_BITS)).alias("sketch"))
-    spread = sketches.select("h1", "h2", F.hll_sketch_estimate("sketch").alias("sites"))
+    """Keys (h1, h2) of the lines that at least ``min_sites`` distinct sites hold, in as many distinct texts.
+
+    ``docs`` has the columns text and site.
+    """
+    docs = docs.where("site IS NOT NULL").select("text", "site", F.xxhash64("text").alias("body"))
+    lines = _lines(docs, F.col("site"), F.col("body"))
+    sketches = lines.groupBy("h1", "h2").agg(*[F.hll_sketch_agg(c, F.lit(SKETCH_BITS)).alias(c) for c in ("site", "body")])
+    spread = sketches.select("h1", "h2", F.least(*map(F.hll_sketch_estimate, ("site", "body"))).alias("spread"))
     margin = max(1, round(NEAR * min_sites))
-    unsure = spread.where(F.abs(F.col("sites") - min_sites) <= margin).select("h1", "h2")
-    counted = lines.join(unsure, ["h1", "h2"]).distinct().groupBy("h1", "h2").count().where(F.col("count") >= min_sites)
-    return spread.where(F.col("sites") > min_sites + margin).select("h1", "h2").unionByName(counted.select("h1", "h2"))
+    unsure = spread.where(F.abs(F.col("spread") - min_sites) <= margin).select("h1", "h2")
+    counted = lines.join(unsure, ["h1", "h2"]).groupBy("h1", "h2").agg(
+        F.least(F.count_distinct("site"), F.count_distinct("body")).alias("spread")).where(F.col("spread") >= min_sites)
+    return spread.where(F.col("spread") > min_sites + margin).select("h1", "h2").unionByName(counted.select("h1", "h2"))
 
 
 def remove_boilerplate(docs: DataFrame, min_sites: int = 5, text_col: str = "text", site_col: str = "source") -> DataFrame:
     """The documents with lines of ``min_sites`` or more sites cut out, and ``lines_removed`` (int).
 
-    Lines are compared without the white space around them.  Blank lines stay, and so does all else: the text of a
-    document without such lines is unchanged, null included.  When the lines make up more than half of a text, the
-    document is itself a widespread copy; it stays whole, for document-level deduplication to decide.  Documents
-    without a site do not count towards a line's spread but lose its copies.  Repeated rows are each cleaned.
+    Lines are compared without the white space around them.  Such a line goes wherever it stands, however much of the
+    text it makes up, unless fewer than ``min_sites`` different texts hold it: then sites have copied whole documents,
+    for document-level deduplication to decide.  Blank lines stay, and so does all else: the text of a document without
+    such lines is unchanged, null included.  Documents without a site do not count towards a line's spread but lose its
+    copies.  Repeated rows are each cleaned.
     """
     docs = docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text"), F.col(site_col).alias("site"))
     texts = _lines(docs, _key(F.col("text")).alias("text_key"))
@@ -57,10 +64,8 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = 5, text_col: str = "tex
     marked = docs.withColumn("text_key", _key(F.col("text"))).join(cuts, "text_key", "left")
     lines = F.split("text", "\n")
     kept = F.filter(lines, lambda x: ~F.coalesce(F.array_contains(F.col("cut"), _line_key(x)), F.lit(False)))
-    marked = marked.withColumn("kept", F.when(F.col("cut").isNotNull(), kept))
-    cleaned = marked.withColumn("clean", F.array_join("kept", "\n"))
-    cleaned = cleaned.withColumn("cuts", F.coalesce(2 * F.length("clean") >= F.length("text"), F.lit(False)))
+    cleaned = marked.withColumn("kept", F.when(F.col("cut").isNotNull(), kept))
     return with_new(cleaned, "row", **{
-        text_col: F.when(F.col("cuts"), F.col("clean")).otherwise(F.col("text")),
-        "lines_removed": F.when(F.col("cuts"), F.size(lines) - F.size("kept")).otherwise(0),
+        text_col: F.when(F.col("kept").isNotNull(), F.array_join("kept", "\n")).otherwise(F.col("text")),
+        "lines_removed": F.when(F.col("kept").isNotNull(), F.size(lines) - F.size("kept")).otherwise(0),
     }).select(*[c for c in docs.schema["row"].dataType.names if c != "lines_removed"], "lines_removed")
