@@ -7,11 +7,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm.best_fit import pack_whole_documents
 from strata.llm.jaccard_join import link_documents
 from strata.llm.line_dedup import remove_boilerplate
 from strata.llm.mixing import mix_documents
 from strata.llm.packing import pack_documents
+from strata.llm.phrases import mine_phrases
 from strata.llm.quality import COUNTS, judge_quality
+from strata.llm.resampling import resample
 from strata.llm.secret_scan import find_secrets
 from strata.llm.sharding import shard_documents
 from strata.llm.toxicity import score_toxicity
@@ -98,3 +101,19 @@ def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Whether the URL rules allow each page."""
     judged = judge_urls(table(spark, root, "pages"), rule_table(spark, RULES))
     return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def target_sample(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and the quarter of all longer documents drawn by it."""
+    return resample(table(spark, root, "documents"), table(spark, root, "benchmark"))
+
+
+def collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 strongest phrases of two to four words of each language."""
+    return mine_phrases(table(spark, root, "documents"))
+
+
+def whole_document_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """All documents in as few sequences of 2,048 tokens as possible, cut only if longer, with a checksum of each piece's ids."""
+    placed = pack_whole_documents(table(spark, root, "documents"), tokenizer_file())
+    return placed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
