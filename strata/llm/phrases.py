@@ -29,7 +29,7 @@ PIECE_ENDS[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
 WORD_ENDS = PIECE_ENDS.copy()
 WORD_ENDS[[0x20, 0x09]] = True
 
-COUNTED_BYTES = 1 << 23  # texts in which equal phrases are counted before they leave the task
+COUNTED_BYTES = 1 << 21  # texts in which equal phrases are counted before they leave the task
 BITMAP_BITS = 26  # the bitmap has 2**26 bits, which are 8 MB
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
