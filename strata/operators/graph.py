@@ -190,6 +190,48 @@ def trace_upstream_versions(lineage: DataFrame) -> DataFrame:
     )
 
 
+def outdated_versions(lineage: DataFrame, versions: DataFrame) -> DataFrame:
+    """Each version that rests on replaced ones: how near the nearest is, and which is furthest behind its dataset's newest.
+
+    ``lineage`` is the one-hop edge table (see ``version_lineage``); its outputs count as versions too.  Every version
+    carries two figures: the least depth of a replaced ancestor, and the ancestor furthest behind (ties: the lowest
+    data_id).  Both are minimums, so a round only hands on what has just improved, from inputs to outputs, and the
+    walk ends when nothing improves, on cycles as well.  It holds one row per version, never all pairs of ancestors.
+    """
+    lineage = _cut(lineage.select("in_found", "in_data_id", "in_version", "out_data_id", "out_version"))
+    made = lineage.where("out_version IS NOT NULL").select(F.col("out_data_id").alias("data_id"), F.col("out_version").alias("version"))
+    newest = _cut(versions.select("data_id", "version").unionByName(made).groupBy("data_id").agg(F.max("version").alias("newest")))
+    edges = _cut(lineage.where("in_found AND in_data_id IS NOT NULL AND in_version IS NOT NULL AND out_version IS NOT NULL").select(
+        version_node(F.col("in_data_id"), F.col("in_version")).alias("src"),
+        version_node(F.col("out_data_id"), F.col("out_version")).alias("dst"),
+    ).distinct())
+    inputs = edges.select("src").distinct().join(newest, F.col("src.data_id") == F.col("data_id"))
+    # what a replaced version hands on about itself, as an ancestor of depth 1
+    stalest = F.struct((F.col("src.version") - F.col("newest")).alias("behind"), "src.data_id", "src.version")
+    frontier = _cut(inputs.where(F.col("src.version") < F.col("newest")).select(
+        F.col("src").alias("node"), F.lit(0).alias("depth"), stalest.alias("stalest")))
+    known = None
+    while not frontier.isEmpty():
+        offered = frontier.join(edges, F.col("node") == F.col("src")).groupBy(F.col("dst").alias("node")).agg(
+            (F.min("depth") + 1).alias("depth"), F.min("stalest").alias("stalest"))
+        if known is None:
+            known = frontier = _cut(offered)
+            continue
+        before = known.select("node", F.col("depth").alias("_depth"), F.col("stalest").alias("_stalest"))
+        met = offered.join(before, "node", "left").select(
+            "node", F.least("depth", "_depth").alias("depth"), F.least("stalest", "_stalest").alias("stalest"), "_depth", "_stalest")
+        frontier = _cut(met.where(
+            "_depth IS NULL OR depth < _depth OR stalest < _stalest").select("node", "depth", "stalest"))
+        known = _cut(known.join(frontier.select("node"), "node", "left_anti").unionByName(frontier))
+    if known is None:
+        known = frontier
+    return known.select("node.*", "depth", "stalest").join(newest, "data_id").select(
+        "data_id", "version", (F.col("version") == F.col("newest")).alias("is_newest"), "depth",
+        F.col("stalest.data_id").alias("stalest_data_id"), F.col("stalest.version").alias("stalest_version"),
+        (-F.col("stalest.behind")).alias("versions_behind"),
+    )
+
+
 DATASET_REACHABILITY_SQL = """
 WITH RECURSIVE e AS (
   SELECT DISTINCT i.data_id AS src, o.data_id AS dst FROM flow_inputs i JOIN flow_outputs o USING (flow_id)),

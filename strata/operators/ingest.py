@@ -19,7 +19,7 @@ import urllib.request
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
@@ -410,13 +410,15 @@ def fetch_sources(datasets: DataFrame, fetcher: Fetcher = http_fetch, partitions
 def as_payloads(fetched: DataFrame, fetched_at) -> DataFrame:
     """Fetch results as reply rows: a transport failure becomes status 0 with an empty body.
 
-    ``fetch_id`` is derived from the URL and the fetch time, so landing the same
-    fetch twice gives the same id; it grows with ``fetched_at`` across polls only
-    through the caller's choice of time, so callers that need arrival order
-    should pass increasing times per poll.
+    ``fetch_id`` starts with the second of the fetch, so replies of later polls
+    have higher ids and are committed after earlier ones.  Its last 30 bits
+    number the sources of the poll (1,024 groups of up to a million), so landing
+    the same fetch twice gives the same ids.  One poll of all sources a second.
     """
     at = F.lit(fetched_at).cast("timestamp")
-    fid = F.abs(F.xxhash64(F.col("url"), F.col("data_id"), at))
+    group = F.pmod(F.xxhash64("data_id", "url"), F.lit(1024))
+    place = F.row_number().over(Window.partitionBy(group).orderBy("data_id", "url")) - 1
+    fid = F.shiftleft(F.unix_seconds(at), 30) + F.shiftleft(group, 20) + place
     return fetched.select(
         fid.alias("fetch_id"), "data_id", "url", at.alias("fetched_at"),
         F.coalesce(F.col("status"), F.lit(0)).alias("status"), "content_type", "charset",

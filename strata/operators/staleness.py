@@ -108,6 +108,27 @@ def overdue_flows(flows: DataFrame, as_of) -> DataFrame:
     return ticks(flows, as_of).filter(F.col("ticks_missed") > 0)
 
 
+def timed_flows(flows: DataFrame) -> DataFrame:
+    """The flows that a timer starts, with the columns that say when."""
+    return flows.filter(F.col("policy").isin(POLICY_INGESTION, POLICY_TIMER)).select(
+        "flow_id", "policy", F.coalesce("timer", F.lit(DEFAULT_TIMER_SECONDS)).alias("timer"), "registered_at", "last_executed"
+    )
+
+
+def ticks_between(flows: DataFrame, after, until) -> DataFrame:
+    """Every timer tick since each flow's last execution that is later than ``after`` and not after ``until``."""
+    n = F.col("ticks_missed")
+    earlier = ticks(flows, after).select("flow_id", n.alias("_earlier"))
+    new = ticks(flows, until).select("flow_id", "last_tick", n.alias("_all")).join(earlier, "flow_id").join(
+        timed_flows(flows).select("flow_id", "timer"), "flow_id"
+    ).select("flow_id", "last_tick", "timer", (F.col("_all") - F.col("_earlier")).alias("_n")).filter("_n > 0")
+    # counted back from the last tick in runs of 10,000, so that a fast timer needs no long array
+    new = new.withColumn("_from", F.expr("explode(sequence(0L, _n - 1, 10000L))"))
+    new = new.withColumn("_back", F.expr("explode(sequence(_from, least(_from + 9999, _n - 1)))"))
+    at = F.unix_micros("last_tick") - F.col("_back") * F.col("timer") * F.lit(1_000_000)
+    return new.select("flow_id", F.timestamp_micros(at).alias("tick"))
+
+
 def schedule_due_flows(flows: DataFrame, flow_inputs: DataFrame, versions: DataFrame, as_of) -> DataFrame:
     """Every flow due at ``as_of`` under its policy, with the reason."""
     def reasons(due: DataFrame) -> DataFrame:

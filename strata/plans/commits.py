@@ -46,18 +46,25 @@ def _append(df: DataFrame, store: str, name: str, keys: list[str]) -> None:
 
 
 def commit_poll_log(spark: SparkSession, root: str, store: str) -> None:
-    """Append the poll log's new versions and report the unchanged polls with the version they repeat."""
+    """Append the poll log's new versions and report the unchanged polls with the version they repeat.
+
+    ``committed_polls`` is written last and says up to which poll each dataset's log has been committed.  Later polls
+    are compared with the history without their own versions, so those that a stopped run has appended neither hide
+    polls nor move numbers.
+    """
     c = Catalog(spark, root)
     observations = c.observations
     try:
-        seen = spark.read.parquet(_path(store, "unchanged_observations")).select("data_id", "seq")
-        observations = observations.join(seen, ["data_id", "seq"], "left_anti")
-    except Exception:
+        done = spark.read.parquet(_path(store, "committed_polls")).groupBy("data_id").agg(F.max("seq").alias("_done"))
+        observations = observations.join(done, "data_id", "left").filter("_done IS NULL OR seq > _done").drop("_done")
+    except AnalysisException:  # nothing has been committed yet
         pass
-    new = V.as_version_rows(V.commit_observations(c.versions, observations))
-    unchanged = V.unchanged_observations(c.versions, observations)
-    _append(unchanged, store, "unchanged_observations", ["data_id", "seq"])
+    versions = _without(c.versions, observations.select(V.version_id_for("data_id", "seq").alias("version_id")))
+    new = materialize(V.as_version_rows(V.commit_observations(versions, observations)))
+    _append(V.unchanged_observations(versions, observations), store, "unchanged_observations", ["data_id", "seq"])
     _append(new, store, "versions", ["version_id"])
+    append_new(observations.groupBy("data_id").agg(F.max("seq").alias("seq")), _path(store, "committed_polls"),
+               ["data_id", "seq"])
 
 
 def register_datasets(spark: SparkSession, root: str, store: str, as_of: dt.datetime | None = None) -> None:

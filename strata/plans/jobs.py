@@ -355,6 +355,12 @@ def trace_upstream_versions(spark: SparkSession, root: str) -> DataFrame:
     return graph.trace_upstream_versions(lineage.version_lineage(c.task_results, c.versions))
 
 
+def outdated_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Results that rest, directly or not, on versions that have been replaced, and how far behind those are."""
+    c = _cat(spark, root)
+    return graph.outdated_versions(lineage.version_lineage(c.task_results, c.versions), c.versions)
+
+
 # --- ingestion --------------------------------------------------------------------------------
 
 def fetch_sources(spark: SparkSession, root: str) -> DataFrame:

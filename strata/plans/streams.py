@@ -8,6 +8,8 @@ it processes every file present and stops.  The same functions in
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,10 @@ from strata.sources.tables import Catalog
 from strata.streaming import jobs as S
 
 
+# When the clock of the timer stream starts.
+TIMERS_START = dt.datetime(2025, 7, 1)
+
+
 def _finish(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -84,3 +90,17 @@ def stream_failure_report(spark: SparkSession, root: str) -> DataFrame:
     out = run_dir(spark, "stream_failure_report")
     _finish(S.run_failure_report(spark, root, cat.flows, out, name="task_results"))
     return spark.read.parquet(f"{out}/failures")
+
+
+def stream_current_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Per dataset: its current version, when a poll last confirmed it, and the polls without a change since."""
+    out = run_dir(spark, "stream_current_versions")
+    _finish(S.run_current_versions(spark, root, Catalog(spark, root).versions, out, name="observations"))
+    return S.current_versions(spark, out)
+
+
+def stream_timer_flows(spark: SparkSession, root: str) -> DataFrame:
+    """Every start of a timed flow while the polls came in, with the number of ticks that it stands for."""
+    out = run_dir(spark, "stream_timer_flows")
+    _finish(S.run_timer_flows(spark, root, Catalog(spark, root).flows, TIMERS_START, out, name="observations"))
+    return spark.read.schema("flow_id string, tick timestamp, ticks long").parquet(f"{out}/firings")

@@ -28,6 +28,15 @@ def append_new(df: DataFrame, path: str, keys: list[str]) -> DataFrame:
     return fresh
 
 
+def stored_batches(spark: SparkSession, table: str) -> list[int]:
+    """The numbers of the batches that have been written whole to a table with one folder (``batch_id=N``) for each."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [f.getPath().getName() for f in files.listStatus(folder)] if files.exists(folder) else []
+    found = [int(n.removeprefix("batch_id=")) for n in names if n.startswith("batch_id=")]
+    return sorted(n for n in found if finished(spark, f"{table}/batch_id={n}"))
+
+
 def finished(spark: SparkSession, path: str) -> bool:
     """Whether a write to ``path`` has run to its end (Spark marks it so)."""
     mark = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")

@@ -16,6 +16,7 @@ Jobs that look at rows one by one append through Spark's file sink.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +30,7 @@ from strata.operators import versions as V
 from strata.operators.flows import flow_input_arrays, flow_tasks
 from strata.operators.search import dataset_documents, document_columns
 from strata.schemas import OBSERVATIONS, PAYLOADS, TASK_RESULTS, VERSIONS
-from strata.sources.sinks import append_new, finished
+from strata.sources.sinks import append_new, finished, stored_batches
 
 VERSION_ROWS = T.StructType([
     T.StructField("data_id", T.StringType()), T.StructField("version", T.IntegerType()),
@@ -125,6 +126,123 @@ def _new_versions(spark: SparkSession, sink: str, max_files: int | None = None)
     return _source(spark, sink, schema, None, max_files).drop("batch_id")
 
 
+CURRENT_VERSIONS = T.StructType([
+    T.StructField("data_id", T.StringType()), T.StructField("version", T.IntegerType()),
+    T.StructField("checksum", T.StringType()), T.StructField("seq", T.LongType()),
+    T.StructField("checked_at", T.TimestampType()), T.StructField("unchanged_polls", T.LongType()),
+    T.StructField("last_seq", T.LongType()),
+])
+BATCHES_PER_SNAPSHOT = 20
+
+
+def _newest_rows(rows: DataFrame) -> DataFrame:
+    """Each dataset's row of the latest batch."""
+    others = [f.name for f in CURRENT_VERSIONS.fields if f.name != "data_id"]
+    return rows.groupBy("data_id").agg(F.max(F.struct("batch_id", *others)).alias("_r")).select(
+        "data_id", *[F.col(f"_r.{c}").alias(c) for c in others])
+
+
+def _current_rows(spark: SparkSession, out_dir: str, before: int | None = None) -> DataFrame:
+    """The latest whole snapshot and the rows that batches changed since, as the batches before ``before`` left them."""
+    last = (before if before is not None else 1 << 62) - 1
+    at = max((n for n in stored_batches(spark, f"{out_dir}/snapshots") if n <= last), default=None)
+    if at is None:
+        return spark.createDataFrame([], CURRENT_VERSIONS)
+    later = [n for n in stored_batches(spark, f"{out_dir}/changes") if at < n <= last]
+    rows = spark.read.schema(CURRENT_VERSIONS).parquet(f"{out_dir}/snapshots/batch_id={at}").withColumn("batch_id", F.lit(at))
+    for n in later:
+        changed = spark.read.schema(CURRENT_VERSIONS).parquet(f"{out_dir}/changes/batch_id={n}")
+        rows = rows.unionByName(changed.withColumn("batch_id", F.lit(n)))
+    return _newest_rows(rows) if later else rows.drop("batch_id")
+
+
+def current_versions(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The table that ``run_current_versions`` keeps, whole at any time while the stream runs."""
+    return _current_rows(spark, out_dir).drop("last_seq")
+
+
+def updated_versions(current: DataFrame, polls: DataFrame) -> DataFrame:
+    """The rows of ``current`` that a batch of polls changes, and those of datasets not seen before."""
+    heads = current.join(polls.select("data_id").distinct(), "data_id", "left_semi")
+    # the comparison follows the current version and the last poll taken, whose contents are the same
+    history = heads.select(
+        "data_id", F.coalesce("version", F.lit(0)).alias("version"), F.col("last_seq").alias("seq"),
+        F.lit(None).cast("string").alias("version_id"), "checksum", F.lit(None).cast("timestamp").alias("created_at"))
+    taken = V.observation_changes(history, polls.select("data_id", "seq", "checksum", "received_at"))
+    by_version = taken.groupBy("data_id", "version").agg(
+        F.max(F.when(F.col("changed"), F.struct("seq", "checksum"))).alias("made"), F.count_if(~F.col("changed")).alias("repeats"),
+        F.max(F.struct("seq", "received_at")).alias("last"))
+    newest = by_version.groupBy("data_id").agg(
+        F.max_by(F.struct("version", "made", "repeats"), F.coalesce("version", F.lit(0))).alias("n"), F.max("last").alias("last"))
+    made = F.col("n.made").isNotNull()
+    return newest.join(heads, "data_id", "left").select(
+        "data_id", F.when(made, F.col("n.version")).otherwise(F.col("version")).alias("version"),
+        F.when(made, F.col("n.made.checksum")).otherwise(F.col("checksum")).alias("checksum"),
+        F.when(made, F.col("n.made.seq")).otherwise(F.col("seq")).alias("seq"), F.col("last.received_at").alias("checked_at"),
+        (F.col("n.repeats") + F.when(made, 0).otherwise(F.coalesce("unchanged_polls", F.lit(0)))).alias("unchanged_polls"),
+        F.col("last.seq").alias("last_seq"))
+
+
+def run_current_versions(
+    spark: SparkSession, source: str, versions: DataFrame, out_dir: str, name: str | None = None,
+    max_files: int | None = None, available_now: bool = True, batches_per_snapshot: int = BATCHES_PER_SNAPSHOT,
+):
+    """Keep one row per dataset as polls arrive: current version, last check, and polls without a change since.
+
+    Each batch appends only the rows it changed to ``changes``; every ``batches_per_snapshot`` batches the whole table
+    goes to ``snapshots``.  A batch reads one snapshot and the few changes after it, however long the stream has run.
+    Polls at or below the last one taken of their dataset are replays and are skipped.  Read the table with
+    :func:`current_versions`.
+    """
+    def first() -> DataFrame:
+        heads = V.latest_versions(versions, ["checksum"]).join(
+            versions.groupBy("data_id").agg(F.max("seq").alias("last_seq")), "data_id")
+        return heads.select("data_id", "version", "checksum", "seq", F.lit(None).cast("timestamp").alias("checked_at"),
+                            F.lit(0).cast("long").alias("unchanged_polls"), "last_seq")
+
+    _static(spark, f"{out_dir}/snapshots/batch_id=-1", first, ["data_id"])
+
+    def step(batch: DataFrame, batch_id: int) -> list[BatchTable]:
+        current = _current_rows(spark, out_dir, batch_id)
+        changed = materialize(updated_versions(current, batch))
+        if (batch_id + 1) % batches_per_snapshot:
+            return [("changes", changed, ["data_id"])]
+        kept = current.join(changed.select("data_id"), "data_id", "left_anti")
+        return [("snapshots", kept.unionByName(changed), ["data_id"])]
+
+    return _start_batches(_source(spark, source, OBSERVATIONS, name, max_files), out_dir, "current_versions", step, available_now)
+
+
+def run_timer_flows(
+    spark: SparkSession, source: str, flows: DataFrame, starts_at: dt.datetime, out_dir: str, name: str | None = None,
+    max_files: int | None = None, available_now: bool = True,
+):
+    """Fire INGESTION and TIMER flows at every tick of their timers → ``out_dir/firings`` (flow_id, tick, ticks).
+
+    Time is what the polls say: the clock starts at ``starts_at`` and then shows the latest ``received_at``.  Ticks
+    missed before the start fire once for all of them, at the last; later ones fire each.  The clock is the only state,
+    one row a batch, so polls neither move nor cancel ticks, and a restart goes on where the last whole batch ended.
+    """
+    timers = _static(spark, f"{out_dir}/timers", lambda: staleness.timed_flows(flows), ["flow_id"])
+    start = F.lit(starts_at).cast("timestamp")
+
+    def step(batch: DataFrame, batch_id: int) -> list[BatchTable]:
+        earlier = [n for n in stored_batches(spark, f"{out_dir}/clock") if n < batch_id]
+        stopped = spark.read.parquet(f"{out_dir}/clock/batch_id={max(earlier)}").first().at if earlier else None
+        before = start if stopped is None else F.timestamp_micros(F.lit(stopped))
+        seen = batch.agg(F.max("received_at").alias("seen")).where("seen IS NOT NULL")
+        shown = seen.select(F.unix_micros(F.greatest("seen", before)).alias("at")).first()
+        if shown is None:  # no polls, so no time has passed
+            return []
+        fired = staleness.ticks_between(timers, before, F.timestamp_micros(F.lit(shown.at))).withColumn("ticks", F.lit(1).cast("long"))
+        if stopped is None:
+            missed = staleness.overdue_flows(timers, start)
+            fired = fired.unionByName(missed.select("flow_id", F.col("last_tick").alias("tick"), F.col("ticks_missed").alias("ticks")))
+        return [("firings", fired, ["flow_id", "tick"]), ("clock", spark.createDataFrame([(shown.at,)], "at long"), ["at"])]
+
+    return _start_batches(_source(spark, source, OBSERVATIONS, name, max_files), out_dir, "timers", step, available_now)
+
+
 def run_search_documents(
     spark: SparkSession, versions_sink: str, datasets: DataFrame, tag_links: DataFrame, flow_outputs: DataFrame,
     out_dir: str, available_now: bool = True,

@@ -54,6 +54,43 @@ def test_stopped_after_each_append(spark, monkeypatch, job):
     assert outputs.where("version IS NOT NULL").join(stored, ["data_id", "version"], "left_anti").count() == 0
 
 
+@pytest.mark.parametrize("kept", [0.2, 0.7])
+def test_poll_log_stopped_during_an_append(spark, monkeypatch, kept):
+    """Any part of a commit's rows may be there when it stopped; running it again gives the tables of one clean run."""
+    store, other = copied_tables(), copied_tables()
+    commits.commit_poll_log(spark, store, store)
+    commits.commit_poll_log(spark, store, store)
+    append = commits.append_new
+
+    def part(df, path, keys):
+        if path.endswith("versions.parquet"):
+            append(df.where(F.pmod(F.xxhash64("version_id"), F.lit(100)) < 100 * kept), path, keys)
+            raise Stopped
+        return append(df, path, keys)
+
+    monkeypatch.setattr(commits, "append_new", part)
+    with pytest.raises(Stopped):
+        commits.commit_poll_log(spark, other, other)
+    monkeypatch.undo()
+    commits.commit_poll_log(spark, other, other)
+    assert rows(spark, other, "versions", TABLES["versions"]) == rows(spark, store, "versions", TABLES["versions"])
+    for name in ("unchanged_observations", "committed_polls"):
+        assert rows(spark, other, name, ["data_id", "seq"]) == rows(spark, store, name, ["data_id", "seq"]), name
+
+
+def test_polls_of_a_source_are_committed_in_time_order(spark):
+    sources = spark.createDataFrame([(f"d{i}", f"http://made.up/{i}") for i in range(20)], "data_id string, url string")
+    none = Catalog(spark, copied_tables()).versions.limit(0)
+    polls = []
+    for day in (3, 1, 2):
+        fetched = ingest.fetch_sources(sources, lambda url, day=day: (200, "text/csv", f"{url},{day}".encode()))
+        polls.append(ingest.as_payloads(fetched, dt.datetime(2026, 1, day)))
+    payloads = polls[0].unionByName(polls[1]).unionByName(polls[2])
+    assert payloads.select("fetch_id").distinct().count() == 60
+    made = ingest.ingest_sources(payloads, none).join(payloads.select("fetch_id", F.dayofmonth("fetched_at").alias("day")), "fetch_id")
+    assert made.where("version = day").count() == 60
+
+
 def test_a_second_schedule_fires_nothing_new(spark):
     store, at = copied_tables(), dt.datetime(2026, 1, 1)
     commits.schedule(spark, store, store, at)
