@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.materialize import materialize
-from strata.operators import analysis, catalog, flows as flow_ops, graph, ingest, landed, lineage, monitoring, search, staleness, stats
+from strata.operators import analysis, catalog, flows as flow_ops, graph, ingest, landed, lineage, monitoring, phrases, search, staleness, stats
 from strata.operators import versions as V
 from strata.schemas import POLICY_ALL_INPUT, POLICY_ANY_INPUT, POLICY_TIMER
+from strata.session import run_dir
 from strata.sources.tables import Catalog
 
 # The moment at which schedules are evaluated.
@@ -24,6 +25,9 @@ SCHEDULE_AS_OF = dt.datetime(2026, 1, 1, 0, 0, 0)
 # The moment and age limit of the stale-source report.
 STALE_AS_OF = dt.datetime(2025, 7, 1, 0, 0, 0)
 STALE_MAX_AGE_DAYS = 90
+# The standing free-text queries.
+SEARCH_QUERIES = ['name:"hospital admissions" daily', '"laboratory confirmed"',
+                  'tags:"santé publique" name:"hospital admissions"', 'description:"revised in place"']
 
 
 def _cat(spark: SparkSession, root: str) -> Catalog:
@@ -436,6 +440,15 @@ def search_versions(spark: SparkSession, root: str) -> DataFrame:
     return search.search_versions(docs, search.matches(SEARCH_WORDS, SEARCH_TAG, SEARCH_FROM, SEARCH_TO))
 
 
+def search_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The published versions that match each standing free-text query, found through an index written for them."""
+    c = _cat(spark, root)
+    path = run_dir(spark, "search_index")
+    phrases.write_index(phrases.index_documents(search.dataset_documents(c.datasets, c.tag_links, c.flow_outputs)), path)
+    hits = phrases.search_phrases(spark.read.schema(phrases.INDEX).parquet(path), SEARCH_QUERIES)
+    return hits.join(c.versions.select("version_id", "data_id", "version"), "data_id").select("query", "version_id", "data_id", "version")
+
+
 # --- approximate profiles ---------------------------------------------------------------------
 
 def approx_distinct_checksums(spark: SparkSession, root: str) -> DataFrame:

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from strata.operators import catalog, graph, ingest, lineage, monitoring, search, staleness
+from strata.operators import catalog, graph, ingest, lineage, monitoring, phrases, search, staleness
 from strata.operators import flows as flow_ops
 from strata.operators import versions as V
 from strata.plans import jobs
@@ -49,6 +49,7 @@ CASES = {
     "describe_payloads": (jobs.describe_payloads, ingest.DESCRIBE_PAYLOADS_SQL),
     "publish_search_documents": (jobs.publish_search_documents, search.PUBLISH_SEARCH_DOCUMENTS_SQL),
     "search_versions": (jobs.search_versions, search.SEARCH_VERSIONS_SQL),
+    "search_phrases": (jobs.search_phrases, phrases.SEARCH_PHRASES_SQL),
     "upstream_sources": (jobs.upstream_sources, graph.UPSTREAM_SOURCES_SQL),
     "dependency_cycles": (jobs.dependency_cycles, graph.DEPENDENCY_CYCLES_SQL),
     "version_records": (jobs.version_records, catalog.VERSION_RECORDS_SQL),
