@@ -15,6 +15,7 @@ from strata.llm.jobs import held_out, table, tokenizer_file
 from strata.llm.line_dedup import remove_boilerplate
 from strata.llm.mixing import mix_documents, mixed_texts
 from strata.llm.packing import pack_documents
+from strata.llm.scratch import remove
 from strata.llm.toxicity import drop_toxic
 from strata.session import run_dir
 
@@ -25,15 +26,20 @@ def _counted(docs: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def clean_toxicity(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Drop documents that score as toxic; null and empty texts stay, and repeated rows go or stay together."""
     return drop_toxic(docs, table(spark, root, "labels"), ~held_out(F.col("doc_id")))
 
 
 def cut_boilerplate(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Cut lines that many sites share; every document stays, if only with an empty text."""
     return _counted(remove_boilerplate(docs), docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of each group."""
+    """Keep the document with the smallest id of each group.
+
+    Repeated rows of that id all stay, and so do documents without an id, which no other can stand for.
+    """
     copies = link_documents(docs).where("doc_id <> component_id").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
@@ -44,6 +50,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Cut the mix into sequences; a null or empty text is one separator."""
     return pack_documents(docs, tokenizer_file())
 
 
@@ -57,10 +64,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, root: str) -> DataFrame:
-    """Apply all stages to ``documents``, each result written under ``spark.checkpoint.dir`` and read by the next."""
-    docs, folder = table(spark, root, "documents"), run_dir(spark, "corpus")
+    """Apply all stages to ``documents``, each result written under ``spark.checkpoint.dir`` and read by the next.
+
+    A result is removed once the next one is written; the last stays, since what is returned reads from it.
+    """
+    docs, folder, before = table(spark, root, "documents"), run_dir(spark, "corpus"), None
     for name, stage in STAGES:
         path = f"{folder}/{name.replace(' ', '-')}"
         stage(spark, docs, root).write.parquet(path)
         docs = spark.read.parquet(path)
+        if before:
+            remove(spark, before)
+        before = path
     return docs

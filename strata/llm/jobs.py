@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.best_fit import pack_whole_documents
+from strata.llm.columns import n_words
 from strata.llm.jaccard_join import link_documents
 from strata.llm.line_dedup import remove_boilerplate
 from strata.llm.mixing import mix_documents
@@ -70,7 +71,8 @@ def shard_plan(spark: SparkSession, root: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """How many words a mix of all sources, weighted 3, 1, 2 in turn, takes of each document."""
-    return mix_documents(table(spark, root, "documents")).select("doc_id", "size", "source_size", "target", "taken")
+    docs = table(spark, root, "documents").select("doc_id", "source", n_words(F.col("text")).alias("words"))
+    return mix_documents(docs, size=F.col("words")).select("doc_id", "size", "source_size", "target", "taken")
 
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:

@@ -15,6 +15,7 @@ from strata.functions.materialize import materialize
 from strata.llm.columns import with_new
 
 KEY_BITS = 63
+ID_BITS = 31  # of them from the id; the rest are the same for equal texts
 PROBE_BITS = 10  # 1,024 candidate keys per cut and round
 CELL_ROWS = 10_000  # about how many documents of a shard are numbered in one group
 
@@ -27,7 +28,8 @@ def _key(text: Column, doc_id: Column) -> Column:
 def find_cuts(keys: DataFrame, shards: int, tolerance: float) -> list[int]:
     """Keys at which each shard but the first begins, for a table of ``key`` and ``size``.
 
-    The bytes below each cut are within ``tolerance`` shards of the ideal, or as near as single documents allow.
+    The bytes below each cut are within ``tolerance`` shards of the ideal, or as near as whole texts allow: only a text
+    whose copies fill more than a shard is cut between them.
     """
     total = keys.agg(F.sum("size")).first()[0] or 0
     targets = [total * i / shards for i in range(1, shards)]
@@ -35,7 +37,8 @@ def find_cuts(keys: DataFrame, shards: int, tolerance: float) -> list[int]:
     cuts = [0] * len(targets)
     while ranges:
         spans = sorted({(low, bits) for low, bits, _ in ranges.values()})
-        step = max(0, spans[0][1] - PROBE_BITS)
+        bits = spans[0][1]  # the same for all
+        step = max(ID_BITS if bits > ID_BITS else 0, bits - PROBE_BITS)
         span = F.coalesce(*[F.when(F.shiftright("key", bits) == low >> bits, F.lit(low)) for low, bits in spans])
         counted = keys.select(span.alias("low"), F.shiftright("key", step).alias("probe"), "size").where("low IS NOT NULL")
         counted = counted.groupBy("low", "probe").agg(F.sum("size").alias("size")).collect()  # 1,024 rows a cut at most
@@ -52,7 +55,7 @@ def find_cuts(keys: DataFrame, shards: int, tolerance: float) -> list[int]:
                 continue
             before, after = targets[i] - below, below + size - targets[i]
             cuts[i] = start if before <= after else start + (1 << step)
-            if min(before, after) > tolerance * total / shards and step:
+            if min(before, after) > tolerance * total / shards and (step > ID_BITS or step and size > total / shards):
                 ranges[i] = (start, step, below)
     return cuts
 
@@ -62,7 +65,7 @@ def shard_documents(docs: DataFrame, shards: int = 16, tolerance: float = 0.02,
     """The documents with ``size`` (UTF-8 bytes of the text, plus one), ``shard`` and ``slot``.
 
     Shards hold nearly equal bytes.  Slots number a shard's documents from 0 without gaps.  A null text has no bytes.
-    Equal texts share a shard unless a cut can only meet its target inside their group.  Repeated rows each get a slot.
+    Equal texts share a shard unless they fill more than one.  Repeated rows each get a slot.
     Input columns named like the new ones are replaced.
     """
     size = F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long") + 1

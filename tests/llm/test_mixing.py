@@ -61,3 +61,12 @@ def test_empty_table_and_clashing_columns(spark):
     assert out.first().taken == 3
     assert mix_documents(docs.limit(0)).count() == 0
     assert mix_documents(docs.withColumn("text", docs.text.substr(0, 0))).first().taken == 0
+
+
+def test_small_sources_come_near_their_targets(spark):
+    rows = [(i, "word " * 50, "large") for i in range(200)] + [(1000 + i, "few words here", f"small{i}") for i in range(30)]
+    got = mix_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    taken, target = defaultdict(int), {r.source: r.target for r in got}
+    for r in got:
+        taken[r.source] += r.taken
+    assert all(abs(taken[s] - t) <= 0.5 + t / 10 for s, t in target.items())

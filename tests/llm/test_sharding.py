@@ -35,7 +35,7 @@ def test_sizes_slots_and_equal_texts(spark, monkeypatch):
     for s, rs in found.items():
         for r in rs:
             where[r.text].add(s)
-    assert len(where[HOT]) > 1 and sum(len(v) > 1 for v in where.values()) <= 7
+    assert len(where[HOT]) > 1 and all(len(v) == 1 for text, v in where.items() if text != HOT)
     again = shard_documents(docs.repartition(3), shards=8, tolerance=0.01)
     assert sorted(map(repr, again.collect())) == sorted(repr(r) for rs in found.values() for r in rs)
 
