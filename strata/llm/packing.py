@@ -27,7 +27,7 @@ from strata.llm.text import SPACES, pieces, utf8
 from strata.session import run_dir
 
 
-ENCODED_BYTES = 1 << 23  # texts in which equal words are encoded once
+ENCODED_BYTES = 1 << 22  # texts in which equal words are encoded once
 LONG_SPACE = 100_000  # characters of white space in a row; the fast encoder fails somewhere above 400,000
 
 # How byte-level BPE of the GPT-2 family splits a text before merging.

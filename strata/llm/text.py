@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-PIECE_BYTES = 1 << 21  # texts are worked on in pieces of about this size, so that memory follows one long text at most
+PIECE_BYTES = 1 << 20  # texts are worked on in pieces of about this size, so that memory follows one long text at most
 
 SPACES = np.zeros(256, bool)
 SPACES[[0x20, *range(0x09, 0x0E)]] = True
