@@ -40,7 +40,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
     Repeated rows of that id all stay, and so do documents without an id, which no other can stand for.
     """
-    copies = link_documents(docs).where("doc_id <> component_id").select("doc_id")
+    path = run_dir(spark, "copies")
+    link_documents(docs).where("doc_id <> component_id").select("doc_id").write.parquet(path)
+    copies = spark.read.schema("doc_id long").parquet(path)  # of known size: the texts only move when these ids are many
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
 
