@@ -24,6 +24,8 @@ from strata.llm.vector_topk import top_k
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A corpus table.  Its rows hold whole documents, so those sent to Python at once are kept few."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
