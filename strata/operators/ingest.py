@@ -309,6 +309,14 @@ def csv_records(texts: DataFrame, keys: tuple[str, ...] = ("data_id", "fetch_id"
     )
 
 
+def variant_integer(value: Column, path: str) -> Column:
+    """The whole number at ``path`` of a parsed JSON value; NULL for anything else, and beyond 64 bits."""
+    x = F.try_variant_get(value, path, "variant")
+    kind = F.schema_of_variant(x)
+    whole = kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | kind.rlike(r"^DECIMAL\(\d+,0\)$")
+    return F.when(whole, F.try_variant_get(x, "$", "bigint"))
+
+
 def json_records(texts: DataFrame, keys: tuple[str, ...] = ("data_id", "fetch_id")) -> DataFrame:
     """Records of JSON bodies by ``keys``: an array of objects; integral numbers only for counts."""
     v = F.try_parse_json(F.col("text"))
@@ -318,10 +326,7 @@ def json_records(texts: DataFrame, keys: tuple[str, ...] = ("data_id", "fetch_id
     )
 
     def integral(name: str) -> Column:
-        x = F.try_variant_get(F.col("e"), f"$.{name}", "variant")
-        kind = F.schema_of_variant(x)
-        whole = kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | kind.rlike(r"^DECIMAL\(\d+,0\)$")
-        return F.when(whole, F.try_variant_get(x, "$", "bigint"))
+        return variant_integer(F.col("e"), f"$.{name}")
 
     def text(name: str) -> Column:
         return F.try_variant_get(F.col("e"), f"$.{name}", "string")

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.materialize import materialize
-from strata.operators import analysis, catalog, flows as flow_ops, graph, ingest, landed, lineage, monitoring, phrases, search, staleness, stats
+from strata.operators import analysis, cascade, catalog, flows as flow_ops, graph, ingest, landed, lineage, monitoring, phrases, record_checks
+from strata.operators import search, staleness, stats, sweeps
 from strata.operators import versions as V
 from strata.schemas import POLICY_ALL_INPUT, POLICY_ANY_INPUT, POLICY_TIMER
 from strata.session import run_dir
@@ -493,6 +494,18 @@ def audit_landing_store(spark: SparkSession, root: str) -> DataFrame:
     return landed.audit_landing_store(c.landed_versions, c.landed_files)
 
 
+def check_version_records(spark: SparkSession, root: str) -> DataFrame:
+    """Per stored version and data rule, how many of its records fail, and the first that does."""
+    c = _cat(spark, root)
+    return record_checks.check_version_records(c.landed_versions, c.landed_files)
+
+
+def reporting_triangle(spark: SparkSession, root: str) -> DataFrame:
+    """How complete each day's cases were at each later version of a dataset."""
+    c = _cat(spark, root)
+    return landed.reporting_triangle(c.landed_versions, c.landed_files)
+
+
 # --- analyses ---------------------------------------------------------------------------------
 
 def apply_tasks(spark: SparkSession, root: str) -> DataFrame:
@@ -520,6 +533,21 @@ def analyse_due_flows(spark: SparkSession, root: str) -> DataFrame:
     return analysis.analyse(tasks, versions, files, c.flow_outputs, transform=analysis.area_totals_frame)
 
 
+def run_parameter_sweeps(spark: SparkSession, root: str) -> DataFrame:
+    """The peak of cases that each sweep task finds in each of its inputs, for the averaging window it sets."""
+    c = _cat(spark, root)
+    columns = ["data_id", "version", "seq", "version_id"]
+    heads = c.versions.select(*columns).unionByName(c.landed_versions.select(*columns))
+    return sweeps.run_sweeps(c.flows, c.flow_inputs, heads, c.landed_versions, c.landed_files,
+                             sweeps.window_days(F.col("kwargs")), "window", sweeps.peaks)
+
+
+def cascade_new_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Every analysis that the landed versions set off, directly or through other results, wave by wave."""
+    c = _cat(spark, root)
+    return cascade.cascade_new_versions(c.flows, c.flow_inputs, c.flow_outputs, c.versions, c.landed_versions, c.landed_files)
+
+
 # --- operations -------------------------------------------------------------------------------
 
 def source_fetch_health(spark: SparkSession, root: str) -> DataFrame:
