@@ -21,11 +21,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from strata.functions.materialize import materialize
-from strata.operators import catalog, ingest, lineage, search, staleness
+from strata.operators import catalog, file_drop, ingest, landed, lineage, record_checks, search, staleness
 from strata.operators import flows as flow_ops
 from strata.operators import versions as V
 from strata.schemas import TABLES
-from strata.sources.sinks import append_new
+from strata.sources.sinks import append_new, stored_batches
 from strata.sources.tables import Catalog, table_path
 
 
@@ -154,6 +154,45 @@ def ingest_replies(spark: SparkSession, root: str, store: str) -> None:
             "runs", ["run_id", "kind"])
 
 
+def _changed_files(names: DataFrame, taken: DataFrame) -> DataFrame:
+    """The files that no earlier run has taken as they are now."""
+    last = taken.groupBy("path").agg(F.max(F.struct("batch_id", "changed_at")).alias("_last"))
+    same = F.col("_last").isNotNull() & F.col("_last.changed_at").eqNullSafe(F.col("changed_at"))
+    return names.join(last, "path", "left").filter(~same).select(*names.columns)
+
+
+def ingest_dropped_files(spark: SparkSession, folder: str, root: str, store: str) -> None:
+    """Commit the files of ``folder`` that are new or rewritten since the last run, keeping a copy of each new version.
+
+    ``taken_files`` lists what each run took and is written last, so a stopped run is done again under its own number
+    and gives the same versions.
+    """
+    c = Catalog(spark, root)
+    log = _path(store, "taken_files")
+    run = max(stored_batches(spark, log), default=-1) + 1
+    names = file_drop.dropped_files(spark, folder).select("path", "changed_at")
+    if run:
+        names = _changed_files(names, spark.read.parquet(log).filter(F.col("batch_id") < run))
+    names = materialize(names)
+    if names.isEmpty():
+        return
+    since = names.agg(F.min(F.unix_micros("changed_at"))).first()[0]
+    files = file_drop.dropped_files(spark, folder, since).join(names.select("path"), "path", "left_semi")
+    described = materialize(file_drop.describe_files(files))
+    own = described.select(V.version_id_for("data_id", F.lit("file"), "path", F.lit(run)).alias("version_id"))
+    versions = _without(c.versions, own)
+    outcomes = materialize(file_drop.file_outcomes(described, versions))
+    made = outcomes.filter(F.col("outcome") == "new_version").select("path")
+    append_new(files.join(made, "path", "left_semi").select(
+        F.col("number").alias("fetch_id"), file_drop.landed_file_name("path", "file_format", run).alias("file_name"),
+        F.md5("body").alias("checksum"), F.octet_length("body").cast("bigint").alias("size"), "data_id", "body",
+    ), _path(store, "landing"), ["file_name"])
+    _append(file_drop.file_versions(outcomes, described, versions, run), store, "versions", ["version_id"])
+    failed = outcomes.filter(F.col("outcome") == "failed").select("path", F.lit(run).alias("run"), "data_id", "reason")
+    append_new(failed, _path(store, "file_failures"), ["path", "run"])
+    append_new(described.select("path", "changed_at"), f"{log}/batch_id={run}", ["path"])
+
+
 def record_runs(spark: SparkSession, root: str, store: str) -> None:
     """Record returned runs: quarantine bad envelopes, append versions, runs and links, re-check dependants.
 
@@ -254,6 +293,14 @@ def quarantine_observations(spark: SparkSession, root: str, store: str) -> None:
     append_new(bad, _path(store, "observation_quarantine"), ["data_id", "seq", "reason"])
 
 
+def quarantine_records(spark: SparkSession, root: str, store: str) -> None:
+    """Append the stored records that fail a data rule, once for each rule."""
+    c = Catalog(spark, root)
+    records = landed.read_stored_versions(c.landed_versions, c.landed_files, "created_at")
+    bad = record_checks.failing_records(records, "version_id", record_checks.REPORT_RULES, record_checks.RECORD_KEY)
+    append_new(bad, _path(store, "record_quarantine"), ["version_id", "record_no", "rule"])
+
+
 def notify_failures(spark: SparkSession, root: str, store: str) -> None:
     """Append failed runs and failed fetches to the notification tables (each once)."""
     c = Catalog(spark, root)
