@@ -509,12 +509,12 @@ def reporting_triangle(spark: SparkSession, root: str) -> DataFrame:
 # --- analyses ---------------------------------------------------------------------------------
 
 def apply_tasks(spark: SparkSession, root: str) -> DataFrame:
-    """Run ``fn(rows_of_task, kwargs)`` once per task; each output row is tagged with its task."""
+    """The area totals of every task's input rows; Spark groups the rows, so a task may read versions of any size."""
     c = _cat(spark, root)
     tasks = flow_ops.expand_tasks(c.flows, c.flow_inputs, c.flow_outputs)
     versions, files = analysis.with_replies(c.versions, c.payloads)
     rows = analysis.input_rows(tasks, versions, files)
-    return analysis.apply_tasks(tasks, rows, versions, analysis.area_totals, analysis.AREA_TOTALS)
+    return analysis.apply_tasks_frame(tasks, rows, versions, analysis.area_totals_frame)
 
 
 def analyse_due_flows(spark: SparkSession, root: str) -> DataFrame:
