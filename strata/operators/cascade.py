@@ -25,6 +25,10 @@ VERSION = ["data_id", "version"]
 # Takes one row per flow and input with the input's ``value``; returns one ``result`` per flow.
 WaveFunction = Callable[[DataFrame], DataFrame]
 
+# Stores the rows that a function builds, given a table name, the wave and the key columns, and returns them as stored.
+# Rows stored whole for that wave before are returned instead, and nothing is built.
+KeepWave = Callable[[str, int, list[str], Callable[[], DataFrame]], DataFrame]
+
 # Versions made by the cascade are newer than any earlier run.
 _NOW = dt.datetime(9999, 1, 1)
 
@@ -49,8 +53,9 @@ def affected_flows(inputs: DataFrame, outputs: DataFrame, changed: DataFrame) ->
     return found
 
 
-def _stored_values(inputs: DataFrame, outputs: DataFrame, versions: DataFrame, landed: DataFrame, files: DataFrame) -> DataFrame:
-    """The versions that the flows can meet, pinned ones and heads, each with the cases in its file as ``value``."""
+def _stored_values(inputs: DataFrame, outputs: DataFrame, versions: DataFrame, landed: DataFrame, files: DataFrame,
+                   results: DataFrame | None) -> DataFrame:
+    """The versions that the flows can meet, pinned ones and heads, with their result or the cases in their file as ``value``."""
     columns = [*VERSION, "seq", "version_id", "created_at"]
     history = versions.select(*columns).unionByName(landed.select(*columns))
     touched = inputs.select("data_id").unionByName(outputs.select("data_id")).distinct()
@@ -59,20 +64,26 @@ def _stored_values(inputs: DataFrame, outputs: DataFrame, versions: DataFrame, l
     met = materialize(heads.select(*VERSION).unionByName(pinned).distinct())
     kept = standing_versions(landed.join(met, VERSION, "left_semi"))
     values = read_stored_versions(kept, files).groupBy(*VERSION).agg(F.sum("cases").alias("value"))
+    if results is not None:
+        values = values.join(results, VERSION, "left_anti").unionByName(results.select(*VERSION, "value"))
     return standing_versions(history.join(met, VERSION, "left_semi")).join(values, VERSION, "left")
 
 
 def cascade_new_versions(flows: DataFrame, flow_inputs: DataFrame, flow_outputs: DataFrame, versions: DataFrame,
-                         landed: DataFrame, files: DataFrame, fn: WaveFunction = greatest_value) -> DataFrame:
+                         landed: DataFrame, files: DataFrame, fn: WaveFunction = greatest_value,
+                         fresh: DataFrame | None = None, results: DataFrame | None = None,
+                         keep: KeepWave | None = None) -> DataFrame:
     """Run what the ``landed`` versions set off: one row per affected flow and output dataset, with the outcome.
 
     ``versions`` is the history before them.  A flow runs when its ANY or ALL policy finds it due, counting versions
     that the cascade has made so far.  A result unlike the value of the output's head becomes its next version.
+    Where an earlier cascade has followed some landed versions, ``fresh`` holds the others and ``results`` the
+    versions it made (data_id, version, value).  ``keep`` stores each wave's ``cascade_inputs`` and ``cascade_outcomes``.
     """
     flows = flows.filter(F.col("policy").isin(POLICY_ANY_INPUT, POLICY_ALL_INPUT)).select("flow_id", "policy", "last_executed")
     inputs = flow_inputs.join(flows, "flow_id", "left_semi").select("flow_id", "alias", "data_id", "pinned_version")
     outputs = flow_outputs.join(flows, "flow_id", "left_semi").select("flow_id", "data_id").distinct()
-    left = affected_flows(inputs, outputs, landed)
+    left = affected_flows(inputs, outputs, landed if fresh is None else fresh)
     flows = materialize(flows.join(left, "flow_id", "left_semi"))
     inputs = materialize(inputs.join(left, "flow_id", "left_semi"))
     outputs = materialize(outputs.join(left, "flow_id", "left_semi"))
@@ -80,7 +91,7 @@ def cascade_new_versions(flows: DataFrame, flow_inputs: DataFrame, flow_outputs:
     def store(rows: DataFrame) -> DataFrame:
         return rows.select(*VERSION, "seq", "version_id", "created_at", "value", F.col("value").cast("string").alias("checksum"))
 
-    stored = materialize(store(_stored_values(inputs, outputs, versions, landed, files)))
+    stored = materialize(store(_stored_values(inputs, outputs, versions, landed, files, results)))
     place = F.coalesce(F.conv(F.substring(F.replace("flow_id", F.lit("-"), F.lit("")), 1, 10), 16, 10).cast("bigint"), F.lit(0))
     wave, waves = 0, []
     while True:
@@ -91,17 +102,28 @@ def cascade_new_versions(flows: DataFrame, flow_inputs: DataFrame, flow_outputs:
             break
         wave += 1
         left = materialize(left.join(free, "flow_id", "left_anti"))
-        ready = flows.join(free, "flow_id", "left_semi")
-        due = due_flows_any(ready, inputs, stored).unionByName(due_flows_all(ready, inputs, stored)).filter("due").select("flow_id")
         heads = stored_heads(stored)
-        read = inputs.join(due, "flow_id", "left_semi").join(heads.select("data_id", "head_version"), "data_id", "left").select(
-            "flow_id", "alias", "data_id", F.coalesce("pinned_version", "head_version").alias("version")
-        ).join(stored.select(*VERSION, "value"), VERSION, "left")
-        results = fn(read).select("flow_id", "result", F.col("result").cast("string").alias("checksum"), place.alias("_place"))
-        ran = materialize(sequence_changes(
-            results.join(outputs, "flow_id"), heads, "_place", tiebreak="flow_id", skip_stored=False, rows_per_bucket=_PLACES_PER_TASK,
-        ).select("flow_id", "data_id", F.lit(wave).alias("wave"),
-                 F.when(F.col("changed"), F.lit("new_version")).otherwise(F.lit("unchanged")).alias("outcome"), "result", "version"))
+
+        def due_inputs() -> DataFrame:
+            ready = flows.join(free, "flow_id", "left_semi")
+            due = due_flows_any(ready, inputs, stored).unionByName(due_flows_all(ready, inputs, stored)).filter("due")
+            return inputs.join(due, "flow_id", "left_semi").join(heads.select("data_id", "head_version"), "data_id", "left").select(
+                "flow_id", "alias", "data_id", F.coalesce("pinned_version", "head_version").alias("version")
+            ).join(stored.select(*VERSION, "value", F.lit(True).alias("found")), VERSION, "left")
+
+        def outcomes() -> DataFrame:
+            returned = fn(read).select("flow_id", "result", F.col("result").cast("string").alias("checksum"), place.alias("_place"))
+            return sequence_changes(
+                returned.join(outputs, "flow_id"), heads, "_place", tiebreak="flow_id", skip_stored=False, rows_per_bucket=_PLACES_PER_TASK,
+            ).select("flow_id", "data_id", F.lit(wave).alias("wave"),
+                     F.when(F.col("changed"), F.lit("new_version")).otherwise(F.lit("unchanged")).alias("outcome"), "result", "version")
+
+        if keep is None:
+            read = due_inputs()
+            ran = materialize(outcomes())
+        else:
+            read = keep("cascade_inputs", wave, ["flow_id", "alias"], due_inputs)
+            ran = keep("cascade_outcomes", wave, ["flow_id", "data_id"], outcomes)
         idle = outputs.join(free, "flow_id", "left_semi").join(ran, ["flow_id", "data_id"], "left_anti")
         waves += [ran, idle.select("flow_id", "data_id", F.lit(wave).alias("wave"), F.lit("not_due").alias("outcome"))]
         made = ran.filter(F.col("outcome") == "new_version").select(

@@ -15,17 +15,18 @@ one; readers derive the current state (``current_flows``,
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from strata.functions.materialize import materialize
-from strata.operators import catalog, file_drop, ingest, landed, lineage, record_checks, search, staleness
+from strata.operators import cascade, catalog, file_drop, ingest, landed, lineage, record_checks, search, staleness
 from strata.operators import flows as flow_ops
 from strata.operators import versions as V
 from strata.schemas import TABLES
-from strata.sources.sinks import append_new, stored_batches
+from strata.sources.sinks import append_new, finished, stored_batches
 from strata.sources.tables import Catalog, table_path
 
 
@@ -224,18 +225,77 @@ def record_runs(spark: SparkSession, root: str, store: str) -> None:
     _append(runs.withColumn("kind", F.lit("analysis")), store, "runs", ["run_id", "kind"])
 
 
+def _executed_flows(c: Catalog, store: str) -> DataFrame:
+    """The flows with the executions that earlier jobs have recorded."""
+    try:
+        return current_flows(c.flows, c.spark.read.parquet(_path(store, "flow_executions")))
+    except AnalysisException:  # nothing has been recorded yet
+        return c.flows
+
+
+def run_cascade(spark: SparkSession, root: str, store: str, fn: cascade.WaveFunction = cascade.greatest_value) -> None:
+    """Run every analysis that newly landed versions set off; append the versions they make and the runs with their exact inputs.
+
+    Each wave is stored when it is done, and a job stopped and run again goes on after the last one stored: a flow of
+    an earlier wave does not run twice.  ``cascaded_versions`` lists the landed versions followed so far and is
+    written last.  New versions, and executions, get the time of the newest version followed.
+    """
+    c = Catalog(spark, root)
+    log = _path(store, "cascaded_versions")
+    run = max(stored_batches(spark, log), default=-1) + 1
+    landed_versions, results = c.landed_versions, None
+    if run:
+        landed_versions = landed_versions.join(spark.read.parquet(log).filter(F.col("batch_id") < run), "version_id", "left_anti")
+        results = _cascade_results(spark, store, run)
+    if landed_versions.isEmpty():
+        return
+
+    def keep(name: str, wave: int, keys: list[str], build: Callable[[], DataFrame]) -> DataFrame:
+        path = f"{_path(store, name)}/batch_id={run}/step={wave}"
+        if not finished(spark, path):
+            append_new(build(), path, keys)
+        return spark.read.parquet(path)
+
+    fresh = keep("cascade_starts", 0, ["version_id"], lambda: landed_versions.select("version_id", "data_id", "created_at"))
+    outcomes = cascade.cascade_new_versions(
+        _executed_flows(c, store), c.flow_inputs, c.flow_outputs, c.versions, c.landed_versions, c.landed_files, fn, fresh, results, keep)
+    at = F.timestamp_micros(F.lit(fresh.agg(F.coalesce(F.max(F.unix_micros("created_at")), F.lit(0))).first()[0]))
+    ran = outcomes.filter(F.col("outcome").isin("new_version", "unchanged")).withColumn("run_id", F.xxhash64("flow_id", F.lit(run)))
+    made = ran.filter(F.col("outcome") == "new_version").select(
+        V.version_id_for("data_id", F.lit("cascade"), "flow_id", F.lit(run)).alias("version_id"), "data_id", "version",
+        F.md5(F.coalesce(F.col("result").cast("string"), F.lit(""))).alias("checksum"), at.alias("created_at"))
+    history = _without(c.versions, made).unionByName(c.landed_versions)
+    missing = [F.lit(None).alias(f.name) for f in TABLES["versions"].fields if f.name not in (*made.columns, "seq")]
+    _append(V.arrival_seq(made.select("*", *missing), history), store, "versions", ["version_id"])
+    runs = ran.select("run_id", "flow_id").distinct()
+    if not runs.isEmpty():
+        read = spark.read.parquet(f"{_path(store, 'cascade_inputs')}/batch_id={run}").join(runs, "flow_id")
+        _append(read.select("run_id", "data_id", "version", F.coalesce("found", F.lit(False)).alias("found")).distinct(), store,
+                "run_inputs", ["run_id", "data_id", "version"])
+    _append(ran.select("run_id", "data_id", "version", (F.col("outcome") == "new_version").alias("created")), store, "run_outputs",
+            ["run_id", "data_id"])
+    append_new(runs.select("flow_id", at.alias("executed_at")), _path(store, "flow_executions"), ["flow_id", "executed_at"])
+    _append(runs.withColumn("kind", F.lit("cascade")), store, "runs", ["run_id", "kind"])
+    append_new(fresh.select("version_id"), f"{log}/batch_id={run}", ["version_id"])
+
+
+def _cascade_results(spark: SparkSession, store: str, before: int) -> DataFrame | None:
+    """The versions that cascades before number ``before`` made, each with the result it holds."""
+    try:
+        outcomes = spark.read.parquet(_path(store, "cascade_outcomes"))
+    except AnalysisException:  # none of them set off a flow
+        return None
+    return outcomes.filter((F.col("batch_id") < before) & (F.col("outcome") == "new_version")).select(
+        "data_id", "version", F.col("result").alias("value"))
+
+
 def schedule(spark: SparkSession, root: str, store: str, as_of: dt.datetime) -> None:
     """Expand the flows due at ``as_of`` into tasks, submit them, and record ``as_of`` as their execution.
 
     Executions recorded by earlier calls count, so a flow does not fire again for the same changes.
     """
     c = Catalog(spark, root)
-    flows = c.flows
-    try:
-        flows = current_flows(flows, spark.read.parquet(_path(store, "flow_executions")))
-    except AnalysisException:  # nothing has been scheduled yet
-        pass
-    due = materialize(staleness.schedule_due_flows(flows, c.flow_inputs, c.versions, as_of))
+    due = materialize(staleness.schedule_due_flows(_executed_flows(c, store), c.flow_inputs, c.versions, as_of))
     tasks = flow_ops.expand_tasks(c.flows, c.flow_inputs, c.flow_outputs).join(due.select("flow_id"), "flow_id", "left_semi")
     submitted = tasks.withColumn("submitted_at", F.lit(as_of).cast("timestamp"))
     append_new(submitted, _path(store, "submitted_tasks"), ["flow_id", "task_no", "submitted_at"])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 
@@ -23,7 +24,11 @@ def append_new(df: DataFrame, path: str, keys: list[str]) -> DataFrame:
     """
     spark = df.sparkSession
     stored = _existing(spark, path, df.schema)
-    fresh = df if stored is None else df.join(stored.select(*keys), keys, "left_anti")
+    fresh = df
+    if stored is not None:
+        known = stored.select(*[F.col(k).alias(f"_stored_{k}") for k in keys])
+        same = [F.col(k).eqNullSafe(F.col(f"_stored_{k}")) for k in keys]  # a key may hold nulls
+        fresh = df.join(known, same, "left_anti")
     fresh.write.mode("append").parquet(path)
     return fresh
 
