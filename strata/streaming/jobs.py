@@ -4,7 +4,8 @@ Jobs that compare a row with what came before it hand each micro-batch to the
 batch operator of the same name (``foreachBatch``), so a dataset that holds
 most of a batch is spread over tasks there as in the batch job.  The history a
 batch follows is the catalog's, kept as one row per dataset when the stream
-first starts, and the versions that the stream's earlier batches appended.
+first starts, and the versions that the stream's earlier batches appended;
+snapshots of both keep what a batch reads from growing with the stream's age.
 
 Each batch appends to its own folder of every table.  Its rows have repeatable
 keys and are worked out from earlier batches only, so a batch replayed after a
@@ -73,6 +74,32 @@ def _earlier(spark: SparkSession, table: str, batch_id: int, schema: T.StructTyp
     return rows.filter(F.col("batch_id") < batch_id).drop("batch_id")
 
 
+BATCHES_PER_SNAPSHOT = 20
+
+
+def _kept_state(spark: SparkSession, first: DataFrame, table: str, batch_id: int, reduce: Callable[[DataFrame], DataFrame],
+                batches_per_snapshot: int) -> DataFrame:
+    """What the batches before ``batch_id`` left of a table: ``reduce`` keeps what later batches need, one row per key.
+
+    ``first`` is the state before any batch.  Every ``batches_per_snapshot`` batches the state is written to
+    ``<table>_snapshots``; a batch reads the last snapshot and the rows appended since, however old the stream is.
+    """
+    def since(last: int, before: int) -> DataFrame:
+        rows = first if last < 0 else spark.read.schema(first.schema).parquet(f"{snapshots}/batch_id={last}")
+        for n in range(max(last, 0), before):
+            if finished(spark, f"{table}/batch_id={n}"):
+                rows = rows.unionByName(spark.read.schema(first.schema).parquet(f"{table}/batch_id={n}"))
+        return rows
+
+    snapshots = f"{table}_snapshots"
+    last = max((n for n in stored_batches(spark, snapshots) if n <= batch_id), default=-1)
+    due = batch_id - batch_id % batches_per_snapshot
+    if due > max(last, 0):
+        append_new(reduce(since(last, due)), f"{snapshots}/batch_id={due}", [first.columns[0]])
+        last = due
+    return since(last, batch_id)
+
+
 def _start_batches(stream: DataFrame, out_dir: str, name: str, step: Callable[[DataFrame, int], list[BatchTable]],
                    available_now: bool, processing_time: str | None = None):
     """Start ``stream``; ``step(batch, batch_id)`` gives the tables of a batch, appended in its order."""
@@ -107,14 +134,13 @@ def _source(spark: SparkSession, location: str, schema: T.StructType, name: str
 
 def run_commit_observations(
     spark: SparkSession, source: str, versions: DataFrame, out_dir: str, name: str | None = None,
-    max_files: int | None = None, available_now: bool = True,
+    max_files: int | None = None, available_now: bool = True, batches_per_snapshot: int = BATCHES_PER_SNAPSHOT,
 ):
     """Start the versioning stream: ``source`` folder of observation files → ``out_dir/versions``."""
     stored = _static(spark, f"{out_dir}/heads", lambda: _heads(versions), ["data_id"])
 
     def step(batch: DataFrame, batch_id: int) -> list[BatchTable]:
-        made = _earlier(spark, f"{out_dir}/versions", batch_id, VERSION_ROWS)
-        history = stored.unionByName(made.withColumn("version_id", F.lit(None).cast("string")).select(*HEAD_COLUMNS))
+        history = _kept_state(spark, stored, f"{out_dir}/versions", batch_id, _heads, batches_per_snapshot)
         return [("versions", V.commit_observations(history, batch), ["data_id", "version"])]
 
     return _start_batches(_source(spark, source, OBSERVATIONS, name, max_files), out_dir, "versions", step, available_now)
@@ -132,7 +158,6 @@ CURRENT_VERSIONS = T.StructType([
     T.StructField("checked_at", T.TimestampType()), T.StructField("unchanged_polls", T.LongType()),
     T.StructField("last_seq", T.LongType()),
 ])
-BATCHES_PER_SNAPSHOT = 20
 
 
 def _newest_rows(rows: DataFrame) -> DataFrame:
@@ -277,7 +302,7 @@ def fired_flows(flows: DataFrame, firings: DataFrame) -> DataFrame:
 
 def run_due_flows(
     spark: SparkSession, versions_sink: str, flows: DataFrame, flow_inputs: DataFrame, versions: DataFrame,
-    out_dir: str, available_now: bool = True, max_files: int | None = None,
+    out_dir: str, available_now: bool = True, max_files: int | None = None, batches_per_snapshot: int = BATCHES_PER_SNAPSHOT,
 ):
     """Fire ANY/ALL flows as the versioning stream commits new versions of their inputs → ``out_dir/firings``.
 
@@ -288,9 +313,10 @@ def run_due_flows(
 
     def step(batch: DataFrame, batch_id: int) -> list[BatchTable]:
         arrived = batch.withColumn("version_id", F.lit(None).cast("string")).select(*HEAD_COLUMNS)
-        seen = _earlier(spark, f"{out_dir}/input_versions", batch_id, stored.schema)
-        fired = _earlier(spark, f"{out_dir}/firings", batch_id, FIRINGS)
-        due = staleness.fired_by_batch(fired_flows(flows, fired), flow_inputs, stored.unionByName(seen), arrived)
+        seen = _kept_state(spark, stored, f"{out_dir}/input_versions", batch_id, _heads, batches_per_snapshot)
+        none = spark.createDataFrame([], FIRINGS)
+        fired = _kept_state(spark, none, f"{out_dir}/firings", batch_id, current_firings, batches_per_snapshot)
+        due = staleness.fired_by_batch(fired_flows(flows, fired), flow_inputs, seen, arrived)
         return [("input_versions", _heads(arrived), ["data_id"]), ("firings", due, ["flow_id"])]
 
     return _start_batches(_new_versions(spark, versions_sink, max_files), out_dir, "firings", step, available_now)
@@ -312,7 +338,8 @@ def run_apply_tasks(
 
     def step(batch: DataFrame, batch_id: int) -> list[BatchTable]:
         landed = _earlier(spark, f"{out_dir}/landed", batch_id, VERSIONS)
-        fired = _earlier(spark, f"{out_dir}/firings", batch_id, FIRINGS)
+        none = spark.createDataFrame([], FIRINGS)
+        fired = _kept_state(spark, none, f"{out_dir}/firings", batch_id, current_firings, BATCHES_PER_SNAPSHOT)
         before = stored.unionByName(landed.select(*HEAD_COLUMNS))
         due = materialize(staleness.fired_by_batch(fired_flows(flows, fired), flow_inputs, before, batch))
         outputs = analysis.apply_tasks_landed(
@@ -334,7 +361,7 @@ def current_firings(firings: DataFrame) -> DataFrame:
 
 def run_ingest_payloads(
     spark: SparkSession, source: str, versions: DataFrame, out_dir: str, name: str | None = None,
-    max_files: int | None = None, available_now: bool = True,
+    max_files: int | None = None, available_now: bool = True, batches_per_snapshot: int = BATCHES_PER_SNAPSHOT,
 ):
     """Ingest landing replies as a stream: land bodies, append versions, quarantine failures, record outcomes.
 
@@ -344,9 +371,7 @@ def run_ingest_payloads(
     stored = _static(spark, f"{out_dir}/heads", lambda: _heads(versions), ["data_id"])
 
     def step(batch: DataFrame, batch_id: int) -> list[BatchTable]:
-        history = stored.unionByName(
-            _earlier(spark, f"{out_dir}/versions", batch_id, versions.schema).select(*HEAD_COLUMNS)
-        )
+        history = _kept_state(spark, stored, f"{out_dir}/versions", batch_id, _heads, batches_per_snapshot)
         described = materialize(ingest.descriptors(batch))
         failed = described.filter(F.col("reason").isNotNull()).select("fetch_id", "data_id", "reason", "fetched_at")
         return [

@@ -63,11 +63,13 @@ def test_versioning_stream_across_restart(spark, folder):
     paths = split_files(cat.observations, "seq", 4, os.path.join(work, "parts"))
     src, out = os.path.join(work, "landing"), os.path.join(work, "out")
     land(paths, src, 2)
-    S.run_commit_observations(spark, src, cat.versions, out, max_files=1).awaitTermination()
+    S.run_commit_observations(spark, src, cat.versions, out, max_files=1, batches_per_snapshot=2).awaitTermination()
     land(paths, src, 4)
-    S.run_commit_observations(spark, src, cat.versions, out, max_files=1).awaitTermination()
+    S.run_commit_observations(spark, src, cat.versions, out, max_files=1, batches_per_snapshot=2).awaitTermination()
     got = spark.read.parquet(f"{out}/versions").drop("batch_id")
     assert same(got, V.commit_observations(cat.versions, cat.observations))
+    snapshot = spark.read.parquet(f"{out}/versions_snapshots/batch_id=2")  # one row per dataset, whatever came before
+    assert snapshot.count() == snapshot.select("data_id").distinct().count() > 0
 
     S.run_search_documents(spark, f"{out}/versions", cat.datasets, cat.tag_links, cat.flow_outputs, out).awaitTermination()
     docs = spark.read.parquet(f"{out}/documents")
@@ -94,7 +96,7 @@ def test_ingest_and_record_streams_across_restart(spark, folder):
     for upto in (1, 3):
         land(pay_parts, psrc, upto)
         land(run_parts, rsrc, upto)
-        S.run_ingest_payloads(spark, psrc, cat.versions, f"{out}/i", max_files=1).awaitTermination()
+        S.run_ingest_payloads(spark, psrc, cat.versions, f"{out}/i", max_files=1, batches_per_snapshot=2).awaitTermination()
         S.run_record_task_results(spark, rsrc, cat.versions, f"{out}/r", max_files=1).awaitTermination()
         S.run_envelope_quarantine(spark, rsrc, f"{out}/r", max_files=1).awaitTermination()
         S.run_failure_report(spark, rsrc, cat.flows, f"{out}/f", max_files=1).awaitTermination()
@@ -181,7 +183,7 @@ def test_flow_waits_for_changes_after_its_last_firing(spark):
     out = os.path.join(work, "out")
     for upto in (2, 5):  # stopped and started again in between
         land(parts, sink, upto)
-        S.run_due_flows(spark, sink, flows, ins, stored, out, max_files=1).awaitTermination()
+        S.run_due_flows(spark, sink, flows, ins, stored, out, max_files=1, batches_per_snapshot=2).awaitTermination()
     fired = spark.read.parquet(f"{out}/firings")
     assert sorted((r.batch_id, r.flow_id, r.fired_at) for r in fired.collect()) == [
         (0, "all", at(15)), (0, "any", at(15)), (0, "new", at(15)), (1, "any", at(20)), (3, "any", at(25)),
