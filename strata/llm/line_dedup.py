@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from strata.llm.columns import SPACES, with_new
 
 SKETCH_BITS = 10  # 1,024 registers: a standard error of 1.04 / sqrt(1024), or 3.3 %
+SALTS = 32  # the documents that hold one line are dealt to this many tasks
 NEAR = 0.2  # estimates within 20 % of the threshold, six standard errors, are counted exactly
 
 
@@ -32,6 +33,12 @@ def _lines(docs: DataFrame, *columns: Column) -> DataFrame:
     return docs.select(*columns, F.explode(keys).alias("line")).where("line IS NOT NULL").select("*", "line.*").drop("line")
 
 
+def _join_keys(lines: DataFrame, keys: DataFrame, holder: str) -> DataFrame:
+    """The ``lines`` whose key is among ``keys``, spread by ``holder`` so that a very common line fills no task alone."""
+    salted = keys.select("h1", "h2", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
+    return lines.withColumn("salt", F.pmod(F.xxhash64(holder), F.lit(SALTS))).join(salted, ["h1", "h2", "salt"]).drop("salt")
+
+
 def spread_lines(docs: DataFrame, min_sites: int) -> DataFrame:
     """Keys (h1, h2) of the lines that at least ``min_sites`` distinct sites hold, in as many distinct texts.
 
@@ -43,7 +50,7 @@ def spread_lines(docs: DataFrame, min_sites: int) -> DataFrame:
     spread = sketches.select("h1", "h2", F.least(*map(F.hll_sketch_estimate, ("site", "body"))).alias("spread"))
     margin = max(1, round(NEAR * min_sites))
     unsure = spread.where(F.abs(F.col("spread") - min_sites) <= margin).select("h1", "h2")
-    counted = lines.join(unsure, ["h1", "h2"]).groupBy("h1", "h2").agg(
+    counted = _join_keys(lines, unsure, "body").groupBy("h1", "h2").agg(
         F.least(F.count_distinct("site"), F.count_distinct("body")).alias("spread")).where(F.col("spread") >= min_sites)
     return spread.where(F.col("spread") > min_sites + margin).select("h1", "h2").unionByName(counted.select("h1", "h2"))
 
@@ -59,7 +66,7 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = 5, text_col: str = "tex
     """
     docs = docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text"), F.col(site_col).alias("site"))
     texts = _lines(docs, _key(F.col("text")).alias("text_key"))
-    cuts = texts.join(spread_lines(docs, min_sites), ["h1", "h2"]).groupBy("text_key")
+    cuts = _join_keys(texts, spread_lines(docs, min_sites), "text_key").groupBy("text_key")
     cuts = cuts.agg(F.collect_set(F.struct("h1", "h2")).alias("cut"))
     marked = docs.withColumn("text_key", _key(F.col("text"))).join(cuts, "text_key", "left")
     lines = F.split("text", "\n")
