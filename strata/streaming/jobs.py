@@ -127,8 +127,8 @@ def _source(spark: SparkSession, location: str, schema: T.StructType, name: str
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if name:
-        reader = reader.option("pathGlobFilter", f"{name}.parquet")
+    if name:  # the table may be one file or a folder of files; Spark streams either only by a pattern
+        location = f"{location.rstrip('/')}/{{{name}.parquet}}"
     return reader.parquet(location)
 
 
