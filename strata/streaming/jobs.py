@@ -238,6 +238,11 @@ def run_current_versions(
     return _start_batches(_source(spark, source, OBSERVATIONS, name, max_files), out_dir, "current_versions", step, available_now)
 
 
+TICKS = T.StructType([
+    T.StructField("flow_id", T.StringType()), T.StructField("tick", T.TimestampType()), T.StructField("ticks", T.LongType()),
+])
+
+
 def run_timer_flows(
     spark: SparkSession, source: str, flows: DataFrame, starts_at: dt.datetime, out_dir: str, name: str | None = None,
     max_files: int | None = None, available_now: bool = True,
@@ -258,7 +263,7 @@ def run_timer_flows(
         seen = batch.agg(F.max("received_at").alias("seen")).where("seen IS NOT NULL")
         shown = seen.select(F.unix_micros(F.greatest("seen", before)).alias("at")).first()
         if shown is None:  # no polls, so no time has passed
-            return []
+            return [("firings", spark.createDataFrame([], TICKS), ["flow_id", "tick"])]
         fired = staleness.ticks_between(timers, before, F.timestamp_micros(F.lit(shown.at))).withColumn("ticks", F.lit(1).cast("long"))
         if stopped is None:
             missed = staleness.overdue_flows(timers, start)
