@@ -4,14 +4,17 @@ A wave holds the flows that wait for nothing any more.  Its flows all run at onc
 results are committed to each output dataset in the order of the flows' ids.  Flows that wait for themselves never
 become free and are reported as blocked.  There are as many rounds as waves; between them only "is anything left?" reaches
 the driver.  Flows wait on datasets, not on one another, so a dataset with many writers and readers costs their sum.
+
+Each wave joins the same tables again, so only small ones are broadcast: every broadcast passes through the driver.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.materialize import materialize
@@ -36,6 +39,18 @@ _NOW = dt.datetime(9999, 1, 1)
 _PLACES_PER_TASK = 1 << 28
 
 
+@contextmanager
+def _small_broadcasts(spark: SparkSession) -> Iterator[None]:
+    """Joins run in this block broadcast tables of up to 256 KB; larger ones are shuffled."""
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, before if before == "-1" else "256k")  # -1: none at all
+    try:
+        yield
+    finally:
+        spark.conf.set(threshold, before)
+
+
 def greatest_value(inputs: DataFrame) -> DataFrame:
     """An analysis: the greatest value among a flow's inputs, NULL when none has one."""
     return inputs.groupBy("flow_id").agg(F.max("value").alias("result"))
@@ -80,6 +95,12 @@ def cascade_new_versions(flows: DataFrame, flow_inputs: DataFrame, flow_outputs:
     Where an earlier cascade has followed some landed versions, ``fresh`` holds the others and ``results`` the
     versions it made (data_id, version, value).  ``keep`` stores each wave's ``cascade_inputs`` and ``cascade_outcomes``.
     """
+    with _small_broadcasts(flows.sparkSession):
+        return materialize(_run_waves(flows, flow_inputs, flow_outputs, versions, landed, files, fn, fresh, results, keep))
+
+
+def _run_waves(flows: DataFrame, flow_inputs: DataFrame, flow_outputs: DataFrame, versions: DataFrame, landed: DataFrame,
+               files: DataFrame, fn: WaveFunction, fresh: DataFrame | None, results: DataFrame | None, keep: KeepWave | None) -> DataFrame:
     flows = flows.filter(F.col("policy").isin(POLICY_ANY_INPUT, POLICY_ALL_INPUT)).select("flow_id", "policy", "last_executed")
     inputs = flow_inputs.join(flows, "flow_id", "left_semi").select("flow_id", "alias", "data_id", "pinned_version")
     outputs = flow_outputs.join(flows, "flow_id", "left_semi").select("flow_id", "data_id").distinct()

@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from strata.operators.cascade import cascade_new_versions
+from strata.operators.cascade import cascade_new_versions, greatest_value
 from strata.plans import jobs
 from strata.schemas import FLOW_INPUTS, FLOW_OUTPUTS, FLOWS, LANDED_FILES, VERSIONS
 from strata.sources.tables import Catalog
@@ -92,3 +92,16 @@ def test_small_graph(spark):
         ("e", "x", None, "blocked", None, None), ("f", "y", None, "blocked", None, None), ("g", "z", None, "blocked", None, None),
     ])
     assert not found(cascade_new_versions(flows, inputs, outputs, landed, table(VERSIONS, []), files))
+
+
+def test_waves_broadcast_only_small_tables(spark):
+    """Broadcasts pass through the driver, wave by wave; afterwards the session's own limit holds again."""
+    cat, threshold, seen = Catalog(spark, root("sf0.001")), "spark.sql.autoBroadcastJoinThreshold", []
+
+    def analysis(inputs):
+        seen.append(spark.conf.get(threshold))
+        return greatest_value(inputs)
+
+    before = spark.conf.get(threshold)
+    cascade_new_versions(cat.flows, cat.flow_inputs, cat.flow_outputs, cat.versions, cat.landed_versions, cat.landed_files, analysis)
+    assert set(seen) == {"256k"} and spark.conf.get(threshold) == before
