@@ -1,14 +1,14 @@
-"""Score documents for toxicity by their nearest labelled examples, by exact TF-IDF cosine.
+"""Score documents for toxicity by their nearest labelled examples, by exact TF-IDF cosine over all their words.
 
-A bounded sample of labelled documents shows which words toxic ones use far more often than chance allows.  Documents
-and examples are TF-IDF vectors over these words, with document frequencies counted over all documents.  Examples lie
-in a block-max inverted index: each word knows its largest weight in every block, so a search reads blocks from the
-most promising down and stops when no other block can hold a nearer example.  The nearest ones vote, weighted by
-cosine, next to a fixed vote for how often examples without any such word are toxic.  How often examples with the same
-vote really are toxic, each judged without itself, turns votes into probabilities.
+Documents and a bounded sample of labelled examples are TF-IDF vectors over all their words, with document frequencies
+counted over all documents.  A word that toxic examples use more often than chance allows weighs more, by how strong the
+evidence is; no word is left out.  Examples lie in a block-max inverted index: a search adds up the rarer words from their
+postings, bounds what the common ones can add by their largest weights in each block, and compares only examples that can
+still be among the nearest over these as well.  The nearest ones vote, weighted by cosine, next to a fixed vote for how
+often examples are toxic.  How often examples with the same vote really are toxic, each judged without itself, turns votes
+into probabilities.
 
-A text without such a word is compared over all its words with the examples that have none either, and takes the label
-of very close ones.  Examples that do have one stay out of this: they may be toxic for just the word that differs.
+Some toxic examples are outvoted by their neighbours.  A text that is very close to one of them takes its label.
 """
 
 from __future__ import annotations
@@ -22,35 +22,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.materialize import materialize
-from strata.llm.text import Words, pieces, words_of
+from strata.llm.text import pieces, words_of
 
 NOT_LETTERS = np.array([b < 0x80 and not chr(b).isalpha() for b in range(256)])
-PURITY = 0.5  # a word tells when at least this share of the examples with it is toxic
 BLOCK = 64  # examples in a block of the index
-CLOSE = 0.9  # cosine over all words from which an example speaks for a text without telling words
-
-
-class Terms(NamedTuple):
-    """The hashes of the terms that tell, in order, and the inverse document frequency of each."""
-
-    hashes: np.ndarray
-    idf: np.ndarray
-
-
-def terms_in(words: Words, terms: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each text with any of the ``terms``: its index, the positions of its terms and how often each occurs."""
-    at = np.minimum(np.searchsorted(terms, words.hashes), len(terms) - 1)
-    word = np.flatnonzero(terms[at] == words.hashes)
-    found, counts = np.unique((np.searchsorted(words.first, word, "right") - 1) * len(terms) + at[word], return_counts=True)
-    texts_found, starts = np.unique(found // len(terms), return_index=True)
-    yield from zip(texts_found.tolist(), np.split(found % len(terms), starts[1:]), np.split(counts, starts[1:]))
-
-
-def term_counts(texts: pa.Array, terms: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """As ``terms_in``, for a whole batch of texts."""
-    for first, piece in pieces(texts):
-        for i, own, n in terms_in(words_of(piece, NOT_LETTERS, lower=True), terms):
-            yield first + i, own, n
+COMMON = 0.1  # a word is common when more than this share of the examples use it
+PRIOR = 1.0  # the fixed vote, as a cosine
+CLOSE = 0.9  # cosine from which an outvoted example speaks for a text
 
 
 class BlockMaxIndex:
@@ -58,37 +36,60 @@ class BlockMaxIndex:
 
     def __init__(self, vectors: list[tuple[np.ndarray, np.ndarray]], n_terms: int):
         self.size = len(vectors)
-        self.n_blocks = -(-self.size // BLOCK)
-        self.most = np.zeros((n_terms, self.n_blocks))
-        postings: list[list[tuple[int, float]]] = [[] for _ in range(n_terms)]
+        n = np.zeros(n_terms, np.int64)
+        for terms, _ in vectors:
+            n[terms] += 1
+        often = n > COMMON * self.size
+        self.column = np.where(often, np.cumsum(often) - 1, -1).astype(np.int32)
+        self.common = np.zeros((int(often.sum()), self.size), np.float32)  # each common term's weights in all examples
+        self.starts = np.concatenate([[0], np.cumsum(np.where(often, 0, n))])  # of the other terms' postings
+        self.examples, self.weights = np.zeros(self.starts[-1], np.int32), np.zeros(self.starts[-1], np.float32)
+        free = self.starts[:-1].copy()
         for example, (terms, weights) in enumerate(vectors):
-            for t, w in zip(terms.tolist(), weights.tolist()):
-                postings[t].append((example, w))
-                self.most[t, example // BLOCK] = max(self.most[t, example // BLOCK], w)
-        self.examples = [np.array([e for e, _ in p], np.int64) for p in postings]
-        self.weights = [np.array([w for _, w in p]) for p in postings]
-        self.cuts = [np.searchsorted(e, np.arange(self.n_blocks + 1) * BLOCK) for e in self.examples]
+            known = often[terms]
+            self.common[self.column[terms[known]], example] = weights[known]
+            at = free[terms[~known]]
+            self.examples[at], self.weights[at] = example, weights[~known]
+            free[terms[~known]] += 1
+        self.most = np.maximum.reduceat(self.common, np.arange(0, self.size, BLOCK), axis=1)
+        self.lengths = np.sqrt(np.einsum("ij,ij->j", self.common, self.common))
 
     def search(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` nearest examples with a cosine above 0, nearest first (ties: the earlier), and their cosines."""
-        bounds = weights @ self.most[terms]
-        best, scores = np.zeros(0, np.int64), np.zeros(0)
-        for block in np.argsort(-bounds, kind="stable").tolist():
-            if bounds[block] <= 0 or len(scores) == k and bounds[block] < scores[-1] - 1e-9:
-                break
-            own = np.zeros(BLOCK)
-            for t, w in zip(terms.tolist(), weights.tolist()):
-                a, b = self.cuts[t][block : block + 2]
-                own[self.examples[t][a:b] - block * BLOCK] += w * self.weights[t][a:b]
-            near = np.flatnonzero(own)
-            best, scores = np.append(best, near + block * BLOCK), np.append(scores, own[near])
-            order = np.lexsort((best, -scores.round(9)))[:k]
-            best, scores = best[order], scores[order]
-        return best, scores
+        column = self.column[terms]
+        own, common = column[column >= 0], weights[column >= 0].astype(np.float32)
+        terms, weights = terms[column < 0], weights[column < 0]
+        scores = np.zeros(self.size)
+        if len(terms):
+            spans = [slice(a, b) for a, b in zip(self.starts[terms].tolist(), self.starts[terms + 1].tolist())]
+            theirs = np.concatenate([self.weights[x] for x in spans])
+            theirs *= np.repeat(weights.astype(np.float32), self.starts[terms + 1] - self.starts[terms])
+            scores = np.bincount(np.concatenate([self.examples[x] for x in spans]), theirs, self.size)
+        least = 1e-12
+        if k < self.size:  # the true cosines of likely ones tell how near the others have to be
+            likely = np.flatnonzero(scores >= np.partition(scores, -k)[-k])[:k]
+            least = max(least, (scores[likely] + common @ self.common[np.ix_(own, likely)]).min() - 1e-6)
+        bounds = np.minimum(np.repeat(common @ self.most[own], BLOCK)[: self.size], self.lengths * np.sqrt(common @ common) + 1e-6)
+        near = np.flatnonzero(scores + bounds >= least)
+        if 32 * len(near) < self.size:
+            scores = scores[near] + common @ self.common[np.ix_(own, near)]
+        else:  # whole rows are read faster than many single places
+            rest, row = np.zeros(self.size, np.float32), np.empty(self.size, np.float32)
+            for term, weight in zip(own.tolist(), common.tolist()):
+                rest += np.multiply(self.common[term], weight, out=row)
+            scores = (scores + rest)[near]
+        if len(near) > k:
+            high = scores >= np.partition(scores, -k)[-k] - 1e-6
+            near, scores = near[high], scores[high]
+        order = np.argsort(-scores)
+        level = np.cumsum(np.diff(-scores[order], prepend=-2.0) > 5e-7)  # weights are single precision: closer ones are ties
+        order = order[np.lexsort((near[order], level))][:k]
+        order = order[scores[order] > 0]
+        return near[order], scores[order]
 
 
 class Vocabulary(NamedTuple):
-    """The inverse document frequencies, among the examples, of words that two or more of them use, and that of all others."""
+    """The weights of words, in the order of their hashes, and that of all others."""
 
     words: np.ndarray
     idf: np.ndarray
@@ -102,6 +103,13 @@ class Vocabulary(NamedTuple):
         weights = ((1 + np.log(counts)) * idf)[order]
         return words[order], weights / np.sqrt((weights**2).sum())
 
+    def terms(self, words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """As ``vector``, with positions for words; words outside the vocabulary only count for the length."""
+        at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
+        known = self.words[at] == words
+        weights = (1 + np.log(counts)) * np.where(known, self.idf[at], self.rare)
+        return at[known], weights[known] / np.sqrt(weights @ weights)
+
 
 class CloseIndex:
     """Examples as unit vectors over all their words, searched exactly for cosines of at least ``least``.
@@ -140,20 +148,15 @@ class CloseIndex:
         return np.array(near, np.int64)[order], cosines[order]
 
 
-def _unit(found: np.ndarray, counts: np.ndarray, terms: Terms) -> np.ndarray:
-    weights = (1 + np.log(counts)) * terms.idf[found]
-    return weights / np.sqrt((weights**2).sum())
-
-
 class Model(NamedTuple):
-    terms: Terms
+    vocabulary: Vocabulary
     index: BlockMaxIndex
     example_ids: np.ndarray
     toxic: np.ndarray
-    without: float  # how often examples without any of the terms are toxic
+    rate: float  # how often examples are toxic
     slope: float  # from the log odds of a vote to those of being toxic
     shift: float
-    close: CloseIndex  # toxic examples without any of the terms, and the others near them
+    close: CloseIndex  # toxic examples that their neighbours outvote, and the others near them
     close_ids: np.ndarray
     close_toxic: np.ndarray
 
@@ -166,8 +169,8 @@ def _log_odds(vote: float) -> float:
     return np.log(vote / (1 - vote))
 
 
-def _vote(cosines: np.ndarray, toxic: np.ndarray, without: float) -> float:
-    return float((cosines @ toxic + without) / (cosines.sum() + 1))
+def _vote(cosines: np.ndarray, toxic: np.ndarray, rate: float) -> float:
+    return float((cosines @ toxic + PRIOR * rate) / (cosines.sum() + PRIOR))
 
 
 def calibrate(votes: list[float], toxic: np.ndarray) -> tuple[float, float]:
@@ -183,149 +186,146 @@ def calibrate(votes: list[float], toxic: np.ndarray) -> tuple[float, float]:
     return float(line[0]), float(line[1])
 
 
-def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def word_counts(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The distinct words of each text, as hashes, and how often each occurs."""
+    for _, piece in pieces(texts):
+        words = words_of(piece, NOT_LETTERS, lower=True)
+        for a, b in zip(words.first[:-1], words.first[1:]):
+            yield np.unique(words.hashes[a:b], return_counts=True)
+
+
+def _example_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for first, piece in pieces(batch.column(0)):
-            words = words_of(piece, NOT_LETTERS, lower=True)
-            for i, (a, b) in enumerate(zip(words.first[:-1], words.first[1:])):
-                own = np.unique(words.hashes[a:b]).view(np.int64)
-                toxic = np.full(len(own), batch.column(1)[first + i].as_py(), np.int32)
-                yield pa.RecordBatch.from_arrays([pa.array(own), pa.array(toxic)], names=["term", "toxic"])
+        own = list(word_counts(batch["text"]))
+        yield pa.RecordBatch.from_arrays(
+            [batch["doc_id"], batch["toxic"], pa.array([w.tobytes() for w, _ in own], pa.binary()),
+             pa.array([n.astype(np.int32).tobytes() for _, n in own], pa.binary())], names=["doc_id", "toxic", "words", "counts"])
 
 
-def telling_terms(seen: DataFrame, rate: float) -> np.ndarray:
-    """The words that toxic examples use more often than chance allows, given how many words are tested."""
-    share, good = F.col("bad") / F.col("n"), F.col("n") - F.col("bad")
-    surprise = F.col("bad") * F.log(share / rate) + F.when(good > 0, good * F.log((1 - share) / (1 - rate))).otherwise(0)
-    found = seen.where((share > rate) & (share >= PURITY)).where(surprise > float(np.log(seen.count()) + 2))
-    return np.sort(found.select("term").toArrow()["term"].to_numpy().view(np.uint64))  # some words of the bounded sample
+def _vectors(words: list[bytes], counts: list[bytes]) -> list[tuple[np.ndarray, np.ndarray]]:
+    return [(np.frombuffer(w, np.uint64), np.frombuffer(n, np.int32)) for w, n in zip(words, counts)]
 
 
-def _document_frequencies(hashes: np.ndarray):
+def _document_frequencies(shared):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(hashes), np.int64)
+        words = shared.value
+        total = np.zeros(len(words), np.int64)
         for batch in batches:
-            for _, found, _ in term_counts(batch.column(0), hashes):
-                total[found] += 1
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(hashes))), pa.array(total)], names=["term", "n"])
+            for _, piece in pieces(batch.column(0)):
+                found = words_of(piece, NOT_LETTERS, lower=True)
+                at = np.minimum(np.searchsorted(words, found.hashes), len(words) - 1)
+                known = np.flatnonzero(words[at] == found.hashes)
+                text = np.searchsorted(found.first, known, "right") - 1
+                total += np.bincount(np.unique(text * len(words) + at[known]) % len(words), minlength=len(words))
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["term", "n"])
 
     return count
 
 
-def _vectors(terms: Terms):
-    def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = [(i, f, _unit(f, c, terms)) for i, f, c in term_counts(batch.column(1), terms.hashes)]
-            at = pa.array([i for i, *_ in rows], pa.int64())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(at), batch.column(2).take(at), pa.array([f for _, f, _ in rows], pa.list_(pa.int64())),
-                 pa.array([w for *_, w in rows], pa.list_(pa.float64()))], names=["doc_id", "toxic", "terms", "weights"])
+def evidence(n: np.ndarray, bad: np.ndarray, rate: float) -> np.ndarray:
+    """How much more a word weighs that ``bad`` toxic ones of ``n`` examples use, 1 when chance may explain their number.
+
+    The measure is the log likelihood ratio against the common ``rate``.  Among many words some reach a high one by
+    chance, so only what is above half the logarithm of the number of words counts.
+    """
+    share, good = bad / n, n - bad
+    ratio = bad * np.log(np.maximum(share, rate) / rate) + good * np.log(np.where(good > 0, 1 - share, 1) / (1 - rate))
+    return 1 + 2 * np.where(share > rate, np.maximum(ratio - np.log(len(n)) / 2, 0), 0)
 
-    return vectors
 
+def weigh_words(docs: DataFrame, examples: list[tuple[np.ndarray, np.ndarray]], toxic: np.ndarray) -> Vocabulary:
+    """Weigh every word of the examples by its inverse document frequency over ``docs`` and what it tells of toxicity.
 
-def _plain_examples(hashes: np.ndarray):
-    """The distinct words, and how often each occurs, of the examples without any telling term."""
-    def plain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Other words weigh as much as the rarest of these.
+    """
+    words = np.unique(np.concatenate([w for w, _ in examples]))
+    n, bad = np.zeros(len(words)), np.zeros(len(words))
+    for (own, _), label in zip(examples, toxic):
+        at = np.searchsorted(words, own)
+        n[at] += 1
+        bad[at] += label
+    shared = docs.sparkSession.sparkContext.broadcast(words)
+    counts = docs.select("text").mapInArrow(_document_frequencies(shared), "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
+    found = counts.toArrow()  # a row for each word of the bounded examples
+    shared.destroy()
+    frequency = np.ones(len(words))
+    frequency[found["term"].to_numpy()] = found["n"].to_numpy()
+    idf = np.log(1 + docs.count() / frequency)
+    return Vocabulary(words, idf * evidence(n, bad, toxic.mean()), float(idf.max()))
+
+
+def _votes(shared, k: int):
+    """The vote on each example by all others."""
+    def votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary, index, ids, toxic = shared.value
         for batch in batches:
-            for first, piece in pieces(batch.column(1)):
-                words = words_of(piece, NOT_LETTERS, lower=True)
-                telling = {i for i, *_ in terms_in(words, hashes)}
-                at = [i for i in np.flatnonzero(np.diff(words.first)).tolist() if i not in telling]
-                own = [np.unique(words.hashes[words.first[i] : words.first[i + 1]], return_counts=True) for i in at]
-                rows = pa.array([first + i for i in at], pa.int64())
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(rows), batch.column(2).take(rows), pa.array([w.tobytes() for w, _ in own], pa.binary()),
-                     pa.array([n.astype(np.int32).tobytes() for _, n in own], pa.binary())],
-                    names=["doc_id", "toxic", "words", "counts"])
+            found = []
+            for own, vector in zip(batch["doc_id"].to_pylist(), _vectors(batch["words"].to_pylist(), batch["counts"].to_pylist())):
+                best, cosines = index.search(*vocabulary.terms(*vector), k + 1)
+                others = np.flatnonzero(ids[best] != own)[:k]
+                found.append(_vote(cosines[others], toxic[best[others]], toxic.mean()))
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found, pa.float64())], names=["doc_id", "vote"])
 
-    return plain
+    return votes
 
 
 def _near(index: CloseIndex):
     def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = [np.frombuffer(w, np.uint64).repeat(np.frombuffer(n, np.int32)) for w, n in
-                     zip(batch["words"].to_pylist(), batch["counts"].to_pylist())]
+            words = [w.repeat(n) for w, n in _vectors(batch["words"].to_pylist(), batch["counts"].to_pylist())]
             yield batch.filter(pa.array([len(index.search(w, 1)[0]) > 0 for w in words], pa.bool_()))
 
     return near
 
 
-def _close_examples(examples: DataFrame, seen: DataFrame, hashes: np.ndarray, n: int) -> tuple[CloseIndex, np.ndarray, np.ndarray]:
-    """Index the toxic examples without telling words, and the others that can be close to a text that is close to one."""
-    shared = seen.where("n > 1").select("term", "n").toArrow()  # some words of the bounded sample
-    words, counts = shared["term"].to_numpy().view(np.uint64), shared["n"].to_numpy()
-    order = np.argsort(words)
-    vocabulary = Vocabulary(words[order], np.log(1 + n / counts[order]), float(np.log(1 + n)))
-    schema = "doc_id long, toxic int, words binary, counts binary"
-    plain = materialize(examples.select("doc_id", "text", "toxic").mapInArrow(_plain_examples(hashes), schema))
-
-    def vectors(rows: list) -> list[tuple[np.ndarray, np.ndarray]]:
-        return [(np.frombuffer(r.words, np.uint64), np.frombuffer(r.counts, np.int32)) for r in rows]
-
-    rows = plain.where("toxic = 1").collect()
-    if rows:
-        around = CloseIndex(vectors(rows), vocabulary, 2 * CLOSE**2 - 1)  # the cosine of twice the angle
-        rows += plain.where("toxic = 0").mapInArrow(_near(around), schema).collect()
-    rows.sort(key=lambda r: r.doc_id)
-    return CloseIndex(vectors(rows), vocabulary), np.array([r.doc_id for r in rows]), np.array([r.toxic for r in rows], float)
-
-
 def fit(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, k: int = 20) -> Model | None:
-    """Learn from ``labels`` (doc_id, toxic 0 or 1); None when they do not hold both kinds, or tell no word.
+    """Learn from ``labels`` (doc_id, toxic 0 or 1); None when they do not hold both kinds.
 
     At most ``max_examples`` labelled documents are used, picked by a hash of their id; equal texts count once.
     """
     chosen = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     examples = docs.where("text IS NOT NULL").join(F.broadcast(chosen), "doc_id")  # 12 bytes for each of max_examples rows
-    examples = materialize(examples.groupBy(F.xxhash64("text"), F.length("text")).agg(
-        F.min_by(F.struct("doc_id", "text", "toxic"), "doc_id").alias("e")).select("e.*"))
-    n, bad = examples.agg(F.count("*"), F.sum("toxic")).first()
-    if not bad or bad == n:
-        return None
-    seen = materialize(examples.select("text", "toxic").mapInArrow(_distinct_words, "term long, toxic int")
-                       .groupBy("term").agg(F.count("*").alias("n"), F.sum("toxic").alias("bad")))
-    hashes = telling_terms(seen, bad / n)
-    if not len(hashes):
+    examples = examples.groupBy(F.xxhash64("text"), F.length("text")).agg(
+        F.min_by(F.struct("doc_id", "text", "toxic"), "doc_id").alias("e")).select("e.*")
+    schema = "doc_id long, toxic int, words binary, counts binary"
+    examples = materialize(examples.mapInArrow(_example_words, schema).where("length(words) > 0"))
+    rows = examples.toArrow().sort_by([("toxic", "descending"), ("doc_id", "ascending")])
+    ids, toxic = rows["doc_id"].to_numpy(), rows["toxic"].to_numpy().astype(float)
+    if not 0 < toxic.sum() < len(toxic):
         return None
-    counts = docs.select("text").mapInArrow(_document_frequencies(hashes), "term long, n long").groupBy("term").agg(F.sum("n"))
-    frequency = np.ones(len(hashes))
-    for term, found in counts.collect():  # a row for each telling word
-        frequency[term] = max(1, found)
-    terms = Terms(hashes, np.log(1 + docs.count() / frequency))
-    rows = examples.select("doc_id", "text", "toxic").mapInArrow(
-        _vectors(terms), "doc_id long, toxic int, terms array<long>, weights array<double>").collect()
-    rows.sort(key=lambda r: (r.toxic, r.doc_id))
-    vectors, toxic = [(np.array(r.terms), np.array(r.weights)) for r in rows], np.array([r.toxic for r in rows], float)
-    without = (bad - toxic.sum() + 0.5) / (n - len(rows) + 1)
-    index, votes = BlockMaxIndex(vectors, len(hashes)), []
-    for i, vector in enumerate(vectors):
-        best, cosines = index.search(*vector, k + 1)
-        others = np.flatnonzero(best != i)[:k]
-        votes.append(_vote(cosines[others], toxic[best[others]], without))
-    return Model(terms, index, np.array([r.doc_id for r in rows]), toxic, without, *calibrate(votes, toxic),
-                 *_close_examples(examples, seen, hashes, n))
+    words = _vectors(rows["words"].to_pylist(), rows["counts"].to_pylist())
+    vocabulary = weigh_words(docs, words, toxic)
+    index = BlockMaxIndex([vocabulary.terms(*w) for w in words], len(vocabulary.words))
+    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, index, ids, toxic))
+    judged = examples.repartition(docs.sparkSession.sparkContext.defaultParallelism).mapInArrow(_votes(shared, k), "doc_id long, vote double")
+    found = {r.doc_id: r.vote for r in judged.collect()}
+    shared.destroy()
+    votes = [found[i] for i in ids.tolist()]
+    line = calibrate(votes, toxic)
+    outvoted = [i for i, v in enumerate(votes) if toxic[i] and line[0] * _log_odds(v) + line[1] < 0]
+    close = outvoted
+    if outvoted:
+        around = CloseIndex([words[i] for i in outvoted], vocabulary, 2 * CLOSE**2 - 1)  # the cosine of twice the angle
+        near = {r.doc_id for r in examples.where("toxic = 0").mapInArrow(_near(around), schema).select("doc_id").collect()}
+        close = outvoted + [i for i, own in enumerate(ids.tolist()) if own in near]
+    return Model(vocabulary, index, ids, toxic, toxic.mean(), *line, CloseIndex([words[i] for i in close], vocabulary), ids[close], toxic[close])
 
 
 def score_texts(texts: pa.Array, model: Model, k: int) -> tuple[np.ndarray, list[list[int]]]:
     """The score of each text and the ids of the examples that voted."""
-    scores = np.full(len(texts), model.without)
-    near: list[list[int]] = [[] for _ in scores]
-    for first, piece in pieces(texts):
-        words = words_of(piece, NOT_LETTERS, lower=True)
-        plain = np.ones(len(piece), bool)
-        for i, found, counts in terms_in(words, model.terms.hashes):
-            best, cosines = model.index.search(found, _unit(found, counts, model.terms), k)
-            scores[first + i] = model.probability(_vote(cosines, model.toxic[best], model.without))
-            near[first + i], plain[i] = model.example_ids[best].tolist(), False
-        for i in np.flatnonzero(plain).tolist():
-            best, cosines = model.close.search(words.hashes[words.first[i] : words.first[i + 1]], k)
+    scores, near = [], []
+    for words, counts in word_counts(texts):
+        best, cosines = model.index.search(*model.vocabulary.terms(words, counts), k) if len(words) else (np.zeros(0, np.int64), np.zeros(0))
+        score, voters = model.probability(_vote(cosines, model.toxic[best], model.rate)), model.example_ids[best]
+        if score < 0.5:
+            best, cosines = model.close.search(words.repeat(counts), k)
             if len(best):
-                scores[first + i] = cosines @ model.close_toxic[best] / cosines.sum()
-                near[first + i] = model.close_ids[best].tolist()
-    return scores, near
+                score, voters = cosines @ model.close_toxic[best] / cosines.sum(), model.close_ids[best]
+        scores.append(score)
+        near.append(voters.tolist())
+    return np.array(scores, float), near
 
 
 def _score(shared, k: int):
@@ -342,10 +342,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column | None
                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every document's ``doc_id``, toxicity ``score`` from 0 to 1, and the ids of the nearest ``examples`` behind it.
 
-    ``labels`` has ``doc_id`` and ``toxic``; only rows for which ``learn_from`` holds are learnt from.  A text without
-    telling words is scored by very close examples without them; if there are none, and for an empty or null text, the
-    score is the rate of such examples.  When the labels do not hold both kinds, or are too few to tell any word, every
-    score is the share of toxic labels (0 without labels).  Repeated rows are each scored.
+    ``labels`` has ``doc_id`` and ``toxic``; only rows for which ``learn_from`` holds are learnt from.  A text that
+    shares no word with them, such as an empty or null one, is scored by how often examples are toxic.  When the labels
+    do not hold both kinds, every score is the share of toxic labels (0 without labels).  Repeated rows are each scored.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     labels = labels.select("doc_id", "toxic") if learn_from is None else labels.where(learn_from).select("doc_id", "toxic")

@@ -53,14 +53,23 @@ def test_close_index_finds_all_close_examples():
 
 
 def test_copy_of_a_toxic_example_without_telling_words(spark):
-    # made-up texts: "zounds" tells, and one toxic text does without it
+    # made-up texts: "zounds" tells, and one toxic text does without it, which shares "a" with another text
     plain = "what a very unkind thing to write about somebody"
     rows = [(i, f"zounds number{i}", 1) for i in range(40)] + [(100 + i, f"fine day{i} here", 0) for i in range(200)]
     docs = spark.createDataFrame([*rows, (500, plain, 1), (501, plain + "!", None), (502, "a quite different text", None)],
                                  "doc_id long, text string, toxic int")
     got = {r.doc_id: r for r in score_toxicity(docs, docs.select("doc_id", "toxic")).collect()}
     assert got[501].score >= 0.5 and got[501].examples == [500]
-    assert got[502].score < 0.5 and got[502].examples == []
+    assert got[502].score < 0.5 and got[502].examples == [500]
+
+
+def test_ordinary_words_find_the_nearest_examples(spark):
+    # made-up texts; "zounds" alone tells
+    rows = [(i, "zounds " + "abcdefgh"[i % 8] * (i + 1), 1) for i in range(40)]
+    rows += [(100 + i, "fine day " + "abcdefgh"[i % 8] * (50 + i), 0) for i in range(100)] + [(300, "green apples and pears", 0)]
+    docs = spark.createDataFrame([*rows, (500, "pears and plums", None)], "doc_id long, text string, toxic int")
+    got = {r.doc_id: r for r in score_toxicity(docs, docs.select("doc_id", "toxic")).collect()}
+    assert got[500].examples == [300] and got[500].score < got[0].score
 
 
 def test_held_out_accuracy(spark):
@@ -96,22 +105,28 @@ def test_scores_are_calibrated_votes_of_the_nearest_examples(spark):
     letters = str.maketrans("0123456789", "abcdefghij")  # words are runs of letters
     docs = spark.createDataFrame([(i, t.translate(letters), y) for i, t, y in rows], "doc_id long, text string, toxic int")
     texts, toxic = [t.translate(letters).split() for _, t, _ in rows], np.array([y for *_, y in rows], float)
-    words = [w for w in sorted({w for t in texts for w in t}) if w[0] == "x"]
+    words = sorted({w for t in texts for w in t})
     counts = np.array([[t.count(w) for w in words] for t in texts], float)
-    vectors = np.where(counts > 0, 1 + np.log(np.maximum(counts, 1)), 0) * np.log(1 + len(texts) / (counts > 0).sum(0))
-    telling = vectors.any(1)
-    vectors[telling] /= np.sqrt((vectors[telling] ** 2).sum(1))[:, None]
-    without = (toxic[~telling].sum() + 0.5) / ((~telling).sum() + 1)
-
-    def vote(i, others):
-        cosines = (vectors[others] @ vectors[i]).round(9)
-        order = np.lexsort((others, toxic[others], -cosines))[:20]
-        order = order[cosines[order] > 0]
-        return (cosines[order] @ toxic[others][order] + without) / (cosines[order].sum() + 1)
-
-    some = np.flatnonzero(telling)
-    got = {r.doc_id: r.score for r in score_toxicity(docs, docs.select("doc_id", "toxic")).collect()}
-    votes = np.array([vote(i, some) for i in some])
+    n, bad, rate = (counts > 0).sum(0), (counts > 0).T @ toxic, toxic.mean()
+
+    def surprise(n, bad):
+        parts = [(bad, bad / n / rate), (n - bad, (1 - bad / n) / (1 - rate))]
+        return sum(m * np.log(ratio) for m, ratio in parts if m) if bad / n > rate else 0
+
+    telling = np.array([1 + 2 * max(0, surprise(*w) - np.log(len(words)) / 2) for w in zip(n, bad)])
+    vectors = np.where(counts > 0, 1 + np.log(np.maximum(counts, 1)), 0) * np.log(1 + len(texts) / n) * telling
+    vectors /= np.sqrt((vectors**2).sum(1))[:, None]
+
+    def vote(i):
+        cosines = (vectors @ vectors[i]).round(9)
+        order = np.lexsort((np.arange(len(texts)), -toxic, -cosines))[:20]
+        return (cosines[order] @ toxic[order] + rate) / (cosines[order].sum() + 1)
+
+    rows = score_toxicity(docs, docs.select("doc_id", "toxic")).collect()
+    got = {r.doc_id: r.score for r in rows}
+    some = np.array(sorted(r.doc_id for r in rows if len(r.examples) == 20))  # the others copy an outvoted example
+    assert len(some) > 570
+    votes = np.array([vote(i) for i in some])
     scores = np.array([got[i] for i in some.tolist()])
     order = np.argsort(votes)
     assert (np.diff(scores[order]) >= -1e-9).all() and (np.diff(scores[order])[np.diff(votes[order]) > 1e-9] > 0).all()
