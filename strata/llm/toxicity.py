@@ -14,6 +14,7 @@ Some toxic examples are outvoted by their neighbours.  A text that is very close
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -27,6 +28,7 @@ from strata.llm.text import pieces, words_of
 NOT_LETTERS = np.array([b < 0x80 and not chr(b).isalpha() for b in range(256)])
 BLOCK = 64  # examples in a block of the index
 COMMON = 0.1  # a word is common when more than this share of the examples use it
+TOGETHER = 64  # texts searched for at once
 PRIOR = 1.0  # the fixed vote, as a cosine
 CLOSE = 0.9  # cosine from which an outvoted example speaks for a text
 
@@ -35,57 +37,82 @@ class BlockMaxIndex:
     """Examples as unit vectors over terms, searched exactly for the highest cosines."""
 
     def __init__(self, vectors: list[tuple[np.ndarray, np.ndarray]], n_terms: int):
-        self.size = len(vectors)
+        blocks = -(-len(vectors) // BLOCK)
+        self.size = blocks * BLOCK  # the last block is filled up with empty examples
         n = np.zeros(n_terms, np.int64)
         for terms, _ in vectors:
             n[terms] += 1
-        often = n > COMMON * self.size
+        often = n > COMMON * len(vectors)
         self.column = np.where(often, np.cumsum(often) - 1, -1).astype(np.int32)
-        self.common = np.zeros((int(often.sum()), self.size), np.float32)  # each common term's weights in all examples
+        self.common = np.zeros((self.size, int(often.sum())), np.float32)  # each example's weights of the common terms
         self.starts = np.concatenate([[0], np.cumsum(np.where(often, 0, n))])  # of the other terms' postings
-        self.examples, self.weights = np.zeros(self.starts[-1], np.int32), np.zeros(self.starts[-1], np.float32)
+        self.examples = np.zeros(self.starts[-1], np.uint16 if self.size <= 1 << 16 else np.int32)
+        self.weights = np.zeros(self.starts[-1], np.float32)
         free = self.starts[:-1].copy()
         for example, (terms, weights) in enumerate(vectors):
             known = often[terms]
-            self.common[self.column[terms[known]], example] = weights[known]
+            self.common[example, self.column[terms[known]]] = weights[known]
             at = free[terms[~known]]
             self.examples[at], self.weights[at] = example, weights[~known]
             free[terms[~known]] += 1
-        self.most = np.maximum.reduceat(self.common, np.arange(0, self.size, BLOCK), axis=1)
-        self.lengths = np.sqrt(np.einsum("ij,ij->j", self.common, self.common))
+        self.most = self.common.reshape(blocks, BLOCK, self.common.shape[1]).max(1)
+        self.lengths = np.sqrt(np.einsum("ij,ij->i", self.common, self.common))
+
+    def _add_postings(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """What these terms, none of them common, add to the cosine of each example."""
+        starts = self.starts[terms]
+        counts = self.starts[terms + 1] - starts
+        at = np.repeat(starts - np.cumsum(counts) + counts, counts)
+        at += np.arange(len(at))
+        theirs = self.weights.take(at)
+        theirs *= np.repeat(weights.astype(np.float32), counts)
+        return np.bincount(self.examples.take(at), theirs, self.size).astype(np.float32)
 
     def search(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` nearest examples with a cosine above 0, nearest first (ties: the earlier), and their cosines."""
-        column = self.column[terms]
-        own, common = column[column >= 0], weights[column >= 0].astype(np.float32)
-        terms, weights = terms[column < 0], weights[column < 0]
-        scores = np.zeros(self.size)
-        if len(terms):
-            spans = [slice(a, b) for a, b in zip(self.starts[terms].tolist(), self.starts[terms + 1].tolist())]
-            theirs = np.concatenate([self.weights[x] for x in spans])
-            theirs *= np.repeat(weights.astype(np.float32), self.starts[terms + 1] - self.starts[terms])
-            scores = np.bincount(np.concatenate([self.examples[x] for x in spans]), theirs, self.size)
-        least = 1e-12
-        if k < self.size:  # the true cosines of likely ones tell how near the others have to be
-            likely = np.flatnonzero(scores >= np.partition(scores, -k)[-k])[:k]
-            least = max(least, (scores[likely] + common @ self.common[np.ix_(own, likely)]).min() - 1e-6)
-        bounds = np.minimum(np.repeat(common @ self.most[own], BLOCK)[: self.size], self.lengths * np.sqrt(common @ common) + 1e-6)
-        near = np.flatnonzero(scores + bounds >= least)
-        if 32 * len(near) < self.size:
-            scores = scores[near] + common @ self.common[np.ix_(own, near)]
-        else:  # whole rows are read faster than many single places
-            rest, row = np.zeros(self.size, np.float32), np.empty(self.size, np.float32)
-            for term, weight in zip(own.tolist(), common.tolist()):
-                rest += np.multiply(self.common[term], weight, out=row)
-            scores = (scores + rest)[near]
-        if len(near) > k:
-            high = scores >= np.partition(scores, -k)[-k] - 1e-6
-            near, scores = near[high], scores[high]
-        order = np.argsort(-scores)
-        level = np.cumsum(np.diff(-scores[order], prepend=-2.0) > 5e-7)  # weights are single precision: closer ones are ties
-        order = order[np.lexsort((near[order], level))][:k]
-        order = order[scores[order] > 0]
-        return near[order], scores[order]
+        return self.search_all([(terms, weights)], k)[0]
+
+    def search_all(self, vectors: list[tuple[np.ndarray, np.ndarray]], k: int) -> list[tuple[np.ndarray, np.ndarray]]:
+        """``search`` for each vector.  Those with many possible examples share one matrix product over the common terms."""
+        common = np.zeros((len(vectors), self.common.shape[1]), np.float32)
+        for own, (terms, weights) in zip(common, vectors):
+            column = self.column[terms]
+            own[column[column >= 0]] = weights[column >= 0]
+        most, lengths = common @ self.most.T, np.sqrt(np.einsum("ij,ij->i", common, common))
+        found, many = [], []
+        for i, (terms, weights) in enumerate(vectors):
+            rare = self.column[terms] < 0
+            scores = self._add_postings(terms[rare], weights[rare])
+            least = 1e-12
+            if k < len(self.most):  # the true cosines of likely ones tell how near the others have to be
+                likely = np.flatnonzero(scores >= np.partition(scores.reshape(-1, BLOCK).max(1), -k)[-k])
+                likely = likely[np.argpartition(scores[likely], -k)[-k:]]
+                least = max(least, (scores[likely] + self.common[likely] @ common[i]).min() - 1e-6)
+            bounds = np.minimum(np.repeat(most[i], BLOCK), self.lengths * lengths[i]) + np.float32(1e-6)
+            near = np.flatnonzero(scores + bounds >= least)
+            if 16 * len(near) < self.size:
+                found.append(_nearest(near, scores[near] + self.common[near] @ common[i], k))
+            else:
+                found.append(None)
+                many.append((i, scores, least))
+        if many:
+            rest = common[[i for i, _, _ in many]] @ self.common.T
+            for own, (i, scores, least) in zip(rest, many):
+                own += scores
+                near = np.flatnonzero(own >= least)
+                found[i] = _nearest(near, own[near], k)
+        return found
+
+
+def _nearest(examples: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    if len(examples) > k:
+        high = scores >= np.partition(scores, -k)[-k] - 1e-6
+        examples, scores = examples[high], scores[high]
+    order = np.argsort(-scores)
+    level = np.cumsum(np.diff(-scores[order], prepend=-2.0) > 5e-7)  # weights are single precision: closer ones are ties
+    order = order[np.lexsort((examples[order], level))][:k]
+    order = order[scores[order] > 0]
+    return examples[order], scores[order].astype(float)
 
 
 class Vocabulary(NamedTuple):
@@ -261,10 +288,12 @@ def _votes(shared, k: int):
         vocabulary, index, ids, toxic = shared.value
         for batch in batches:
             found = []
-            for own, vector in zip(batch["doc_id"].to_pylist(), _vectors(batch["words"].to_pylist(), batch["counts"].to_pylist())):
-                best, cosines = index.search(*vocabulary.terms(*vector), k + 1)
-                others = np.flatnonzero(ids[best] != own)[:k]
-                found.append(_vote(cosines[others], toxic[best[others]], toxic.mean()))
+            examples = zip(batch["doc_id"].to_pylist(), _vectors(batch["words"].to_pylist(), batch["counts"].to_pylist()))
+            for group in batched(examples, TOGETHER):
+                nearest = index.search_all([vocabulary.terms(*vector) for _, vector in group], k + 1)
+                for (own, _), (best, cosines) in zip(group, nearest):
+                    others = np.flatnonzero(ids[best] != own)[:k]
+                    found.append(_vote(cosines[others], toxic[best[others]], toxic.mean()))
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found, pa.float64())], names=["doc_id", "vote"])
 
     return votes
@@ -316,15 +345,16 @@ def fit(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, k: int =
 def score_texts(texts: pa.Array, model: Model, k: int) -> tuple[np.ndarray, list[list[int]]]:
     """The score of each text and the ids of the examples that voted."""
     scores, near = [], []
-    for words, counts in word_counts(texts):
-        best, cosines = model.index.search(*model.vocabulary.terms(words, counts), k) if len(words) else (np.zeros(0, np.int64), np.zeros(0))
-        score, voters = model.probability(_vote(cosines, model.toxic[best], model.rate)), model.example_ids[best]
-        if score < 0.5:
-            best, cosines = model.close.search(words.repeat(counts), k)
-            if len(best):
-                score, voters = cosines @ model.close_toxic[best] / cosines.sum(), model.close_ids[best]
-        scores.append(score)
-        near.append(voters.tolist())
+    for group in batched(word_counts(texts), TOGETHER):
+        nearest = model.index.search_all([model.vocabulary.terms(*own) for own in group], k)
+        for (words, counts), (best, cosines) in zip(group, nearest):
+            score, voters = model.probability(_vote(cosines, model.toxic[best], model.rate)), model.example_ids[best]
+            if score < 0.5:
+                best, cosines = model.close.search(words.repeat(counts), k)
+                if len(best):
+                    score, voters = cosines @ model.close_toxic[best] / cosines.sum(), model.close_ids[best]
+            scores.append(score)
+            near.append(voters.tolist())
     return np.array(scores, float), near
 
 

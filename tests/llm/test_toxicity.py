@@ -28,6 +28,27 @@ def test_index_finds_the_highest_cosines():
         assert best.tolist() == want[cosines[want] > 0].tolist() and np.allclose(scores, cosines[best])
 
 
+def test_texts_searched_together_find_their_highest_cosines():
+    """Terms below 5 are common, so some texts are told apart by postings and others only by the common terms."""
+    rng = np.random.default_rng(4)
+
+    def vector(rare):
+        terms = np.sort(np.concatenate([rng.choice(5, 3, replace=False), 5 + rng.choice(400, rare, replace=False)]))
+        weights = rng.random(len(terms)) + np.where(terms < 5, 0.1, 3)
+        return terms, weights / np.sqrt((weights**2).sum())
+
+    examples = [vector(4) for _ in range(1500)]
+    dense = np.zeros((1500, 405))
+    for i, (terms, weights) in enumerate(examples):
+        dense[i, terms] = weights
+    vectors = [vector(i % 4) for i in range(100)] + [(np.zeros(0, np.int64), np.zeros(0))]
+    found = BlockMaxIndex(examples, 405).search_all(vectors, 7)
+    assert len(found) == 101 and not len(found[-1][0])
+    for (terms, weights), (best, scores) in zip(vectors[:-1], found):
+        cosines = dense[:, terms] @ weights
+        assert np.allclose(scores, np.sort(cosines)[::-1][:7], atol=1e-6) and np.allclose(scores, cosines[best], atol=1e-6)
+
+
 def test_close_index_finds_all_close_examples():
     rng = np.random.default_rng(5)
     words = np.sort(rng.integers(0, 1 << 63, 60).astype(np.uint64))
