@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.materialize import materialize
 from strata.llm.components import components
+from strata.llm.memory import give_back, lean
 from strata.llm.scratch import written
 from strata.llm.text import mix, shingle_sets
 
@@ -48,9 +49,9 @@ def _counts(width: int):
         for batch in batches:
             for s in shingle_sets(batch.column(0), width):
                 np.add.at(total, s & np.uint64(COUNTERS - 1), 1)
-        parts = total.reshape(_PARTS, -1).astype("<i4")
-        yield pa.RecordBatch.from_arrays([pa.array(range(_PARTS), pa.int32()), pa.array([p.tobytes() for p in parts])],
-                                         names=["part", "counts"])
+        for i, part in enumerate(total.reshape(_PARTS, -1)):  # one at a time: all of them are 16 MB
+            yield pa.RecordBatch.from_arrays([pa.array([i], pa.int32()), pa.array([part.astype("<i4").tobytes()])],
+                                             names=["part", "counts"])
 
     return count
 
@@ -64,7 +65,7 @@ def _add_counts(part: pa.Table) -> pa.Table:
 def shingle_order(docs: DataFrame, text_col: str, width: int) -> np.ndarray:
     """How many documents have a shingle of each of ``COUNTERS`` hash classes, over all documents."""
     schema = "part int, counts binary"
-    parts = docs.select(text_col).mapInArrow(_counts(width), schema).groupBy("part").applyInArrow(_add_counts, schema)
+    parts = docs.select(text_col).mapInArrow(lean(_counts(width)), schema).groupBy("part").applyInArrow(_add_counts, schema)
     found = {r.part: np.frombuffer(r.counts, "<i4") for r in parts.collect()}
     return np.concatenate([found.get(i, np.zeros(COUNTERS // _PARTS, np.int32)) for i in range(_PARTS)])
 
@@ -189,6 +190,8 @@ def _search(width: int, percent: int):
         ids = bucket["doc_id"].to_numpy()
         sets = [s for chunk in bucket["text"].chunks for s in shingle_sets(chunk, width)]
         other = ids[linked_groups(sets, percent)]
+        del sets
+        give_back()  # Spark keeps the worker, and what it holds, for later tasks
         linked = other != ids
         return pa.table({"a": pa.array(ids[linked]), "b": pa.array(other[linked])})
 
@@ -224,11 +227,11 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).where("doc_id IS NOT NULL")
     spark = docs.sparkSession
-    sets = docs.mapInArrow(_identify(width), "doc_id long, n_shingles long, set_key binary, node long")
+    sets = docs.mapInArrow(lean(_identify(width)), "doc_id long, n_shingles long, set_key binary, node long")
     sets = materialize(sets.groupBy("doc_id").agg(F.max(F.struct("n_shingles", "set_key", "node")).alias("s")).select("doc_id", "s.*"))
     nodes = sets.where("set_key IS NOT NULL").groupBy("set_key", "node").agg(F.min("doc_id").alias("first"))
     order = spark.sparkContext.broadcast(shingle_order(docs, "text", width))
-    with written(docs.select("text").mapInArrow(_prefixes(width, percent, order), "token long, node long, band int"),
+    with written(docs.select("text").mapInArrow(lean(_prefixes(width, percent, order)), "token long, node long, band int"),
                  "jaccard-prefixes") as tokens:
         meetings = materialize(_meetings(tokens, bucket_docs))
     placed = nodes.join(meetings, "node").select("bucket", F.col("first").alias("doc_id"))

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from strata.llm.memory import lean
 from strata.llm.text import SPACES, pieces, utf8
 from strata.session import run_dir
 
@@ -196,14 +197,14 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = 1024, separato
     path = tokens_path or run_dir(spark, "tokens")
     schema = "part int, at long, doc_id long, doc_tokens long, ids binary"
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    docs.mapInArrow(_tokenise(tokenizer, separator), schema).write.parquet(path)
+    docs.mapInArrow(lean(_tokenise(tokenizer, separator)), schema).write.parquet(path)
     tokens = spark.read.schema(schema).parquet(path)
     totals = tokens.groupBy("part").agg(F.sum("doc_tokens").alias("tokens"))
     ahead = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     places = totals.select("part", F.coalesce(F.sum("tokens").over(ahead), F.lit(0)).alias("before"))
     placed = tokens.join(F.broadcast(places), "part")  # one row of 12 bytes for each task of the first pass
     return placed.select("doc_id", "doc_tokens", (F.col("at") + F.col("before")).alias("at"), "ids").mapInArrow(
-        _cut(length), "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary")
+        lean(_cut(length)), "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary")
 
 
 def sequences(packed: DataFrame, length: int = 1024, padding: int = 0) -> DataFrame:

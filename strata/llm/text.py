@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 PIECE_BYTES = 1 << 20  # texts are worked on in pieces of about this size, so that memory follows one long text at most
+WORD_BYTES = 1 << 17  # less where words are hashed, which takes about 60 bytes of memory for each byte of text
 
 SPACES = np.zeros(256, bool)
 SPACES[[0x20, *range(0x09, 0x0E)]] = True
@@ -122,7 +123,7 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
 
     A text with fewer words has one shingle, its whole sequence; a text without words has none.
     """
-    for _, piece in pieces(texts):
+    for _, piece in pieces(texts, WORD_BYTES):
         words = words_of(piece, lower=True)
         windows = window_hashes(words.hashes, width)
         for a, b in zip(words.first[:-1].tolist(), words.first[1:].tolist()):

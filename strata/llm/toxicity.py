@@ -23,7 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.materialize import materialize
-from strata.llm.text import pieces, words_of
+from strata.llm.memory import lean
+from strata.llm.text import WORD_BYTES, pieces, words_of
 
 NOT_LETTERS = np.array([b < 0x80 and not chr(b).isalpha() for b in range(256)])
 BLOCK = 64  # examples in a block of the index
@@ -215,7 +216,7 @@ def calibrate(votes: list[float], toxic: np.ndarray) -> tuple[float, float]:
 
 def word_counts(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The distinct words of each text, as hashes, and how often each occurs."""
-    for _, piece in pieces(texts):
+    for _, piece in pieces(texts, WORD_BYTES):
         words = words_of(piece, NOT_LETTERS, lower=True)
         for a, b in zip(words.first[:-1], words.first[1:]):
             yield np.unique(words.hashes[a:b], return_counts=True)
@@ -238,12 +239,12 @@ def _document_frequencies(shared):
         words = shared.value
         total = np.zeros(len(words), np.int64)
         for batch in batches:
-            for _, piece in pieces(batch.column(0)):
+            for _, piece in pieces(batch.column(0), WORD_BYTES):
                 found = words_of(piece, NOT_LETTERS, lower=True)
                 at = np.minimum(np.searchsorted(words, found.hashes), len(words) - 1)
                 known = np.flatnonzero(words[at] == found.hashes)
                 text = np.searchsorted(found.first, known, "right") - 1
-                total += np.bincount(np.unique(text * len(words) + at[known]) % len(words), minlength=len(words))
+                np.add.at(total, np.unique(text * len(words) + at[known]) % len(words), 1)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["term", "n"])
 
@@ -273,7 +274,7 @@ def weigh_words(docs: DataFrame, examples: list[tuple[np.ndarray, np.ndarray]],
         n[at] += 1
         bad[at] += label
     shared = docs.sparkSession.sparkContext.broadcast(words)
-    counts = docs.select("text").mapInArrow(_document_frequencies(shared), "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
+    counts = docs.select("text").mapInArrow(lean(_document_frequencies(shared)), "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
     found = counts.toArrow()  # a row for each word of the bounded examples
     shared.destroy()
     frequency = np.ones(len(words))
@@ -319,7 +320,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, k: int =
     examples = examples.groupBy(F.xxhash64("text"), F.length("text")).agg(
         F.min_by(F.struct("doc_id", "text", "toxic"), "doc_id").alias("e")).select("e.*")
     schema = "doc_id long, toxic int, words binary, counts binary"
-    examples = materialize(examples.mapInArrow(_example_words, schema).where("length(words) > 0"))
+    examples = materialize(examples.mapInArrow(lean(_example_words), schema).where("length(words) > 0"))
     rows = examples.toArrow().sort_by([("toxic", "descending"), ("doc_id", "ascending")])
     ids, toxic = rows["doc_id"].to_numpy(), rows["toxic"].to_numpy().astype(float)
     if not 0 < toxic.sum() < len(toxic):
@@ -328,7 +329,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, k: int =
     vocabulary = weigh_words(docs, words, toxic)
     index = BlockMaxIndex([vocabulary.terms(*w) for w in words], len(vocabulary.words))
     shared = docs.sparkSession.sparkContext.broadcast((vocabulary, index, ids, toxic))
-    judged = examples.repartition(docs.sparkSession.sparkContext.defaultParallelism).mapInArrow(_votes(shared, k), "doc_id long, vote double")
+    judged = examples.repartition(docs.sparkSession.sparkContext.defaultParallelism).mapInArrow(lean(_votes(shared, k)), "doc_id long, vote double")
     found = {r.doc_id: r.vote for r in judged.collect()}
     shared.destroy()
     votes = [found[i] for i in ids.tolist()]
@@ -337,7 +338,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, k: int =
     close = outvoted
     if outvoted:
         around = CloseIndex([words[i] for i in outvoted], vocabulary, 2 * CLOSE**2 - 1)  # the cosine of twice the angle
-        near = {r.doc_id for r in examples.where("toxic = 0").mapInArrow(_near(around), schema).select("doc_id").collect()}
+        near = {r.doc_id for r in examples.where("toxic = 0").mapInArrow(lean(_near(around)), schema).select("doc_id").collect()}
         close = outvoted + [i for i, own in enumerate(ids.tolist()) if own in near]
     return Model(vocabulary, index, ids, toxic, toxic.mean(), *line, CloseIndex([words[i] for i in close], vocabulary), ids[close], toxic[close])
 
@@ -383,7 +384,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column | None
         rate = labels.where("toxic IN (0, 1)").agg(F.avg("toxic")).first()[0] or 0.0
         return docs.select("doc_id", F.lit(float(rate)).alias("score"), F.array().cast("array<long>").alias("examples"))
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    return docs.mapInArrow(_score(shared, k), "doc_id long, score double, examples array<long>")
+    return docs.mapInArrow(lean(_score(shared, k)), "doc_id long, score double, examples array<long>")
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, learn_from: Column | None = None, limit: float = 0.5, k: int = 20,
@@ -400,4 +401,4 @@ def drop_toxic(docs: DataFrame, labels: DataFrame, learn_from: Column | None = N
             scores = score_texts(batch.column(at), shared.value, k)[0]
             yield batch.filter(pa.array(scores < limit))
 
-    return docs.mapInArrow(clean, docs.schema)
+    return docs.mapInArrow(lean(clean), docs.schema)
