@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.materialize import materialize
-from strata.llm.memory import lean
+from strata.llm.memory import give_back, lean
 from strata.llm.text import WORD_BYTES, pieces, words_of
 
 NOT_LETTERS = np.array([b < 0x80 and not chr(b).isalpha() for b in range(256)])
@@ -326,8 +326,11 @@ def fit(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, k: int =
     if not 0 < toxic.sum() < len(toxic):
         return None
     words = _vectors(rows["words"].to_pylist(), rows["counts"].to_pylist())
+    del rows
+    give_back()
     vocabulary = weigh_words(docs, words, toxic)
     index = BlockMaxIndex([vocabulary.terms(*w) for w in words], len(vocabulary.words))
+    give_back()
     shared = docs.sparkSession.sparkContext.broadcast((vocabulary, index, ids, toxic))
     judged = examples.repartition(docs.sparkSession.sparkContext.defaultParallelism).mapInArrow(lean(_votes(shared, k)), "doc_id long, vote double")
     found = {r.doc_id: r.vote for r in judged.collect()}
@@ -384,6 +387,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column | None
         rate = labels.where("toxic IN (0, 1)").agg(F.avg("toxic")).first()[0] or 0.0
         return docs.select("doc_id", F.lit(float(rate)).alias("score"), F.array().cast("array<long>").alias("examples"))
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    del model  # tasks read the broadcast
+    give_back()
     return docs.mapInArrow(lean(_score(shared, k)), "doc_id long, score double, examples array<long>")
 
 
@@ -395,6 +400,8 @@ def drop_toxic(docs: DataFrame, labels: DataFrame, learn_from: Column | None = N
     if model is None:
         return docs
     shared, at = docs.sparkSession.sparkContext.broadcast(model), docs.columns.index(text_col)
+    del model  # tasks read the broadcast
+    give_back()
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
